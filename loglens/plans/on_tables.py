@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loglens.plans import access
+from loglens.plans import access, visits
 from loglens.sources.tables import read_table
 from loglens.workspace import new_folder
 
@@ -104,3 +104,54 @@ def access_log_to_parquet(spark: SparkSession, folder: str) -> DataFrame:
         new_folder(spark, "access_log_parquet"),
         new_folder(spark, "access_log_quarantine"),
     )
+
+
+# ---------------------------------------------------------------- visit log
+
+
+def _visits(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "page_visits")
+
+
+def url_fields_host(spark: SparkSession, folder: str) -> DataFrame:
+    return visits.url_fields_host(_visits(spark, folder))
+
+
+def url_fields_positional(spark: SparkSession, folder: str) -> DataFrame:
+    return visits.url_fields_positional(_visits(spark, folder))
+
+
+def subject_teacher_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return visits.subject_teacher_counts(_visits(spark, folder))
+
+
+def distinct_subjects(spark: SparkSession, folder: str) -> DataFrame:
+    return visits.distinct_subjects(_visits(spark, folder))
+
+
+def top_teachers_per_subject(spark: SparkSession, folder: str) -> DataFrame:
+    return visits.top_teachers_per_subject(_visits(spark, folder))
+
+
+def top_teachers_global_rank_before_cut(spark: SparkSession, folder: str) -> DataFrame:
+    return visits.top_teachers_global_rank_before_cut(_visits(spark, folder))
+
+
+def top_teachers_global_row_number(spark: SparkSession, folder: str) -> DataFrame:
+    return visits.top_teachers_global_row_number(_visits(spark, folder))
+
+
+def teacher_frequency_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    return visits.teacher_frequency_ranking(_visits(spark, folder))
+
+
+def top_teachers_per_subject_list(spark: SparkSession, folder: str) -> DataFrame:
+    return visits.top_teachers_per_subject_list(_visits(spark, folder))
+
+
+def top_teachers_for_subjects(spark: SparkSession, folder: str) -> DataFrame:
+    return visits.top_teachers_for_subjects(_visits(spark, folder))
+
+
+def top_teachers_partitioned(spark: SparkSession, folder: str) -> DataFrame:
+    return visits.top_teachers_partitioned(_visits(spark, folder))
