@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loglens.plans import access, visits
+from loglens.plans import access, visits, words
 from loglens.sources.tables import read_table
 from loglens.workspace import new_folder
 
@@ -155,3 +155,42 @@ def top_teachers_for_subjects(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_teachers_partitioned(spark: SparkSession, folder: str) -> DataFrame:
     return visits.top_teachers_partitioned(_visits(spark, folder))
+
+
+# ---------------------------------------------------------------- message words
+
+
+def _records(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "topic_messages")
+
+
+def tokenize(spark: SparkSession, folder: str) -> DataFrame:
+    return words.tokenize(_records(spark, folder))
+
+
+def word_count(spark: SparkSession, folder: str) -> DataFrame:
+    return words.word_count(_records(spark, folder))
+
+
+def distinct_word_count(spark: SparkSession, folder: str) -> DataFrame:
+    return words.distinct_word_count(_records(spark, folder))
+
+
+def approx_distinct_word_count(spark: SparkSession, folder: str) -> DataFrame:
+    return words.approx_distinct_word_count(_records(spark, folder))
+
+
+def top_k_words(spark: SparkSession, folder: str) -> DataFrame:
+    return words.top_k_words(_records(spark, folder))
+
+
+def top_words_per_topic(spark: SparkSession, folder: str) -> DataFrame:
+    return words.top_words_per_topic(_records(spark, folder))
+
+
+def word_weights(spark: SparkSession, folder: str) -> DataFrame:
+    return words.word_weights(_records(spark, folder), read_table(spark, folder, "term_weights"))
+
+
+def word_count_text_output(spark: SparkSession, folder: str) -> DataFrame:
+    return words.word_count_text_output(_records(spark, folder), new_folder(spark, "word_count_text"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -27,14 +28,14 @@ def data_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
-def duckdb_result(folder: str, sql: str) -> pd.DataFrame:
+def duckdb_result(folder: str, sql: str) -> list[tuple]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
         path = os.path.join(folder, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    return con.execute(sql).fetchall()
 
 
 def _norm(value):
@@ -62,10 +63,10 @@ def _norm(value):
     return value
 
 
-def rows_of(pdf: pd.DataFrame) -> list[tuple]:
+def rows_of(records: list[tuple]) -> list[tuple]:
     out = []
-    for rec in pdf.itertuples(index=False, name=None):
-        out.append(tuple(_norm(v) for v in rec))
+    for rec in records:
+        out.append(tuple(_norm(pd.Timestamp(v) if isinstance(v, datetime.datetime) else v) for v in rec))
     return sorted(out, key=repr)
 
 
