@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loglens.plans import access, visits, words
+from loglens.plans import access, records, visits, words
 from loglens.sources.tables import read_table
 from loglens.workspace import new_folder
 
@@ -194,3 +194,72 @@ def word_weights(spark: SparkSession, folder: str) -> DataFrame:
 
 def word_count_text_output(spark: SparkSession, folder: str) -> DataFrame:
     return words.word_count_text_output(_records(spark, folder), new_folder(spark, "word_count_text"))
+
+
+# ---------------------------------------------------------------- records
+
+
+def _students(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "student_lines")
+
+
+def _members(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "member_rows")
+
+
+def _countries(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "country_names")
+
+
+def _json(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "json_records")
+
+
+def parse_students(spark: SparkSession, folder: str) -> DataFrame:
+    return records.parse_students(_students(spark, folder))
+
+
+def students_sorted(spark: SparkSession, folder: str) -> DataFrame:
+    return records.students_sorted(_students(spark, folder))
+
+
+def students_sorted_custom(spark: SparkSession, folder: str) -> DataFrame:
+    return records.students_sorted_custom(_students(spark, folder))
+
+
+def parse_json_records(spark: SparkSession, folder: str) -> DataFrame:
+    return records.parse_json_records(_json(spark, folder))
+
+
+def json_records_to_parquet(spark: SparkSession, folder: str) -> DataFrame:
+    return records.json_records_to_parquet(
+        _json(spark, folder), new_folder(spark, "json_records"), new_folder(spark, "json_quarantine")
+    )
+
+
+def join_members_countries(spark: SparkSession, folder: str) -> DataFrame:
+    return records.join_members_countries(_members(spark, folder), _countries(spark, folder))
+
+
+def join_members_countries_left(spark: SparkSession, folder: str) -> DataFrame:
+    return records.join_members_countries_left(_members(spark, folder), _countries(spark, folder))
+
+
+def join_members_sort_merge(spark: SparkSession, folder: str) -> DataFrame:
+    return records.join_members_sort_merge(_members(spark, folder), _countries(spark, folder))
+
+
+def members_with_inline_labels(spark: SparkSession, folder: str) -> DataFrame:
+    return records.members_with_inline_labels(spark, _members(spark, folder))
+
+
+def members_csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    return records.members_csv_round_trip(_members(spark, folder), new_folder(spark, "members_csv"))
+
+
+def members_json_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    return records.members_json_round_trip(_members(spark, folder), new_folder(spark, "members_json"))
+
+
+def members_parquet_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    return records.members_parquet_round_trip(_members(spark, folder), new_folder(spark, "members_parquet"))
