@@ -8,7 +8,7 @@ rather than a wrong number, so malformed input can never land in a range.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglens.functions.fields import _col
@@ -31,6 +31,22 @@ def ipv4_to_long(ip: Column | str) -> Column:
     return F.when(ip.rlike(DOTTED_QUAD_PATTERN), F.when(in_range, number))
 
 
+def with_ipv4_number(df: DataFrame, ip: str, output: str) -> DataFrame:
+    """Add ``output`` = :func:`ipv4_to_long` of column ``ip``, splitting each address once.
+
+    The octets are materialized in an intermediate projection so the split is
+    not repeated for every octet in generated code.
+    """
+    octets = F.when(F.col(ip).rlike(DOTTED_QUAD_PATTERN), F.split(F.col(ip), "[.]", 4))
+    staged = df.withColumn("__octets", octets)
+    parts = [F.get(F.col("__octets"), i).cast("bigint") for i in range(4)]
+    in_range = parts[0] <= 255
+    for part in parts[1:]:
+        in_range = in_range & (part <= 255)
+    number = parts[0] * 16777216 + parts[1] * 65536 + parts[2] * 256 + parts[3]
+    return staged.withColumn(output, F.when(in_range, number)).drop("__octets")
+
+
 def long_to_ipv4(number: Column | str) -> Column:
     """A BIGINT in 0..4294967295 back to canonical dotted text (no leading zeros)."""
     n = _col(number)

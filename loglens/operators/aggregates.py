@@ -21,14 +21,22 @@ group's values.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from loglens.functions.fields import _col
 
+# Ship the Python aggregates below to workers by value, so executors need not
+# have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def geometric_mean(x: Column | str) -> Column:
     """Aggregate expression for the geometric mean of ``x``; NULL values are skipped."""
@@ -50,7 +58,7 @@ def geometric_mean(x: Column | str) -> Column:
 _N, _ZEROS, _NEG, _LOGSUM, _LAST = range(5)
 
 
-@pandas_udf("array<double>")
+@pandas_udf(T.ArrayType(T.DoubleType()))
 def geomean_update(values: pd.Series) -> list:
     """Partial state of one sub-group: [n, zeros, negatives, sum ln|x|, last value]."""
     v = values.dropna().to_numpy(dtype="float64")
@@ -74,7 +82,7 @@ def _merge(states: pd.Series) -> tuple[float, float, float, float, float]:
     return n, arr[:, _ZEROS].sum(), arr[:, _NEG].sum(), arr[:, _LOGSUM].sum(), last
 
 
-@pandas_udf("double")
+@pandas_udf(T.DoubleType())
 def geomean_value(states: pd.Series) -> float:
     """Geometric mean from partial states."""
     n, zeros, negatives, log_sum, last = _merge(states)
@@ -89,7 +97,7 @@ def geomean_value(states: pd.Series) -> float:
     return float(np.exp(log_sum / n))
 
 
-@pandas_udf("bigint")
+@pandas_udf(T.LongType())
 def geomean_count(states: pd.Series) -> int:
     """Number of values behind partial states."""
     return int(_merge(states)[0])

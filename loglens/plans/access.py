@@ -37,7 +37,7 @@ from loglens.functions.fields import (
     parse_long,
     split_fields,
 )
-from loglens.functions.ipv4 import MAX_IPV4, ipv4_to_long, long_to_ipv4
+from loglens.functions.ipv4 import MAX_IPV4, long_to_ipv4, with_ipv4_number
 from loglens.operators.aggregates import geometric_mean
 from loglens.operators.range_join import (
     MAX_BROADCAST_ROWS,
@@ -67,23 +67,26 @@ RULE_COLUMNS = ["start_num", "end_num", "region"]
 
 def parse_rule_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     """Add ``start_num``, ``end_num``, ``region`` and ``valid`` to raw rule lines."""
-    fields = split_fields(line, "|")
-    start = parse_long(field(fields, RULE_START_FIELD))
-    end = parse_long(field(fields, RULE_END_FIELD))
-    valid = (
-        F.coalesce(field_count(fields) >= RULE_MIN_FIELDS, F.lit(False))
-        & start.isNotNull()
-        & end.isNotNull()
-        & (start >= 0)
-        & (start <= end)
-        & (end <= MAX_IPV4)
+    split = lines.select(F.col(line), split_fields(line, "|").alias("__f"))
+    f = F.col("__f")
+    typed = split.select(
+        F.col(line),
+        F.coalesce(field_count(f) >= RULE_MIN_FIELDS, F.lit(False)).alias("__long_enough"),
+        parse_long(field(f, RULE_START_FIELD)).alias("__start"),
+        parse_long(field(f, RULE_END_FIELD)).alias("__end"),
+        field(f, RULE_REGION_FIELD).alias("__region"),
+    )
+    start, end = F.col("__start"), F.col("__end")
+    valid = F.coalesce(
+        F.col("__long_enough") & (start >= 0) & (start <= end) & (end <= MAX_IPV4), F.lit(False)
     )
-    return lines.select(
+    checked = typed.withColumn("valid", valid)
+    return checked.select(
         F.col(line),
-        F.when(valid, start).alias("start_num"),
-        F.when(valid, end).alias("end_num"),
-        F.when(valid, field(fields, RULE_REGION_FIELD)).alias("region"),
-        F.coalesce(valid, F.lit(False)).alias("valid"),
+        F.when(F.col("valid"), start).alias("start_num"),
+        F.when(F.col("valid"), end).alias("end_num"),
+        F.when(F.col("valid"), F.col("__region")).alias("region"),
+        "valid",
     )
 
 
@@ -134,30 +137,34 @@ def load_rules(
 
 
 def access_fields(lines: DataFrame, line: str = "line") -> DataFrame:
-    """All typed fields of access-log lines, plus ``n_fields`` and the line itself."""
-    fields = split_fields(line, "|")
-    ip = field(fields, 1)
-    return lines.select(
-        F.col(line).alias("line"),
-        field_count(fields).alias("n_fields"),
-        parse_compact_time(field(fields, 0)).alias("ts"),
-        ip.alias("ip"),
-        ipv4_to_long(ip).alias("ip_num"),
-        field(fields, 2).alias("site"),
-        field(fields, 3).alias("path"),
-        field(fields, 4).alias("agent"),
-        field(fields, 5).alias("referrer"),
-        parse_int(field(fields, 6)).alias("status"),
-        parse_long(field(fields, 7)).alias("bytes"),
-        parse_double(field(fields, 8)).alias("latency_ms"),
+    """All typed fields of access-log lines, plus ``n_fields`` and the line itself.
+
+    Each line is split once; later projections read the split array.
+    """
+    split = lines.select(F.col(line).alias("line"), split_fields(line, "|").alias("__f"))
+    f = F.col("__f")
+    raw = split.select(
+        "line",
+        field_count(f).alias("n_fields"),
+        parse_compact_time(field(f, 0)).alias("ts"),
+        field(f, 1).alias("ip"),
+        field(f, 2).alias("site"),
+        field(f, 3).alias("path"),
+        field(f, 4).alias("agent"),
+        field(f, 5).alias("referrer"),
+        parse_int(field(f, 6)).alias("status"),
+        parse_long(field(f, 7)).alias("bytes"),
+        parse_double(field(f, 8)).alias("latency_ms"),
+    )
+    typed = with_ipv4_number(raw, "ip", "ip_num")
+    return typed.select(
+        "line", "n_fields", "ts", "ip", "ip_num", "site", "path", "agent", "referrer", "status", "bytes", "latency_ms"
     )
 
 
 def parse_access_log(lines: DataFrame, line: str = "line") -> tuple[DataFrame, Observation]:
     """``line, ip, ip_num`` per row; the observation counts malformed addresses once run."""
-    fields = split_fields(line, "|")
-    ip = field(fields, 1)
-    parsed = lines.select(F.col(line).alias("line"), ip.alias("ip"), ipv4_to_long(ip).alias("ip_num"))
+    parsed = access_fields(lines, line).select("line", "ip", "ip_num")
     seen = Observation("access_lines")
     observed = parsed.observe(
         seen,
@@ -271,11 +278,8 @@ def ip_rule_overlaps(rule_lines: DataFrame) -> DataFrame:
 
 def ipv4_numbers(access: DataFrame) -> DataFrame:
     """Each distinct address text of field 1 with its number (NULL when malformed)."""
-    fields = split_fields("line", "|")
-    texts = (
-        access.where(field_count(fields) >= 2).select(field(fields, 1).alias("ip")).distinct()
-    )
-    return texts.select("ip", ipv4_to_long("ip").alias("ip_num"))
+    texts = access_fields(access).where(F.col("n_fields") >= 2).select("ip").distinct()
+    return with_ipv4_number(texts, "ip", "ip_num")
 
 
 def top_ips_per_region(
@@ -362,6 +366,32 @@ def latency_geomean_by_site_sql(access: DataFrame, view: str = "site_latency") -
     return spark.sql(LATENCY_GEOMEAN_BY_SITE_SQL.format(view=view))
 
 
+# Hits per region through the registered lookup function, over named views.
+HITS_BY_REGION_FUNCTION_SQL = """
+SELECT {function}(ip_num) AS region, count(*) AS counts
+FROM {view}
+GROUP BY 1
+ORDER BY counts DESC, region
+"""
+
+
+def hits_by_region_sql_function(
+    access: DataFrame,
+    rule_lines: DataFrame,
+    default: str = DEFAULT_REGION,
+    function: str = "ip_to_region",
+    view: str = "access_hits",
+) -> DataFrame:
+    """Hits per region by a SQL statement calling a registered address-to-region function."""
+    from loglens.operators.range_function import register_range_function
+
+    spark = access.sparkSession
+    rules = valid_rules(rule_lines)
+    register_range_function(spark, function, rules, "start_num", "end_num", "region", default)
+    access_fields(access).select("ip_num").createOrReplaceTempView(view)
+    return spark.sql(HITS_BY_REGION_FUNCTION_SQL.format(function=function, view=view))
+
+
 def count_access_lines(access: DataFrame) -> DataFrame:
     """Number of rows of the raw log, NULL and broken lines included."""
     return access.agg(F.count(F.lit(1)).alias("n_lines"))
@@ -377,8 +407,8 @@ def accepted_access_rows(access: DataFrame) -> DataFrame:
 
 def quarantined_access_lines(access: DataFrame, line: str = "line") -> DataFrame:
     """Lines that are NULL or split into fewer than nine fields, as read."""
-    n = field_count(split_fields(line, "|"))
-    return access.where(~F.coalesce(n >= ACCESS_FIELDS, F.lit(False))).select(F.col(line).alias("line"))
+    n = access_fields(access, line).select("line", "n_fields")
+    return n.where(~F.coalesce(F.col("n_fields") >= ACCESS_FIELDS, F.lit(False))).select("line")
 
 
 def access_log_to_parquet(
@@ -489,3 +519,27 @@ HITS_BY_REGION_HOUR_SQL = (
 FROM labelled GROUP BY ALL"""
 )
 COUNT_ACCESS_LINES_SQL = "SELECT count(*) AS n_lines FROM access_log"
+
+
+def _geomean_sql(x: str) -> str:
+    return f"""CASE WHEN count({x}) = 0 THEN NULL
+            WHEN count_if({x} = 0) > 0 THEN 0.0
+            WHEN count({x}) = 1 THEN max({x})
+            WHEN count_if({x} < 0) % 2 = 1 THEN CAST('NaN' AS DOUBLE)
+            ELSE exp(sum(CASE WHEN {x} <> 0 THEN ln(abs({x})) END) / count({x})) END"""
+
+
+_LATENCY_SQL = r"""CASE WHEN regexp_full_match(f[9], '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')
+                   THEN TRY_CAST(f[9] AS DOUBLE) END"""
+
+LATENCY_GEOMEAN_BY_SITE_REFERENCE_SQL = f"""
+WITH t AS (SELECT f[3] AS site, {_LATENCY_SQL} AS x
+           FROM (SELECT string_split(line, '|') AS f FROM access_log WHERE line IS NOT NULL) WHERE len(f) >= 3)
+SELECT site, {_geomean_sql('x')} AS geomean_latency, count(x) AS n_values FROM t GROUP BY site
+"""
+LATENCY_GEOMEAN_BY_REGION_SQL = (
+    "WITH"
+    + _RULES_SQL
+    + f""", t AS (SELECT region, {_LATENCY_SQL} AS x FROM labelled)
+SELECT region, {_geomean_sql('x')} AS geomean_latency, count(x) AS n_values FROM t GROUP BY region"""
+)

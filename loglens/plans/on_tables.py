@@ -30,6 +30,10 @@ def hits_by_region(spark: SparkSession, folder: str) -> DataFrame:
     return access.hits_by_region(_access(spark, folder), _rules(spark, folder))
 
 
+def hits_by_region_sql_function(spark: SparkSession, folder: str) -> DataFrame:
+    return access.hits_by_region_sql_function(_access(spark, folder), _rules(spark, folder))
+
+
 def hits_by_region_matched(spark: SparkSession, folder: str) -> DataFrame:
     return access.hits_by_region_matched(_access(spark, folder), _rules(spark, folder))
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglens.functions.text import duckdb_decode_utf8, split_tokens
+from loglens.functions.text import decode_utf8, duckdb_decode_utf8, split_tokens
 from loglens.operators.lookup import dictionary_lookup
 from loglens.operators.ranking import top_n_per_group
 from loglens.sources.files import tuple_line
@@ -26,8 +26,6 @@ _BY_COUNTS = [F.desc("counts"), F.asc("word")]
 
 def messages(records: DataFrame, topics: list[str] | None = None) -> DataFrame:
     """Distinct records of the chosen topics: topic, partition, offset, value as text."""
-    from loglens.functions.text import decode_utf8
-
     chosen = distinct_records(select_topics(records, topics))
     return chosen.select("topic", "partition", "offset", decode_utf8("value").alias("value"))
 
@@ -97,10 +95,10 @@ def word_count_text_output(records: DataFrame, path: str, mode: str = "errorifex
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
-_WORDS_SQL = f"""
+MESSAGE_WORDS_CTE = f"""
 msgs AS (
   SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset",
-         {duckdb_decode_utf8('value')} AS value
+         {duckdb_decode_utf8('key')} AS key, {duckdb_decode_utf8('value')} AS value, "timestamp"
   FROM topic_messages
 ),
 split AS (
@@ -117,18 +115,18 @@ tokens AS (
 counts AS (SELECT token AS word, count(*) AS counts FROM tokens GROUP BY token)
 """
 
-TOKENIZE_SQL = "WITH" + _WORDS_SQL + 'SELECT topic, "partition", "offset", pos, token FROM tokens'
-WORD_COUNT_SQL = "WITH" + _WORDS_SQL + "SELECT word, counts FROM counts"
-DISTINCT_WORD_COUNT_SQL = "WITH" + _WORDS_SQL + "SELECT count(*) AS n_words FROM counts"
-TOP_K_WORDS_SQL = (
+TOKENIZE_SQL = "WITH" + MESSAGE_WORDS_CTE + 'SELECT topic, "partition", "offset", pos, token FROM tokens'
+WORD_COUNT_SQL = "WITH" + MESSAGE_WORDS_CTE + "SELECT word, counts FROM counts"
+DISTINCT_WORD_COUNT_SQL = "WITH" + MESSAGE_WORDS_CTE + "SELECT count(*) AS n_words FROM counts"
+TOP_KMESSAGE_WORDS_CTE = (
     "WITH"
-    + _WORDS_SQL
+    + MESSAGE_WORDS_CTE
     + """SELECT CAST(row_number() OVER (ORDER BY counts DESC, word) AS INT) AS pos, word, counts
 FROM counts ORDER BY counts DESC, word LIMIT 20"""
 )
 TOP_WORDS_PER_TOPIC_SQL = (
     "WITH"
-    + _WORDS_SQL
+    + MESSAGE_WORDS_CTE
     + """, tc AS (SELECT topic, token AS word, count(*) AS counts FROM tokens GROUP BY ALL)
 SELECT topic, rank, word, counts FROM (
   SELECT *, CAST(row_number() OVER (PARTITION BY topic ORDER BY counts DESC, word) AS INT) AS rank FROM tc
@@ -136,10 +134,10 @@ SELECT topic, rank, word, counts FROM (
 )
 WORD_WEIGHTS_SQL = (
     "WITH"
-    + _WORDS_SQL
+    + MESSAGE_WORDS_CTE
     + """SELECT c.word, c.counts, CASE WHEN t.term IS NULL THEN 0.0 ELSE t.weight END AS weight
 FROM counts c LEFT JOIN term_weights t ON c.word = t.term"""
 )
 WORD_COUNT_TEXT_OUTPUT_SQL = (
-    "WITH" + _WORDS_SQL + "SELECT '(' || word || ',' || CAST(counts AS VARCHAR) || ')' AS line FROM counts"
+    "WITH" + MESSAGE_WORDS_CTE + "SELECT '(' || word || ',' || CAST(counts AS VARCHAR) || ')' AS line FROM counts"
 )
