@@ -42,23 +42,26 @@ def field_count(fields: Column) -> Column:
     return F.when(fields.isNotNull(), F.size(fields))
 
 
-def parse_long(text: Column, kind: str = "bigint") -> Column:
+def parse_long(text: Column | str, kind: str = "bigint") -> Column:
     """Decimal integer text to a number, NULL when it is not a plain integer or out of range."""
+    text = _col(text)
     return F.when(text.rlike(INTEGER_PATTERN), text.try_cast(kind))
 
 
-def parse_int(text: Column) -> Column:
+def parse_int(text: Column | str) -> Column:
     """Decimal integer text to INT, NULL unless it is a plain integer that fits."""
     return parse_long(text, "int")
 
 
-def parse_double(text: Column) -> Column:
+def parse_double(text: Column | str) -> Column:
     """Decimal number text to DOUBLE, NULL unless it is a plain decimal number."""
+    text = _col(text)
     return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
 
 
-def parse_compact_time(text: Column) -> Column:
+def parse_compact_time(text: Column | str) -> Column:
     """``yyyyMMddHHmmssSSS`` in UTC to TIMESTAMP; NULL unless it is 17 digits of a real time."""
+    text = _col(text)
     whole_seconds = F.try_to_timestamp(
         F.concat(F.substring(text, 1, 14), F.lit("Z")), F.lit("yyyyMMddHHmmssX")
     )

@@ -31,7 +31,10 @@ TOP_N = 3
 # Subjects (positional form) whose top teachers are reported by default.
 DEFAULT_SUBJECTS = ["python.tutorhub", "java.tutorhub", "php.tutorhub"]
 
-_BY_COUNTS = [F.desc("counts"), F.asc("teacher")]
+
+def _by_counts() -> list:
+    """Counts descending, then teacher ascending."""
+    return [F.desc("counts"), F.asc("teacher")]
 
 
 def url_fields_host(visits: DataFrame, line: str = "line") -> DataFrame:
@@ -104,14 +107,14 @@ def top_teachers_global_rank_before_cut(visits: DataFrame, n: int = TOP_N) -> Da
     """Top n per subject, each with its gapped rank among all pairs taken before the cut."""
     counts = count_pairs(parsed_visits(visits))
     ranked = rank_by_histogram(counts, "counts", "g_rk")
-    kept = top_n_per_group(ranked, ["subject"], _BY_COUNTS, n, "sub_rk")
+    kept = top_n_per_group(ranked, ["subject"], _by_counts(), n, "sub_rk")
     return kept.select("subject", "teacher", "counts", F.col("sub_rk").cast("int"), "g_rk")
 
 
 def top_teachers_global_row_number(visits: DataFrame, n: int = TOP_N) -> DataFrame:
     """Top n per subject, numbered 1..k across the kept rows after the cut."""
     counts = count_pairs(parsed_visits(visits))
-    kept = top_n_per_group(counts, ["subject"], _BY_COUNTS, n, "sub_rk")
+    kept = top_n_per_group(counts, ["subject"], _by_counts(), n, "sub_rk")
     numbered = global_position(
         kept, [F.desc("counts"), F.asc("subject"), F.asc("teacher")], "g_rk", "int"
     )
@@ -122,14 +125,14 @@ def teacher_frequency_ranking(visits: DataFrame, line: str = "line") -> DataFram
     """All teachers (last path segment of every non-NULL line) by visits, numbered 1..N."""
     teachers = visits.where(F.col(line).isNotNull()).select(last_segment(line).alias("teacher"))
     counts = teachers.groupBy("teacher").agg(F.count(F.lit(1)).alias("counts"))
-    ranked = global_position(counts, _BY_COUNTS, "pos", "int")
+    ranked = global_position(counts, _by_counts(), "pos", "int")
     return ranked.select("teacher", "counts", "pos")
 
 
 def top_teachers_per_subject_list(visits: DataFrame, n: int = TOP_N) -> DataFrame:
     """One row per subject (positional form) with its top n as an ordered list."""
     counts = count_pairs(positional_visits(visits))
-    kept = top_n_per_group(counts, ["subject"], _BY_COUNTS, n, "sub_rk")
+    kept = top_n_per_group(counts, ["subject"], _by_counts(), n, "sub_rk")
     lists = kept.groupBy("subject").agg(
         F.sort_array(F.collect_list(F.struct("sub_rk", "teacher", "counts"))).alias("ranked")
     )
@@ -144,14 +147,14 @@ def top_teachers_for_subjects(
     subjects = DEFAULT_SUBJECTS if subjects is None else subjects
     counts = count_pairs(positional_visits(visits)).checkpoint(eager=True)
     chosen = counts.where(F.col("subject").isin(list(subjects)))
-    kept = top_n_per_group(chosen, ["subject"], _BY_COUNTS, n, "sub_rk")
+    kept = top_n_per_group(chosen, ["subject"], _by_counts(), n, "sub_rk")
     return kept.select("subject", "teacher", "counts", F.col("sub_rk").cast("int"))
 
 
 def top_teachers_partitioned(visits: DataFrame, n: int = TOP_N) -> DataFrame:
     """Top n teachers of every subject as flat rows, each subject ranked in one partition."""
     counts = count_pairs(positional_visits(visits)).repartition("subject")
-    kept = top_n_per_group(counts, ["subject"], _BY_COUNTS, n, "sub_rk")
+    kept = top_n_per_group(counts, ["subject"], _by_counts(), n, "sub_rk")
     return kept.select("subject", "teacher", "counts", F.col("sub_rk").cast("int"))
 
 

@@ -21,7 +21,10 @@ from loglens.sources.messages import distinct_records, select_topics
 TOP_K = 20
 TOP_PER_TOPIC = 10
 
-_BY_COUNTS = [F.desc("counts"), F.asc("word")]
+
+def _by_counts() -> list:
+    """Counts descending, then word ascending."""
+    return [F.desc("counts"), F.asc("word")]
 
 
 def messages(records: DataFrame, topics: list[str] | None = None) -> DataFrame:
@@ -51,7 +54,7 @@ def count_words(tokens: DataFrame, keys: list[str] | None = None) -> DataFrame:
 
 def word_count(records: DataFrame) -> DataFrame:
     """Occurrences of every word, by counts descending."""
-    return count_words(words(records)).orderBy(*_BY_COUNTS)
+    return count_words(words(records)).orderBy(*_by_counts())
 
 
 def distinct_word_count(records: DataFrame) -> DataFrame:
@@ -66,15 +69,15 @@ def approx_distinct_word_count(records: DataFrame, rsd: float = 0.02) -> DataFra
 
 def top_k_words(records: DataFrame, k: int = TOP_K) -> DataFrame:
     """The k most frequent words, ties by word; numbered 1..k."""
-    top = count_words(words(records)).orderBy(*_BY_COUNTS).limit(k)
-    pos = F.row_number().over(Window.orderBy(*_BY_COUNTS)).cast("int")
+    top = count_words(words(records)).orderBy(*_by_counts()).limit(k)
+    pos = F.row_number().over(Window.orderBy(*_by_counts())).cast("int")
     return top.select(pos.alias("pos"), "word", "counts")
 
 
 def top_words_per_topic(records: DataFrame, n: int = TOP_PER_TOPIC) -> DataFrame:
     """The n most frequent words of each topic, ranked within the topic."""
     counts = count_words(words(records), ["topic"])
-    top = top_n_per_group(counts, ["topic"], _BY_COUNTS, n, "rank")
+    top = top_n_per_group(counts, ["topic"], _by_counts(), n, "rank")
     return top.select("topic", F.col("rank").cast("int"), "word", "counts")
 
 
@@ -118,7 +121,7 @@ counts AS (SELECT token AS word, count(*) AS counts FROM tokens GROUP BY token)
 TOKENIZE_SQL = "WITH" + MESSAGE_WORDS_CTE + 'SELECT topic, "partition", "offset", pos, token FROM tokens'
 WORD_COUNT_SQL = "WITH" + MESSAGE_WORDS_CTE + "SELECT word, counts FROM counts"
 DISTINCT_WORD_COUNT_SQL = "WITH" + MESSAGE_WORDS_CTE + "SELECT count(*) AS n_words FROM counts"
-TOP_KMESSAGE_WORDS_CTE = (
+TOP_K_WORDS_SQL = (
     "WITH"
     + MESSAGE_WORDS_CTE
     + """SELECT CAST(row_number() OVER (ORDER BY counts DESC, word) AS INT) AS pos, word, counts

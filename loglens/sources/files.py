@@ -10,14 +10,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Marker written for NULL in CSV, so that NULL and the empty string ("") stay apart.
+CSV_NULL_MARKER = "\\N"
 # CSV options that keep NULL, the empty string and padding distinct on a round trip.
 CSV_WRITE_OPTIONS = {
     "header": "false",
+    "nullValue": CSV_NULL_MARKER,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 CSV_READ_OPTIONS = {
     "header": "false",
+    "nullValue": CSV_NULL_MARKER,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -40,7 +44,11 @@ def tuple_line(*cols: Column | str) -> Column:
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Headerless CSV that keeps NULL, empty strings and surrounding spaces apart."""
+    """Headerless CSV that keeps NULL, empty strings and surrounding spaces apart.
+
+    NULL is written as ``\\N`` and the empty string as ``""``; a text that is
+    literally ``\\N`` would read back as NULL.
+    """
     df.write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
 
 
