@@ -37,6 +37,20 @@ def field(fields: Column, index: int) -> Column:
     return F.get(fields, index)
 
 
+def nth_field(line: Column | str, sep: str, index: int) -> Column:
+    """Field ``index`` (0-based) of ``line`` split on the literal ``sep``, without splitting it all.
+
+    Only the text up to the field is scanned, so this is the cheap way to
+    pull one early field out of a long line. NULL when the line is shorter.
+    """
+    line = _col(line)
+    upto = F.substring_index(line, sep, index + 1)
+    if index == 0:
+        return upto
+    exists = F.substring_index(line, sep, index) != line
+    return F.when(exists, F.substring_index(upto, sep, -1))
+
+
 def field_count(fields: Column) -> Column:
     """Number of fields of a split array; NULL for a NULL line."""
     return F.when(fields.isNotNull(), F.size(fields))

@@ -13,38 +13,31 @@ from pyspark.sql import functions as F
 
 from loglens.functions.fields import _col
 
-# Four dot-separated groups of 1-3 digits, anchored at both ends.
-DOTTED_QUAD_PATTERN = r"^[0-9]{1,3}[.][0-9]{1,3}[.][0-9]{1,3}[.][0-9]{1,3}\z"
+# One octet: 1-3 ASCII digits with a value of 0..255 (leading zeros allowed).
+OCTET_PATTERN = "(25[0-5]|2[0-4][0-9]|[01]?[0-9]{1,2})"
+# A dotted quad of such octets, anchored at both ends.
+DOTTED_QUAD_PATTERN = "^" + "[.]".join([OCTET_PATTERN] * 4) + r"\z"
 # Largest IPv4 number, 255.255.255.255.
 MAX_IPV4 = 4294967295
 
 
 def ipv4_to_long(ip: Column | str) -> Column:
-    """Dotted IPv4 text to a BIGINT in 0..4294967295, NULL when malformed."""
-    ip = _col(ip)
-    octets = F.split(ip, "[.]", 4)
-    parts = [F.get(octets, i).cast("bigint") for i in range(4)]
-    in_range = parts[0] <= 255
-    for part in parts[1:]:
-        in_range = in_range & (part <= 255)
-    number = parts[0] * 16777216 + parts[1] * 65536 + parts[2] * 256 + parts[3]
-    return F.when(ip.rlike(DOTTED_QUAD_PATTERN), F.when(in_range, number))
+    """Dotted IPv4 text to a BIGINT in 0..4294967295, NULL when malformed.
 
+    Validity is one anchored pattern match; the octets are cut out with
+    ``substring_index`` on the short address text, so the expression stays
+    cheap even where the optimizer repeats it (for example in pushed filters).
+    """
+    valid = F.when(_col(ip).rlike(DOTTED_QUAD_PATTERN), _col(ip))
+    octets = [
+        F.substring_index(F.substring_index(valid, ".", i + 1), ".", -1).cast("bigint") for i in range(4)
+    ]
+    return octets[0] * 16777216 + octets[1] * 65536 + octets[2] * 256 + octets[3]
 
-def with_ipv4_number(df: DataFrame, ip: str, output: str) -> DataFrame:
-    """Add ``output`` = :func:`ipv4_to_long` of column ``ip``, splitting each address once.
 
-    The octets are materialized in an intermediate projection so the split is
-    not repeated for every octet in generated code.
-    """
-    octets = F.when(F.col(ip).rlike(DOTTED_QUAD_PATTERN), F.split(F.col(ip), "[.]", 4))
-    staged = df.withColumn("__octets", octets)
-    parts = [F.get(F.col("__octets"), i).cast("bigint") for i in range(4)]
-    in_range = parts[0] <= 255
-    for part in parts[1:]:
-        in_range = in_range & (part <= 255)
-    number = parts[0] * 16777216 + parts[1] * 65536 + parts[2] * 256 + parts[3]
-    return staged.withColumn(output, F.when(in_range, number)).drop("__octets")
+def with_ipv4_number(df: DataFrame, ip: str, output: str) -> DataFrame:
+    """Add ``output`` = :func:`ipv4_to_long` of column ``ip``."""
+    return df.withColumn(output, ipv4_to_long(ip))
 
 
 def long_to_ipv4(number: Column | str) -> Column:

@@ -28,7 +28,7 @@ SHIFT_CANDIDATES = (8, 12, 16, 20, 24, 28, 32)
 MAX_BROADCAST_ROWS = 2_000_000
 
 _BUCKET = "__range_bucket"
-_POINT_BUCKET = "__point_bucket"
+_POINT_KEY = "__point_key"
 
 
 @dataclass(frozen=True)
@@ -97,13 +97,16 @@ def range_join(
     expanded = expand_ranges(intervals, start, end, plan.shift)
     if plan.broadcast:
         expanded = F.broadcast(expanded)
-    keyed = points.withColumn(_POINT_BUCKET, F.shiftright(F.col(point), plan.shift))
-    cond = (keyed[_POINT_BUCKET] == expanded[_BUCKET]) & keyed[point].between(
-        expanded[start], expanded[end]
-    )
+    # A NULL point becomes -1, which lies in no bucket and no interval. The key
+    # is then never NULL, so the optimizer adds no IS NOT NULL filter below the
+    # join, which would evaluate the point's (possibly costly) expression twice.
+    keyed = points.withColumn(_POINT_KEY, F.coalesce(F.col(point), F.lit(-1).cast("bigint")))
+    cond = (F.shiftright(keyed[_POINT_KEY], plan.shift) == expanded[_BUCKET]) & keyed[
+        _POINT_KEY
+    ].between(expanded[start], expanded[end])
     if extra_condition is not None:
         cond = cond & extra_condition
-    return keyed.join(expanded, cond, how).drop(_POINT_BUCKET, _BUCKET)
+    return keyed.join(expanded, cond, how).drop(_POINT_KEY, _BUCKET)
 
 
 def overlapping_ranges(
@@ -132,14 +135,18 @@ def overlapping_ranges(
 def assert_disjoint(
     intervals: DataFrame, start: str, end: str, label: str, plan: RangePlan | None = None
 ) -> None:
-    """Raise ``ValueError`` when two distinct intervals share an address."""
-    sample = overlapping_ranges(intervals, start, end, label, plan).limit(3).collect()
-    if sample:
+    """Raise ``ValueError`` when two distinct intervals share an address.
+
+    One counting job checks the whole table; examples are fetched only on failure.
+    """
+    pairs = overlapping_ranges(intervals, start, end, label, plan)
+    n = pairs.count()
+    if n:
         shown = "; ".join(
             f"[{r.a_start}, {r.a_end}] {r.a_region!r} and [{r.b_start}, {r.b_end}] {r.b_region!r}"
-            for r in sample
+            for r in pairs.limit(3).collect()
         )
-        raise ValueError(f"interval table has overlapping ranges, for example {shown}")
+        raise ValueError(f"interval table has {n} overlapping range pairs, for example {shown}")
 
 
 def range_lookup(

@@ -25,12 +25,14 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from loglens.functions.fields import (
     field,
     field_count,
+    nth_field,
     parse_compact_time,
     parse_double,
     parse_int,
@@ -117,20 +119,25 @@ def load_rules(
 ) -> RuleTable:
     """Parse, de-duplicate and measure rule lines; fail on overlapping ranges.
 
-    One aggregate over the rule table counts malformed lines (logged) and
-    picks the bucket shift; a second small job checks that no two distinct
-    ranges share an address, which a one-label lookup requires.
+    The de-duplicated rules are persisted (they are reference data, and the
+    measuring job bounds their size) because three jobs read them: one
+    aggregate counts malformed lines (logged) and picks the bucket shift, a
+    second checks that no two distinct ranges share an address, which a
+    one-label lookup requires, and the caller's query joins against them.
     """
     parsed = parse_rule_lines(lines, line)
     seen = Observation("rule_lines")
     observed = parsed.observe(seen, F.count_if(~F.col("valid")).alias("malformed"))
-    plan = plan_ranges(
-        observed.where("valid"), "start_num", "end_num", max_broadcast_rows=max_broadcast_rows
+    rules = (
+        observed.where("valid")
+        .select(*RULE_COLUMNS)
+        .distinct()
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    plan = plan_ranges(rules, "start_num", "end_num", max_broadcast_rows=max_broadcast_rows)
     malformed = int(seen.get.get("malformed", 0))
     if malformed:
         log.warning("skipped %d malformed rule lines", malformed)
-    rules = parsed.where("valid").select(*RULE_COLUMNS).distinct()
     if check_disjoint:
         assert_disjoint(rules, "start_num", "end_num", "region", plan)
     return RuleTable(rules, plan, malformed)
@@ -147,7 +154,7 @@ def access_fields(lines: DataFrame, line: str = "line") -> DataFrame:
         "line",
         field_count(f).alias("n_fields"),
         parse_compact_time(field(f, 0)).alias("ts"),
-        field(f, 1).alias("ip"),
+        nth_field("line", "|", 1).alias("ip"),
         field(f, 2).alias("site"),
         field(f, 3).alias("path"),
         field(f, 4).alias("agent"),
@@ -245,12 +252,7 @@ def hits_by_region_matched(access: DataFrame, rule_lines: DataFrame) -> DataFram
     """
     rules = valid_rules(rule_lines)
     plan = plan_ranges(rules, "start_num", "end_num")
-    per_ip = (
-        access_fields(access)
-        .where(F.col("ip_num").isNotNull())
-        .groupBy("ip_num")
-        .agg(F.count(F.lit(1)).alias("__hits"))
-    )
+    per_ip = access_fields(access).groupBy("ip_num").agg(F.count(F.lit(1)).alias("__hits"))
     joined = range_join(per_ip, "ip_num", rules, "start_num", "end_num", "inner", plan)
     counts = joined.groupBy("region").agg(F.sum("__hits").cast("bigint").alias("counts"))
     return counts.orderBy(F.desc("counts"), "region")
@@ -266,7 +268,7 @@ def region_per_hit(access: DataFrame, rule_lines: DataFrame, default: str = DEFA
 def range_join_hits(access: DataFrame, rule_lines: DataFrame) -> DataFrame:
     """Every (access row, valid rule line) pair whose range holds the row's address."""
     rules = valid_rules(rule_lines)
-    points = access_fields(access).select("line", "ip_num").where(F.col("ip_num").isNotNull())
+    points = access_fields(access).select("line", "ip_num")
     joined = range_join(points, "ip_num", rules, "start_num", "end_num", "inner")
     return joined.select("line", "ip_num", "start_num", "end_num", "region")
 
