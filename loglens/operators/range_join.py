@@ -29,6 +29,7 @@ MAX_BROADCAST_ROWS = 2_000_000
 
 _BUCKET = "__range_bucket"
 _POINT_KEY = "__point_key"
+_SALT = "__salt"
 
 
 @dataclass(frozen=True)
@@ -83,20 +84,20 @@ def range_join(
     how: str = "inner",
     plan: RangePlan | None = None,
     extra_condition: Column | None = None,
+    salt: int = 8,
 ) -> DataFrame:
     """Join each point with every interval holding it, both bounds inclusive.
 
     ``how`` is ``"inner"`` (points in no interval are dropped; a point in k
     intervals gives k rows) or ``"left"`` (points in no interval, and NULL
     points, are kept with NULL interval columns). Column names of the two
-    sides must not collide.
+    sides must not collide. When the intervals are too large to broadcast,
+    each bucket is split over ``salt`` shuffle partitions.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"range_join supports inner and left joins, not {how!r}")
     plan = plan or plan_ranges(intervals, start, end)
     expanded = expand_ranges(intervals, start, end, plan.shift)
-    if plan.broadcast:
-        expanded = F.broadcast(expanded)
     # A NULL point becomes -1, which lies in no bucket and no interval. The key
     # is then never NULL, so the optimizer adds no IS NOT NULL filter below the
     # join, which would evaluate the point's (possibly costly) expression twice.
@@ -104,9 +105,18 @@ def range_join(
     cond = (F.shiftright(keyed[_POINT_KEY], plan.shift) == expanded[_BUCKET]) & keyed[
         _POINT_KEY
     ].between(expanded[start], expanded[end])
+    if plan.broadcast:
+        expanded = F.broadcast(expanded)
+    elif salt > 1:
+        # Shuffle join: one hot address would put all of its rows into one
+        # bucket's task. Spread each bucket over `salt` tasks by a hash of the
+        # whole point row, and copy the bucket's intervals to each of them.
+        keyed = keyed.withColumn(_SALT, F.pmod(F.xxhash64(*[F.col(c) for c in points.columns]), F.lit(salt)))
+        expanded = expanded.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(salt - 1)).cast("array<bigint>")))
+        cond = cond & (keyed[_SALT] == expanded[_SALT])
     if extra_condition is not None:
         cond = cond & extra_condition
-    return keyed.join(expanded, cond, how).drop(_POINT_KEY, _BUCKET)
+    return keyed.join(expanded, cond, how).drop(_POINT_KEY, _BUCKET, _SALT)
 
 
 def overlapping_ranges(

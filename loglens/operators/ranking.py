@@ -57,7 +57,10 @@ def global_position(
     Needs a checkpoint directory (``spark.checkpoint.dir``); the sorted rows are
     written there once so that both passes see the same partitions.
     """
-    ordered = df.orderBy(*order).checkpoint(eager=True)
+    # A unique last key lets the range partitioner split runs of equal rows,
+    # so one very common row cannot land whole in one sort task.
+    unique = df.withColumn("__tie", F.monotonically_increasing_id())
+    ordered = unique.orderBy(*order, F.col("__tie")).drop("__tie").checkpoint(eager=True)
     indexed = ordered.withColumn("__part", F.spark_partition_id()).withColumn(
         "__row", F.monotonically_increasing_id()
     )

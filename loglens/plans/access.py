@@ -68,27 +68,23 @@ RULE_COLUMNS = ["start_num", "end_num", "region"]
 
 
 def parse_rule_lines(lines: DataFrame, line: str = "line") -> DataFrame:
-    """Add ``start_num``, ``end_num``, ``region`` and ``valid`` to raw rule lines."""
-    split = lines.select(F.col(line), split_fields(line, "|").alias("__f"))
-    f = F.col("__f")
-    typed = split.select(
-        F.col(line),
-        F.coalesce(field_count(f) >= RULE_MIN_FIELDS, F.lit(False)).alias("__long_enough"),
-        parse_long(field(f, RULE_START_FIELD)).alias("__start"),
-        parse_long(field(f, RULE_END_FIELD)).alias("__end"),
-        field(f, RULE_REGION_FIELD).alias("__region"),
-    )
-    start, end = F.col("__start"), F.col("__end")
+    """Add ``start_num``, ``end_num``, ``region`` and ``valid`` to raw rule lines.
+
+    The three fields are cut out with ``substring_index`` rather than a full
+    split, so the validity test stays cheap wherever the optimizer repeats it.
+    """
+    start = parse_long(nth_field(line, "|", RULE_START_FIELD))
+    end = parse_long(nth_field(line, "|", RULE_END_FIELD))
+    region = nth_field(line, "|", RULE_REGION_FIELD)
     valid = F.coalesce(
-        F.col("__long_enough") & (start >= 0) & (start <= end) & (end <= MAX_IPV4), F.lit(False)
+        region.isNotNull() & (start >= 0) & (start <= end) & (end <= MAX_IPV4), F.lit(False)
     )
-    checked = typed.withColumn("valid", valid)
-    return checked.select(
+    return lines.select(
         F.col(line),
-        F.when(F.col("valid"), start).alias("start_num"),
-        F.when(F.col("valid"), end).alias("end_num"),
-        F.when(F.col("valid"), F.col("__region")).alias("region"),
-        "valid",
+        F.when(valid, start).alias("start_num"),
+        F.when(valid, end).alias("end_num"),
+        F.when(valid, region).alias("region"),
+        valid.alias("valid"),
     )
 
 
