@@ -26,7 +26,7 @@ import logging
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from loglens.functions.fields import (
@@ -390,6 +390,50 @@ def hits_by_region_sql_function(
     return spark.sql(HITS_BY_REGION_FUNCTION_SQL.format(function=function, view=view))
 
 
+def status_class(status: str = "status") -> Column:
+    """``'2xx'``-style class of an HTTP status in 100..599; NULL otherwise."""
+    code = F.col(status)
+    return F.when(code.between(100, 599), F.concat((code / 100).cast("int").cast("string"), F.lit("xx")))
+
+
+def traffic_by_region_and_status(
+    access: DataFrame, rule_lines: DataFrame, default: str = DEFAULT_REGION
+) -> DataFrame:
+    """Requests and response bytes per (region, status class); unknown bytes are skipped.
+
+    With broadcast rules each hit is looked up map-side; otherwise hits are
+    first summed per (address, status class), which collapses hot addresses.
+    """
+    rules = load_rules(rule_lines)
+    hits = access_fields(access).select("ip_num", status_class().alias("status_class"), "bytes")
+    keys = ["region", "status_class"]
+    if rules.plan.broadcast:
+        labelled = label(hits, rules, default)
+        return labelled.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("requests"), F.sum("bytes").cast("bigint").alias("bytes")
+        )
+    per_ip = hits.groupBy("ip_num", "status_class").agg(
+        F.count(F.lit(1)).alias("__requests"), F.sum("bytes").alias("__bytes")
+    )
+    labelled = label(per_ip, rules, default)
+    return labelled.groupBy(*keys).agg(
+        F.sum("__requests").cast("bigint").alias("requests"), F.sum("__bytes").cast("bigint").alias("bytes")
+    )
+
+
+# Scheme and host of a referrer URL; the host ends at '/', '?', '#', ':' or the end.
+REFERRER_HOST_PATTERN = r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#:]+)"
+
+
+def top_referrer_hosts_by_site(access: DataFrame, n: int = 10) -> DataFrame:
+    """For each requested site, the n referring hosts with most hits (ties by host)."""
+    fields = access_fields(access).where(F.col("referrer").rlike(REFERRER_HOST_PATTERN))
+    refs = fields.select("site", F.regexp_extract("referrer", REFERRER_HOST_PATTERN, 1).alias("referrer_host"))
+    counts = refs.groupBy("site", "referrer_host").agg(F.count(F.lit(1)).alias("hits"))
+    top = top_n_per_group(counts, ["site"], [F.desc("hits"), F.asc("referrer_host")], n, "rank")
+    return top.select("site", F.col("rank").cast("int"), "referrer_host", "hits")
+
+
 def count_access_lines(access: DataFrame) -> DataFrame:
     """Number of rows of the raw log, NULL and broken lines included."""
     return access.agg(F.count(F.lit(1)).alias("n_lines"))
@@ -559,3 +603,28 @@ SELECT
   CASE WHEN regexp_full_match(f[9], '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN TRY_CAST(f[9] AS DOUBLE) END AS latency_ms
 FROM f WHERE len(f) >= 9
 """
+
+TRAFFIC_BY_REGION_AND_STATUS_SQL = (
+    "WITH"
+    + _RULES_SQL
+    + """, t AS (
+  SELECT region,
+         CASE WHEN regexp_full_match(f[7], '-?[0-9]+') THEN TRY_CAST(f[7] AS INT) END AS status,
+         CASE WHEN regexp_full_match(f[8], '-?[0-9]+') THEN TRY_CAST(f[8] AS BIGINT) END AS bytes
+  FROM labelled
+)
+SELECT region,
+       CASE WHEN status BETWEEN 100 AND 599 THEN CAST(status // 100 AS VARCHAR) || 'xx' END AS status_class,
+       count(*) AS requests, CAST(sum(bytes) AS BIGINT) AS bytes
+FROM t GROUP BY ALL"""
+)
+TOP_REFERRER_HOSTS_BY_SITE_SQL = r"""
+WITH f AS (SELECT string_split(line, '|') AS f FROM access_log WHERE line IS NOT NULL),
+r AS (
+  SELECT f[3] AS site, regexp_extract(f[6], '^[A-Za-z][A-Za-z0-9+.-]*://([^/?#:]+)', 1) AS referrer_host
+  FROM f WHERE len(f) >= 6 AND regexp_matches(f[6], '^[A-Za-z][A-Za-z0-9+.-]*://([^/?#:]+)')
+),
+c AS (SELECT site, referrer_host, count(*) AS hits FROM r GROUP BY ALL),
+k AS (SELECT *, CAST(row_number() OVER (PARTITION BY site ORDER BY hits DESC, referrer_host) AS INT) AS rank FROM c)
+SELECT site, rank, referrer_host, hits FROM k WHERE rank <= 10
+"""

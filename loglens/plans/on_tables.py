@@ -98,6 +98,14 @@ def latency_geomean_by_site_sql(spark: SparkSession, folder: str) -> DataFrame:
     return access.latency_geomean_by_site_sql(_access(spark, folder))
 
 
+def traffic_by_region_and_status(spark: SparkSession, folder: str) -> DataFrame:
+    return access.traffic_by_region_and_status(_access(spark, folder), _rules(spark, folder))
+
+
+def top_referrer_hosts_by_site(spark: SparkSession, folder: str) -> DataFrame:
+    return access.top_referrer_hosts_by_site(_access(spark, folder))
+
+
 def count_access_lines(spark: SparkSession, folder: str) -> DataFrame:
     return access.count_access_lines(_access(spark, folder))
 
