@@ -120,16 +120,24 @@ def range_join(
 
 
 def overlapping_ranges(
-    intervals: DataFrame, start: str, end: str, label: str, plan: RangePlan | None = None
+    intervals: DataFrame,
+    start: str,
+    end: str,
+    label: str,
+    plan: RangePlan | None = None,
+    already_distinct: bool = False,
 ) -> DataFrame:
     """Every unordered pair of distinct intervals sharing an address.
 
-    Intervals are de-duplicated on (start, end, label) first. A pair is written
-    once, with ``a`` sorting before ``b`` on (start, end, label). Since
-    ``a.start <= b.start``, the two overlap exactly when ``b.start`` lies in
-    ``a``, so this is a range join of interval starts against the intervals.
+    Intervals are de-duplicated on (start, end, label) first (skipped when
+    ``already_distinct``). A pair is written once, with ``a`` sorting before
+    ``b`` on (start, end, label). Since ``a.start <= b.start``, the two
+    overlap exactly when ``b.start`` lies in ``a``, so this is a range join of
+    interval starts against the intervals.
     """
-    rules = intervals.select(start, end, label).where(F.col(start) <= F.col(end)).distinct()
+    rules = intervals.select(start, end, label).where(F.col(start) <= F.col(end))
+    if not already_distinct:
+        rules = rules.distinct()
     a = rules.select(
         F.col(start).alias("a_start"), F.col(end).alias("a_end"), F.col(label).alias("a_region")
     )
@@ -143,13 +151,18 @@ def overlapping_ranges(
 
 
 def assert_disjoint(
-    intervals: DataFrame, start: str, end: str, label: str, plan: RangePlan | None = None
+    intervals: DataFrame,
+    start: str,
+    end: str,
+    label: str,
+    plan: RangePlan | None = None,
+    already_distinct: bool = False,
 ) -> None:
     """Raise ``ValueError`` when two distinct intervals share an address.
 
     One counting job checks the whole table; examples are fetched only on failure.
     """
-    pairs = overlapping_ranges(intervals, start, end, label, plan)
+    pairs = overlapping_ranges(intervals, start, end, label, plan, already_distinct)
     n = pairs.count()
     if n:
         shown = "; ".join(
@@ -170,6 +183,7 @@ def range_lookup(
     output: str = "region",
     plan: RangePlan | None = None,
     check_disjoint: bool = True,
+    already_distinct: bool = False,
 ) -> DataFrame:
     """Label every point with the interval holding it: exactly one row per input row.
 
@@ -177,10 +191,12 @@ def range_lookup(
     must be disjoint after removing exact duplicates; this is checked unless
     ``check_disjoint`` is false (then a point in k intervals gives k rows).
     """
-    rules = intervals.select(start, end, label).distinct()
+    rules = intervals.select(start, end, label)
+    if not already_distinct:
+        rules = rules.distinct()
     plan = plan or plan_ranges(rules, start, end)
     if check_disjoint:
-        assert_disjoint(rules, start, end, label, plan)
+        assert_disjoint(rules, start, end, label, plan, already_distinct=True)
     renamed = rules.select(
         F.col(start).alias("__lo"), F.col(end).alias("__hi"), F.col(label).alias("__label")
     )

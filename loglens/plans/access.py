@@ -135,7 +135,7 @@ def load_rules(
     if malformed:
         log.warning("skipped %d malformed rule lines", malformed)
     if check_disjoint:
-        assert_disjoint(rules, "start_num", "end_num", "region", plan)
+        assert_disjoint(rules, "start_num", "end_num", "region", plan, already_distinct=True)
     return RuleTable(rules, plan, malformed)
 
 
@@ -192,6 +192,7 @@ def label(points: DataFrame, rules: RuleTable, default: str = DEFAULT_REGION) ->
         default,
         plan=rules.plan,
         check_disjoint=False,
+        already_distinct=True,
     )
 
 
