@@ -17,10 +17,11 @@ import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
-from loglens.operators.range_join import assert_disjoint
+from loglens.operators.range_join import RangePlan, assert_disjoint, plan_ranges
 
 # Ship the function to workers by value, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -56,19 +57,30 @@ def register_range_function(
     label: str,
     default: str | None,
     max_rules: int = MAX_FUNCTION_RULES,
+    plan: RangePlan | None = None,
+    check_disjoint: bool = True,
+    already_distinct: bool = False,
 ) -> None:
-    """Register SQL function ``name(point BIGINT) -> STRING`` over disjoint intervals."""
-    rules = intervals.select(start, end, label).distinct()
-    n = rules.count()
-    if n > max_rules:
+    """Register SQL function ``name(point BIGINT) -> STRING`` over disjoint intervals.
+
+    ``plan`` (from :func:`loglens.operators.plan_ranges`) supplies the measured
+    interval count; without it one aggregate measures the table first.
+    """
+    rules = intervals.select(start, end, label)
+    if not already_distinct:
+        rules = rules.distinct()
+    plan = plan or plan_ranges(rules, start, end)
+    if plan.intervals > max_rules:
         raise ValueError(
-            f"{n} intervals exceed the {max_rules} that a SQL function may copy to executors; "
-            "use range_lookup, a distributed join, instead"
+            f"{plan.intervals} intervals exceed the {max_rules} that a SQL function may copy to "
+            "executors; use range_lookup, a distributed join, instead"
         )
-    assert_disjoint(rules, start, end, label)
-    pdf = rules.orderBy(start).toPandas()
-    starts = pdf[start].to_numpy(dtype="float64")
-    ends = pdf[end].to_numpy(dtype="float64")
-    labels = pdf[label].to_numpy(dtype="object")
-    handle = spark.sparkContext.broadcast((starts, ends, labels))
+    if check_disjoint:
+        assert_disjoint(rules, start, end, label, plan, already_distinct=True)
+    table = rules.where(F.col(start) <= F.col(end)).toArrow()
+    starts = table.column(start).to_numpy(zero_copy_only=False).astype("float64")
+    order = np.argsort(starts, kind="stable")
+    ends = table.column(end).to_numpy(zero_copy_only=False).astype("float64")[order]
+    labels = np.array(table.column(label).to_pylist(), dtype="object")[order]
+    handle = spark.sparkContext.broadcast((starts[order], ends, labels))
     spark.udf.register(name, _lookup_function(handle, default))

@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loglens.workspace import ensure_checkpoint_dir
+
 
 def top_n_per_group(
     df: DataFrame, group: list[str], order: list[Column], n: int, rank_col: str = "rank"
@@ -57,6 +59,7 @@ def global_position(
     Needs a checkpoint directory (``spark.checkpoint.dir``); the sorted rows are
     written there once so that both passes see the same partitions.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     # A unique last key lets the range partitioner split runs of equal rows,
     # so one very common row cannot land whole in one sort task.
     unique = df.withColumn("__tie", F.monotonically_increasing_id())

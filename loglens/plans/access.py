@@ -385,8 +385,19 @@ def hits_by_region_sql_function(
     from loglens.operators.range_function import register_range_function
 
     spark = access.sparkSession
-    rules = valid_rules(rule_lines)
-    register_range_function(spark, function, rules, "start_num", "end_num", "region", default)
+    rules = load_rules(rule_lines)
+    register_range_function(
+        spark,
+        function,
+        rules.rules,
+        "start_num",
+        "end_num",
+        "region",
+        default,
+        plan=rules.plan,
+        check_disjoint=False,
+        already_distinct=True,
+    )
     access_fields(access).select("ip_num").createOrReplaceTempView(view)
     return spark.sql(HITS_BY_REGION_FUNCTION_SQL.format(function=function, view=view))
 

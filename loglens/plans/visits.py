@@ -26,6 +26,7 @@ from loglens.operators.ranking import (
     rank_by_histogram,
     top_n_per_group,
 )
+from loglens.workspace import ensure_checkpoint_dir
 
 TOP_N = 3
 # Subjects (positional form) whose top teachers are reported by default.
@@ -145,6 +146,7 @@ def top_teachers_for_subjects(
 ) -> DataFrame:
     """Top n teachers of the listed subjects, all read from one checkpointed count table."""
     subjects = DEFAULT_SUBJECTS if subjects is None else subjects
+    ensure_checkpoint_dir(visits.sparkSession)
     counts = count_pairs(positional_visits(visits)).checkpoint(eager=True)
     chosen = counts.where(F.col("subject").isin(list(subjects)))
     kept = top_n_per_group(chosen, ["subject"], _by_counts(), n, "sub_rk")

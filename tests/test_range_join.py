@@ -98,3 +98,17 @@ def test_large_interval_tables_are_not_broadcast(spark):
     assert not plan.broadcast
     joined = range_join(points_df(spark, [1, 25, 15]), "p", rules, "lo", "hi", "left", plan)
     assert sorted((r.pid, r.label) for r in joined.collect()) == [(0, "a"), (1, "b"), (2, None)]
+
+
+def test_sql_range_function_matches_lookup_and_checks_its_input(spark):
+    from loglens.operators.range_function import register_range_function
+
+    rules = rules_df(spark, [(20, 30, "b"), (0, 10, "a"), (0, 10, "a"), (40, 40, "c")])
+    register_range_function(spark, "test_region_of", rules, "lo", "hi", "label", "none")
+    points_df(spark, [0, 10, 11, 25, 40, 41, None]).createOrReplaceTempView("test_points")
+    got = [r.r for r in spark.sql("SELECT test_region_of(p) AS r FROM test_points ORDER BY pid").collect()]
+    assert got == ["a", "a", "none", "b", "c", "none", "none"]
+    with pytest.raises(ValueError, match="overlapping"):
+        register_range_function(spark, "bad", rules_df(spark, [(0, 10, "a"), (5, 6, "b")]), "lo", "hi", "label", "x")
+    with pytest.raises(ValueError, match="exceed"):
+        register_range_function(spark, "big", rules, "lo", "hi", "label", "x", max_rules=1)
