@@ -34,20 +34,37 @@ def _start(df: DataFrame, mode: str, sink, checkpoint: str, trigger: dict | None
 # ---------------------------------------------------------------- messages
 
 
-def unique_records(records: DataFrame, topics: list[str] | None = None) -> DataFrame:
-    """Records of the chosen topics, each (topic, partition, offset) once across the whole stream."""
-    return select_topics(records, topics).dropDuplicates(RECORD_KEY)
+def unique_records(
+    records: DataFrame, topics: list[str] | None = None, copies_within: str | None = None
+) -> DataFrame:
+    """Records of the chosen topics, each (topic, partition, offset) once across the whole stream.
+
+    By default every record key seen is kept in the state store, which is
+    exact but grows with the topic. When copies are known to arrive within a
+    bounded delay of each other, ``copies_within`` (for example ``"1 hour"``)
+    keeps keys only that long, measured on the record timestamp.
+    """
+    chosen = select_topics(records, topics)
+    if copies_within is None:
+        return chosen.dropDuplicates(RECORD_KEY)
+    return chosen.withWatermark("timestamp", copies_within).dropDuplicatesWithinWatermark(RECORD_KEY)
 
 
-def stream_words(records: DataFrame) -> DataFrame:
+def stream_words(records: DataFrame, copies_within: str | None = None) -> DataFrame:
     """One row per token of each unique record's value, in a column ``word``."""
-    values = unique_records(records).select(decode_utf8("value").alias("value"))
+    values = unique_records(records, copies_within=copies_within).select(decode_utf8("value").alias("value"))
     return values.select(F.explode(split_tokens("value")).alias("word"))
 
 
-def running_word_count(records: DataFrame, output: str, checkpoint: str, trigger: dict | None = None):
+def running_word_count(
+    records: DataFrame,
+    output: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    copies_within: str | None = None,
+):
     """Emit the full table of word totals after every batch (complete mode)."""
-    totals = stream_words(records).groupBy("word").agg(F.count(F.lit(1)).alias("counts"))
+    totals = stream_words(records, copies_within).groupBy("word").agg(F.count(F.lit(1)).alias("counts"))
     return _start(totals, "complete", batch_writer(output), checkpoint, trigger, None)
 
 
@@ -62,23 +79,31 @@ def batch_word_count(records: DataFrame, output: str, checkpoint: str, trigger:
     return _start(records, "append", batch_writer(output, count), checkpoint, trigger, None)
 
 
-def keyed_state_sum(records: DataFrame, output: str, checkpoint: str, trigger: dict | None = None):
+def keyed_state_sum(
+    records: DataFrame,
+    output: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    copies_within: str | None = None,
+):
     """Per record key: total = this batch's token counts plus the previous total.
 
     The fold is a streaming ``sum`` whose running value lives in the state
     store; update mode writes only the keys a batch touched, and
     :func:`loglens.streaming.sinks.read_latest_per_key` gives the totals.
     """
-    values = unique_records(records).select(
+    values = unique_records(records, copies_within=copies_within).select(
         decode_utf8("key").alias("key"), token_count(decode_utf8("value")).alias("n")
     )
     totals = values.groupBy("key").agg(F.sum("n").cast("bigint").alias("total"))
     return _start(totals, "update", batch_writer(output), checkpoint, trigger, None)
 
 
-def decoded_records(records: DataFrame, topics: list[str] | None = None) -> DataFrame:
+def decoded_records(
+    records: DataFrame, topics: list[str] | None = None, copies_within: str | None = None
+) -> DataFrame:
     """Unique records of the chosen topics with key and value decoded as text."""
-    return unique_records(records, topics).select(
+    return unique_records(records, topics, copies_within).select(
         "topic",
         "partition",
         "offset",
@@ -94,9 +119,10 @@ def messages_to_parquet(
     checkpoint: str,
     topics: list[str] | None = None,
     trigger: dict | None = None,
+    copies_within: str | None = None,
 ):
     """Write every decoded record of every batch to ``output/batch_id=N``."""
-    return _start(decoded_records(records, topics), "append", batch_writer(output), checkpoint, trigger, None)
+    return _start(decoded_records(records, topics, copies_within), "append", batch_writer(output), checkpoint, trigger, None)
 
 
 def forward_messages(

@@ -111,3 +111,15 @@ def test_replayed_batch_replaces_its_output(spark, scratch):
     write_batch(df, out, 0)
     write_batch(df.where(F.col("x") == 1), out, 1)
     assert read_batches(spark, out).count() == 3
+
+
+def test_bounded_copy_window_still_drops_close_copies(spark, scratch):
+    src = Arrivals(spark, scratch, TOPIC_MESSAGES_SCHEMA)
+    src.add([record("k", "a", 0, 1), record("k", "a", 0, 1), record("k", "b", 0, 2)])
+    out = os.path.join(scratch, "out")
+    unique = jobs.unique_records(src.stream(), copies_within="1 hour").select("offset")
+    query = unique.writeStream.option("checkpointLocation", os.path.join(scratch, "ckpt")).trigger(
+        availableNow=True
+    ).foreachBatch(lambda df, i: write_batch(df, out, i)).start()
+    run_to_end(query)
+    assert sorted(r.offset for r in read_batches(spark, out).collect()) == [1, 2]
