@@ -158,3 +158,25 @@ def test_geometric_mean_sql_aggregates_match(spark):
     assert got["c"] == (0.0, 2)
     assert got["d"] == (-3.0, 1)
     assert got["e"] == (None, 0)
+
+
+def test_nth_field_equals_split_field(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    from loglens.functions.fields import field, nth_field, split_fields
+
+    lines = st.lists(st.text(alphabet="ab|é ", max_size=12), min_size=1, max_size=30)
+
+    @settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+    @given(values=lines)
+    def check(values):
+        df = one_column(spark, values + [None])
+        cols = []
+        for i in range(4):
+            cols += [nth_field("v", "|", i).alias(f"n{i}"), field(split_fields("v", "|"), i).alias(f"s{i}")]
+        for row in df.select(*cols).collect():
+            for i in range(4):
+                assert row[f"n{i}"] == row[f"s{i}"]
+
+    check()
