@@ -25,7 +25,6 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -51,6 +50,7 @@ from loglens.operators.range_join import (
     range_lookup,
 )
 from loglens.operators.ranking import top_n_per_group
+from loglens.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
@@ -62,6 +62,7 @@ RULE_START_FIELD, RULE_END_FIELD, RULE_REGION_FIELD, RULE_MIN_FIELDS = 2, 3, 6,
 ACCESS_FIELDS = 9
 
 RULE_COLUMNS = ["start_num", "end_num", "region"]
+RULE_SCHEMA = "start_num BIGINT, end_num BIGINT, region STRING"
 
 
 # ---------------------------------------------------------------- parsing
@@ -112,28 +113,29 @@ def load_rules(
     line: str = "line",
     check_disjoint: bool = True,
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    folder: str | None = None,
 ) -> RuleTable:
     """Parse, de-duplicate and measure rule lines; fail on overlapping ranges.
 
-    The de-duplicated rules are persisted (they are reference data, and the
-    measuring job bounds their size) because three jobs read them: one
-    aggregate counts malformed lines (logged) and picks the bucket shift, a
-    second checks that no two distinct ranges share an address, which a
-    one-label lookup requires, and the caller's query joins against them.
+    The de-duplicated rules are written once as a Parquet table under the
+    session's shared checkpoint folder (or ``folder``), which cuts their
+    lineage and survives lost executors, because three jobs read them: one
+    aggregate picks the bucket shift and measures the join side, a second
+    checks that no two distinct ranges share an address, which a one-label
+    lookup requires, and the caller's query joins against them. Malformed
+    lines are counted while the table is written, and logged.
     """
+    spark = lines.sparkSession
     parsed = parse_rule_lines(lines, line)
     seen = Observation("rule_lines")
     observed = parsed.observe(seen, F.count_if(~F.col("valid")).alias("malformed"))
-    rules = (
-        observed.where("valid")
-        .select(*RULE_COLUMNS)
-        .distinct()
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    plan = plan_ranges(rules, "start_num", "end_num", max_broadcast_rows=max_broadcast_rows)
+    path = folder or new_folder(spark, "ip_rules")
+    observed.where("valid").select(*RULE_COLUMNS).distinct().write.parquet(path)
     malformed = int(seen.get.get("malformed", 0))
     if malformed:
         log.warning("skipped %d malformed rule lines", malformed)
+    rules = spark.read.schema(RULE_SCHEMA).parquet(path)
+    plan = plan_ranges(rules, "start_num", "end_num", max_broadcast_rows=max_broadcast_rows)
     if check_disjoint:
         assert_disjoint(rules, "start_num", "end_num", "region", plan, already_distinct=True)
     return RuleTable(rules, plan, malformed)
