@@ -48,6 +48,7 @@ def _folders(spark: SparkSession, name: str) -> tuple[str, str]:
 
 
 def stream_hits_by_region_running(spark: SparkSession, folder: str) -> DataFrame:
+    """Running hits per region over the access log as a stream; the last batch's totals."""
     out, ckpt = _folders(spark, "hits_running")
     rules = access_plans.load_rules(read_table(spark, folder, "ip_ranges"))
     lines = table_stream(spark, folder, "access_log", ACCESS_LOG_SCHEMA)
@@ -56,6 +57,7 @@ def stream_hits_by_region_running(spark: SparkSession, folder: str) -> DataFrame
 
 
 def stream_hits_by_region_per_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Hits per region within each micro-batch of the access log stream, with the batch id."""
     out, ckpt = _folders(spark, "hits_per_batch")
     rules = access_plans.load_rules(read_table(spark, folder, "ip_ranges"))
     lines = table_stream(spark, folder, "access_log", ACCESS_LOG_SCHEMA)
@@ -64,6 +66,7 @@ def stream_hits_by_region_per_batch(spark: SparkSession, folder: str) -> DataFra
 
 
 def stream_access_log_to_parquet(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed access rows written per batch (replays overwrite), read back; bad lines quarantined."""
     out, ckpt = _folders(spark, "access_stream")
     quarantine = new_folder(spark, "access_stream_quarantine")
     lines = table_stream(spark, folder, "access_log", ACCESS_LOG_SCHEMA)
@@ -76,12 +79,14 @@ def _records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_batch_word_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Word counts within each micro-batch of the message stream, with the batch id."""
     out, ckpt = _folders(spark, "words_per_batch")
     run_to_end(jobs.batch_word_count(_records(spark, folder), out, ckpt, trigger=UNTIL_CAUGHT_UP))
     return read_batches(spark, out).select("batch_id", "word", "counts")
 
 
 def stream_running_word_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Running word totals over the message stream; the last batch's full table."""
     out, ckpt = _folders(spark, "words_running")
     run_to_end(jobs.running_word_count(_records(spark, folder), out, ckpt, trigger=UNTIL_CAUGHT_UP))
     return read_latest_batch(spark, out).select("word", "counts")
@@ -96,12 +101,14 @@ def stream_resume_word_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_keyed_state_sum(spark: SparkSession, folder: str) -> DataFrame:
+    """Running token totals per message key, folded batch by batch in the state store."""
     out, ckpt = _folders(spark, "keyed_sum")
     run_to_end(jobs.keyed_state_sum(_records(spark, folder), out, ckpt, trigger=UNTIL_CAUGHT_UP))
     return read_latest_per_key(spark, out, ["key"]).select("key", "total")
 
 
 def stream_kafka_decode(spark: SparkSession, folder: str) -> DataFrame:
+    """Records of the text topics from the earliest position, key and value decoded, copies dropped."""
     out, ckpt = _folders(spark, "decoded")
     query = jobs.messages_to_parquet(
         _records(spark, folder), out, ckpt, topics=TEXT_TOPICS, trigger=UNTIL_CAUGHT_UP
@@ -111,12 +118,14 @@ def stream_kafka_decode(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_messages_to_parquet(spark: SparkSession, folder: str) -> DataFrame:
+    """Every decoded record of every batch written per batch folder, read back."""
     out, ckpt = _folders(spark, "messages")
     run_to_end(jobs.messages_to_parquet(_records(spark, folder), out, ckpt, trigger=UNTIL_CAUGHT_UP))
     return read_batches(spark, out).select("topic", "partition", "offset", "key", "value", "timestamp")
 
 
 def stream_forward_messages_resumable(spark: SparkSession, folder: str) -> DataFrame:
+    """Record texts of the text topics handed to an output in two resumed runs, repeats removed."""
     out, ckpt = _folders(spark, "forwarded")
     for _ in range(2):
         query = jobs.forward_messages(
@@ -127,6 +136,7 @@ def stream_forward_messages_resumable(spark: SparkSession, folder: str) -> DataF
 
 
 def stream_subject_teacher_counts_running(spark: SparkSession, folder: str) -> DataFrame:
+    """Running visits per (subject, teacher) over the visit log as a stream."""
     out, ckpt = _folders(spark, "visits_running")
     lines = table_stream(spark, folder, "page_visits", PAGE_VISITS_SCHEMA)
     run_to_end(jobs.running_subject_teacher_counts(lines, out, ckpt, trigger=UNTIL_CAUGHT_UP))
