@@ -180,3 +180,28 @@ def test_nth_field_equals_split_field(spark):
                 assert row[f"n{i}"] == row[f"s{i}"]
 
     check()
+
+
+def java_style_split(text):
+    """Model of the single-space split rules: trailing empty tokens dropped, '' gives ['']."""
+    if text == "":
+        return [""]
+    parts = text.split(" ")
+    while parts and parts[-1] == "":
+        parts.pop()
+    return parts
+
+
+def test_tokens_equal_the_split_model(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    texts = st.lists(st.text(alphabet="a é\t,", max_size=10), min_size=1, max_size=40)
+
+    @settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+    @given(values=texts)
+    def check(values):
+        got = [r.t for r in one_column(spark, values).select(split_tokens("v").alias("t")).collect()]
+        assert got == [java_style_split(v) for v in values]
+
+    check()
