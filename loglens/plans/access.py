@@ -50,6 +50,7 @@ from loglens.operators.range_join import (
     range_lookup,
 )
 from loglens.operators.ranking import top_n_per_group
+from loglens.sources.files import write_accepted_and_rejected
 from loglens.workspace import new_folder
 
 log = logging.getLogger(__name__)
@@ -60,6 +61,10 @@ DEFAULT_REGION = "未知"
 RULE_START_FIELD, RULE_END_FIELD, RULE_REGION_FIELD, RULE_MIN_FIELDS = 2, 3, 6, 7
 # Access line layout: number of fields of a complete line.
 ACCESS_FIELDS = 9
+# Typed columns of a converted access line.
+ACCEPTED_ACCESS_COLUMNS = [
+    "ts", "ip", "ip_num", "site", "path", "agent", "referrer", "status", "bytes", "latency_ms"
+]
 
 RULE_COLUMNS = ["start_num", "end_num", "region"]
 RULE_SCHEMA = "start_num BIGINT, end_num BIGINT, region STRING"
@@ -456,9 +461,7 @@ def count_access_lines(access: DataFrame) -> DataFrame:
 def accepted_access_rows(access: DataFrame) -> DataFrame:
     """Typed rows of lines that are not NULL and split into all nine fields."""
     parsed = access_fields(access)
-    return parsed.where(F.col("n_fields") >= ACCESS_FIELDS).select(
-        "ts", "ip", "ip_num", "site", "path", "agent", "referrer", "status", "bytes", "latency_ms"
-    )
+    return parsed.where(F.col("n_fields") >= ACCESS_FIELDS).select(*ACCEPTED_ACCESS_COLUMNS)
 
 
 def quarantined_access_lines(access: DataFrame, line: str = "line") -> DataFrame:
@@ -467,16 +470,22 @@ def quarantined_access_lines(access: DataFrame, line: str = "line") -> DataFrame
     return n.where(~F.coalesce(F.col("n_fields") >= ACCESS_FIELDS, F.lit(False))).select("line")
 
 
-def access_log_to_parquet(
-    access: DataFrame, target: str, quarantine: str, mode: str = "errorifexists"
-) -> DataFrame:
-    """Write accepted rows as Parquet to ``target`` and rejected lines to ``quarantine``.
+def access_log_to_parquet(access: DataFrame, output: str, mode: str = "errorifexists") -> DataFrame:
+    """Convert raw lines to typed Parquet in one pass, with a quarantine beside it.
 
-    Returns the target folder read back.
+    Lines that are not NULL and split into all nine fields land typed in
+    ``output/row_kind=accepted``; the others land as written in
+    ``output/row_kind=rejected``. Returns the accepted folder read back.
     """
-    accepted_access_rows(access).write.mode(mode).parquet(target)
-    quarantined_access_lines(access).write.mode(mode).parquet(quarantine)
-    return access.sparkSession.read.parquet(target)
+    parsed = access_fields(access)
+    ok = F.coalesce(F.col("n_fields") >= ACCESS_FIELDS, F.lit(False))
+    rows = parsed.select(
+        *[F.when(ok, F.col(c)).alias(c) for c in ACCEPTED_ACCESS_COLUMNS],
+        F.when(~ok, F.col("line")).alias("line"),
+        ok.alias("__ok"),
+    )
+    target, _ = write_accepted_and_rejected(rows, "__ok", output, mode)
+    return access.sparkSession.read.parquet(target).select(*ACCEPTED_ACCESS_COLUMNS)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

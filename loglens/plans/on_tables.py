@@ -131,11 +131,7 @@ def count_access_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def access_log_to_parquet(spark: SparkSession, folder: str) -> DataFrame:
     """Write typed rows of complete lines as Parquet, other lines to a quarantine; read back."""
-    return access.access_log_to_parquet(
-        _access(spark, folder),
-        new_folder(spark, "access_log_parquet"),
-        new_folder(spark, "access_log_quarantine"),
-    )
+    return access.access_log_to_parquet(_access(spark, folder), new_folder(spark, "access_log_parquet"))
 
 
 # ---------------------------------------------------------------- visit log
@@ -288,9 +284,7 @@ def parse_json_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def json_records_to_parquet(spark: SparkSession, folder: str) -> DataFrame:
     """Write typed records as Parquet and invalid rows to a quarantine; return the records read back."""
-    return records.json_records_to_parquet(
-        _json(spark, folder), new_folder(spark, "json_records"), new_folder(spark, "json_quarantine")
-    )
+    return records.json_records_to_parquet(_json(spark, folder), new_folder(spark, "json_records"))
 
 
 def join_members_countries(spark: SparkSession, folder: str) -> DataFrame:

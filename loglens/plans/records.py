@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from loglens.functions.fields import field, parse_double, parse_int, parse_long, split_fields, strict
 from loglens.operators.ranking import global_position
 from loglens.sources import files
+from loglens.sources.files import write_accepted_and_rejected
 
 # ---------------------------------------------------------------- students
 
@@ -148,13 +149,26 @@ def json_documents(values: DataFrame, value: str = "value") -> DataFrame:
     return values.select(F.col(value).alias("value"), F.try_parse_json(F.trim(F.col(value))).alias("doc"))
 
 
+def _objects(docs: DataFrame) -> DataFrame:
+    """``value``, ``doc`` and one ``obj`` per object candidate: each element of an array
+    document, the document itself otherwise (a NULL ``doc`` gives one NULL ``obj``)."""
+    elements = F.try_variant_get("doc", "$", "array<variant>")
+    candidates = F.when(elements.isNotNull(), elements).otherwise(F.array("doc"))
+    return docs.select("value", "doc", F.explode(candidates).alias("obj"))
+
+
+def _is_object(obj: str = "obj") -> Column:
+    return F.coalesce(F.schema_of_variant(obj).startswith("OBJECT"), F.lit(False))
+
+
+def _record_columns(schema: T.StructType) -> list[tuple[str, Column]]:
+    return [(f.name, _typed(F.col("obj"), f"$.{f.name}", f.dataType)) for f in schema.fields]
+
+
 def records_from_documents(docs: DataFrame, schema: T.StructType = RECORD_SCHEMA) -> DataFrame:
     """One row per JSON object: a document object, or each object element of an array."""
-    elements = F.try_variant_get("doc", "$", "array<variant>")
-    objects = docs.select(
-        F.explode(F.when(elements.isNotNull(), elements).otherwise(F.array("doc"))).alias("obj")
-    ).where(F.schema_of_variant("obj").startswith("OBJECT"))
-    return objects.select(*[_typed(F.col("obj"), f"$.{f.name}", f.dataType).alias(f.name) for f in schema.fields])
+    objects = _objects(docs).where(_is_object())
+    return objects.select(*[col.alias(name) for name, col in _record_columns(schema)])
 
 
 def parse_json_records(values: DataFrame, schema: T.StructType = RECORD_SCHEMA) -> DataFrame:
@@ -169,12 +183,20 @@ def rejected_json(values: DataFrame) -> DataFrame:
 
 
 def json_records_to_parquet(
-    values: DataFrame, target: str, quarantine: str, mode: str = "errorifexists"
+    values: DataFrame, output: str, schema: T.StructType = RECORD_SCHEMA, mode: str = "errorifexists"
 ) -> DataFrame:
-    """Write typed records as Parquet and invalid rows to a quarantine; return the records read back."""
-    parse_json_records(values).write.mode(mode).parquet(target)
-    rejected_json(values).write.mode(mode).parquet(quarantine)
-    return values.sparkSession.read.parquet(target)
+    """Typed records to ``output/row_kind=accepted``, invalid rows as written to
+    ``output/row_kind=rejected``, in one pass; returns the records read back."""
+    objects = _objects(json_documents(values))
+    rejected = F.col("doc").isNull()
+    kept = objects.where(rejected | _is_object())
+    rows = kept.select(
+        *[F.when(~rejected, col).alias(name) for name, col in _record_columns(schema)],
+        F.when(rejected, F.col("value")).alias("value"),
+        (~rejected).alias("__ok"),
+    )
+    target, _ = write_accepted_and_rejected(rows, "__ok", output, mode)
+    return values.sparkSession.read.parquet(target).select(*schema.fieldNames())
 
 
 # ---------------------------------------------------------------- members

@@ -75,3 +75,24 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     """Parquet with the types stored in its footers."""
     return spark.read.parquet(path)
+
+
+# Name of the partition column that separates accepted rows from quarantined ones.
+ROW_KIND = "row_kind"
+
+
+def write_accepted_and_rejected(
+    df: DataFrame, accepted: str, root: str, mode: str = "errorifexists"
+) -> tuple[str, str]:
+    """Write ``df`` once, split by the boolean column ``accepted`` into two folders.
+
+    Rows land in ``root/row_kind=accepted`` or ``root/row_kind=rejected``
+    (without the ``accepted`` column): one pass over the input produces both
+    folders, instead of one scan for the accepted rows and another for the
+    quarantine. Returns the two folder paths.
+    """
+    kind = F.when(F.col(accepted), F.lit("accepted")).otherwise(F.lit("rejected"))
+    out = df.withColumn(ROW_KIND, kind).drop(accepted)
+    out.write.mode(mode).partitionBy(ROW_KIND).parquet(root)
+    base = root.rstrip("/")
+    return f"{base}/{ROW_KIND}=accepted", f"{base}/{ROW_KIND}=rejected"

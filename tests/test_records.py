@@ -70,12 +70,14 @@ def test_json_records_take_fields_of_the_declared_type_only(spark):
     assert rejected == ["", "<null>", '{"id": 6,']
 
 
-def test_json_records_to_parquet_refuses_an_existing_folder(spark, scratch):
+def test_json_records_to_parquet_writes_records_and_quarantine_once(spark, scratch):
     df = lines(spark, JSON_ROWS)
-    target, quarantine = os.path.join(scratch, "t"), os.path.join(scratch, "q")
-    assert records.json_records_to_parquet(df, target, quarantine).count() == 5
+    out = os.path.join(scratch, "out")
+    assert records.json_records_to_parquet(df, out).count() == 5
+    quarantine = spark.read.parquet(os.path.join(out, "row_kind=rejected"))
+    assert sorted(("<null>" if r.value is None else r.value) for r in quarantine.collect()) == ["", "<null>", '{"id": 6,']
     with pytest.raises(PySparkException):
-        records.json_records_to_parquet(df, target, os.path.join(scratch, "q2"))
+        records.json_records_to_parquet(df, out)
 
 
 MEMBERS = [(1, "Ann", 10, "EN"), (2, None, None, "cn"), (3, "  padded ", 13, None), (4, "", 14, " FR"), (5, "a,b", 9, "FR")]
