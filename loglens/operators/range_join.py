@@ -42,32 +42,52 @@ class RangePlan:
     broadcast: bool
 
 
-def plan_ranges(
-    intervals: DataFrame,
-    start: str,
-    end: str,
-    shift: int | None = None,
-    max_expansion: float = 4.0,
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
-) -> RangePlan:
-    """Measure an interval table in one aggregate and pick the bucket shift and strategy."""
+def range_stats(start: str, end: str, shift: int | None = None) -> list[Column]:
+    """Aggregate columns that measure an interval table for :func:`plan_from_stats`.
+
+    They can run as their own aggregate or ride along another job as an
+    ``Observation``.
+    """
     shifts = (shift,) if shift is not None else SHIFT_CANDIDATES
     ok = F.col(start).isNotNull() & F.col(end).isNotNull() & (F.col(start) <= F.col(end))
     aggs = [F.count_if(ok).alias("n")]
     for s in shifts:
         width = F.shiftright(F.col(end), s) - F.shiftright(F.col(start), s) + 1
-        aggs.append(F.sum(F.when(ok, width)).alias(f"e{s}"))
-    row = intervals.agg(*aggs).first()
-    n = int(row["n"] or 0)
+        aggs.append(F.coalesce(F.sum(F.when(ok, width)), F.lit(0)).alias(f"e{s}"))
+    return aggs
+
+
+def plan_from_stats(
+    stats: dict,
+    shift: int | None = None,
+    max_expansion: float = 4.0,
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+) -> RangePlan:
+    """Pick the smallest shift whose expansion stays within ``max_expansion`` per interval."""
+    shifts = (shift,) if shift is not None else SHIFT_CANDIDATES
+    n = int(stats.get("n") or 0)
     chosen = shifts[-1]
     for s in shifts:
-        if (row[f"e{s}"] or 0) <= max(max_expansion * n, 1):
+        if (stats.get(f"e{s}") or 0) <= max(max_expansion * n, 1):
             chosen = s
             break
-    expanded = int(row[f"e{chosen}"] or 0)
+    expanded = int(stats.get(f"e{chosen}") or 0)
     return RangePlan(chosen, n, expanded, expanded <= max_broadcast_rows)
 
 
+def plan_ranges(
+    intervals: DataFrame,
+    start: str,
+    end: str,
+    shift: int | None = None,
+    max_expansion: float = 4.0,
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+) -> RangePlan:
+    """Measure an interval table in one aggregate and pick the bucket shift and strategy."""
+    stats = intervals.agg(*range_stats(start, end, shift)).first().asDict()
+    return plan_from_stats(stats, shift, max_expansion, max_broadcast_rows)
+
+
 def expand_ranges(intervals: DataFrame, start: str, end: str, shift: int) -> DataFrame:
     """One row per (interval, bucket touched); reversed or NULL intervals are dropped."""
     ok = F.col(start).isNotNull() & F.col(end).isNotNull() & (F.col(start) <= F.col(end))

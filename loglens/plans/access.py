@@ -45,9 +45,11 @@ from loglens.operators.range_join import (
     RangePlan,
     assert_disjoint,
     overlapping_ranges,
+    plan_from_stats,
     plan_ranges,
     range_join,
     range_lookup,
+    range_stats,
 )
 from loglens.operators.ranking import top_n_per_group
 from loglens.sources.files import write_accepted_and_rejected
@@ -124,23 +126,25 @@ def load_rules(
 
     The de-duplicated rules are written once as a Parquet table under the
     session's shared checkpoint folder (or ``folder``), which cuts their
-    lineage and survives lost executors, because three jobs read them: one
-    aggregate picks the bucket shift and measures the join side, a second
-    checks that no two distinct ranges share an address, which a one-label
-    lookup requires, and the caller's query joins against them. Malformed
-    lines are counted while the table is written, and logged.
+    lineage and survives lost executors. The same job counts malformed lines
+    (logged) and measures the table (interval count and bucket expansion,
+    which pick the shift and decide broadcasting). A second job checks that
+    no two distinct ranges share an address, which a one-label lookup
+    requires; the caller's query then joins against the written table.
     """
     spark = lines.sparkSession
     parsed = parse_rule_lines(lines, line)
     seen = Observation("rule_lines")
+    measured = Observation("rule_table")
     observed = parsed.observe(seen, F.count_if(~F.col("valid")).alias("malformed"))
+    distinct = observed.where("valid").select(*RULE_COLUMNS).distinct()
     path = folder or new_folder(spark, "ip_rules")
-    observed.where("valid").select(*RULE_COLUMNS).distinct().write.parquet(path)
+    distinct.observe(measured, *range_stats("start_num", "end_num")).write.parquet(path)
     malformed = int(seen.get.get("malformed", 0))
     if malformed:
         log.warning("skipped %d malformed rule lines", malformed)
+    plan = plan_from_stats(measured.get, max_broadcast_rows=max_broadcast_rows)
     rules = spark.read.schema(RULE_SCHEMA).parquet(path)
-    plan = plan_ranges(rules, "start_num", "end_num", max_broadcast_rows=max_broadcast_rows)
     if check_disjoint:
         assert_disjoint(rules, "start_num", "end_num", "region", plan, already_distinct=True)
     return RuleTable(rules, plan, malformed)
