@@ -242,12 +242,17 @@ def hits_by_region_and_site(
     return counts.select("region", "site", "counts")
 
 
+def utc_hour(ts: str) -> Column:
+    """The UTC hour holding ``ts``, whatever the session time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(F.col(ts)) / 3600) * 3600)
+
+
 def hits_by_region_hour(
     access: DataFrame, rule_lines: DataFrame, default: str = DEFAULT_REGION
 ) -> DataFrame:
     """Hits per (region, hour of the access time); hour is NULL for a missing time."""
     rules = load_rules(rule_lines)
-    hits = access_fields(access).withColumn("hour", F.date_trunc("hour", "ts"))
+    hits = access_fields(access).withColumn("hour", utc_hour("ts"))
     counts = count_hits(hits, rules, ["hour"], default)
     return counts.select("region", "hour", "counts")
 
