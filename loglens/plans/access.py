@@ -25,7 +25,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from loglens.functions.fields import (
@@ -257,6 +257,30 @@ def hits_by_region_hour(
     return counts.select("region", "hour", "counts")
 
 
+def daily_hits_by_region(
+    access: DataFrame, rule_lines: DataFrame, default: str = DEFAULT_REGION
+) -> DataFrame:
+    """Hits per region and UTC day, with the change from the region's previous day with hits.
+
+    Lines without a valid time cannot be placed on a day and are left out.
+    The window runs per region over its days, so each task holds one region's
+    calendar, never its hits.
+    """
+    rules = load_rules(rule_lines)
+    hits = access_fields(access).where(F.col("ts").isNotNull())
+    hits = hits.withColumn("day", F.to_date(utc_hour("ts")))
+    days = count_hits(hits, rules, ["day"], default)
+    w = Window.partitionBy("region").orderBy("day")
+    previous = F.lag("counts").over(w)
+    return days.select(
+        "region",
+        "day",
+        "counts",
+        previous.alias("previous_counts"),
+        (F.col("counts") - previous).alias("change"),
+    )
+
+
 def hits_by_region_matched(access: DataFrame, rule_lines: DataFrame) -> DataFrame:
     """Matches per region of an inner point-in-range join; misses and bad addresses dropped.
 
@@ -660,3 +684,16 @@ c AS (SELECT site, referrer_host, count(*) AS hits FROM r GROUP BY ALL),
 k AS (SELECT *, CAST(row_number() OVER (PARTITION BY site ORDER BY hits DESC, referrer_host) AS INT) AS rank FROM c)
 SELECT site, rank, referrer_host, hits FROM k WHERE rank <= 10
 """
+
+DAILY_HITS_BY_REGION_SQL = (
+    "WITH"
+    + _RULES_SQL
+    + """, d AS (
+  SELECT region, CAST(TRY_STRPTIME(substr(f[1], 1, 8), '%Y%m%d') AS DATE) AS day
+  FROM labelled
+  WHERE regexp_full_match(f[1], '[0-9]{17}') AND TRY_STRPTIME(substr(f[1], 1, 14), '%Y%m%d%H%M%S') IS NOT NULL
+), c AS (SELECT region, day, count(*) AS counts FROM d GROUP BY ALL)
+SELECT region, day, counts, lag(counts) OVER (PARTITION BY region ORDER BY day) AS previous_counts,
+       counts - lag(counts) OVER (PARTITION BY region ORDER BY day) AS change
+FROM c"""
+)

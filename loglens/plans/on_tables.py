@@ -114,6 +114,11 @@ def latency_geomean_by_site_sql(spark: SparkSession, folder: str) -> DataFrame:
     return access.latency_geomean_by_site_sql(_access(spark, folder))
 
 
+def daily_hits_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Hits per region and UTC day, with the change from the region's previous day with hits."""
+    return access.daily_hits_by_region(_access(spark, folder), _rules(spark, folder))
+
+
 def traffic_by_region_and_status(spark: SparkSession, folder: str) -> DataFrame:
     """Requests and response bytes per (region, status class); unknown bytes are skipped."""
     return access.traffic_by_region_and_status(_access(spark, folder), _rules(spark, folder))

@@ -80,7 +80,7 @@ def spark_rows(df) -> list[tuple]:
                 v = v.asDict(recursive=True)
             elif isinstance(v, list):
                 v = [x.asDict(recursive=True) if hasattr(x, "asDict") else x for x in v]
-            if hasattr(v, "isoformat") and not isinstance(v, str):
+            if isinstance(v, datetime.datetime):
                 v = pd.Timestamp(v)
             vals.append(_norm(v))
         out.append(tuple(vals))

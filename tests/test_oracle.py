@@ -25,6 +25,7 @@ CASES = [
     (on_tables.latency_geomean_by_site_sql, access.LATENCY_GEOMEAN_BY_SITE_REFERENCE_SQL),
     (on_tables.count_access_lines, access.COUNT_ACCESS_LINES_SQL),
     (on_tables.traffic_by_region_and_status, access.TRAFFIC_BY_REGION_AND_STATUS_SQL),
+    (on_tables.daily_hits_by_region, access.DAILY_HITS_BY_REGION_SQL),
     (on_tables.top_referrer_hosts_by_site, access.TOP_REFERRER_HOSTS_BY_SITE_SQL),
     (on_tables.access_log_to_parquet, access.ACCESS_LOG_TO_PARQUET_SQL),
     (on_tables.url_fields_host, visits.URL_FIELDS_HOST_SQL),
