@@ -17,13 +17,26 @@ from loglens.functions.text import decode_utf8
 RECORD_KEY = ["topic", "partition", "offset"]
 
 
-def kafka_options(bootstrap_servers: str, topics: list[str], starting_offsets: str = "earliest") -> dict:
-    """Options of a Kafka read that subscribes to ``topics``."""
-    return {
+def kafka_options(
+    bootstrap_servers: str,
+    topics: list[str],
+    starting_offsets: str = "earliest",
+    max_offsets_per_trigger: int | None = None,
+) -> dict:
+    """Options of a Kafka read that subscribes to ``topics``.
+
+    Without a saved checkpoint the read starts at ``starting_offsets``
+    (earliest by default); afterwards the checkpoint's offsets win.
+    ``max_offsets_per_trigger`` bounds each micro-batch over a large backlog.
+    """
+    options = {
         "kafka.bootstrap.servers": bootstrap_servers,
         "subscribe": ",".join(topics),
         "startingOffsets": starting_offsets,
     }
+    if max_offsets_per_trigger is not None:
+        options["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
+    return options
 
 
 def read_kafka_stream(spark: SparkSession, options: dict) -> DataFrame:

@@ -34,13 +34,18 @@ UNTIL_CAUGHT_UP = {"availableNow": True}
 TEXT_TOPICS = ["text_lines", "text_lines_backfill"]
 
 
-def table_stream(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
-    """Table ``name`` of ``folder`` as a file stream (only files named ``<name>.parquet``)."""
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .parquet(folder)
-    )
+def table_stream(
+    spark: SparkSession, folder: str, name: str, schema: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Table ``name`` of ``folder`` as a file stream (only files named ``<name>.parquet``).
+
+    ``max_files_per_trigger`` bounds each micro-batch when a large backlog is
+    waiting; by default one batch takes every file present.
+    """
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(folder)
 
 
 def _folders(spark: SparkSession, name: str) -> tuple[str, str]:

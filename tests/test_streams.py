@@ -123,3 +123,21 @@ def test_bounded_copy_window_still_drops_close_copies(spark, scratch):
     ).foreachBatch(lambda df, i: write_batch(df, out, i)).start()
     run_to_end(query)
     assert sorted(r.offset for r in read_batches(spark, out).collect()) == [1, 2]
+
+
+def test_kafka_options_subscribe_from_the_earliest_offsets():
+    from loglens.sources.messages import kafka_options
+
+    opts = kafka_options("broker:9092", ["text_lines", "text_lines_backfill"], max_offsets_per_trigger=1000)
+    assert opts["subscribe"] == "text_lines,text_lines_backfill"
+    assert opts["startingOffsets"] == "earliest"
+    assert opts["maxOffsetsPerTrigger"] == "1000"
+
+
+def test_bounded_batches_process_a_backlog_in_steps(spark, scratch):
+    src = Arrivals(spark, scratch, TOPIC_MESSAGES_SCHEMA)
+    for i in range(3):
+        src.add([record("k", f"w{i}", 0, i)])
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    run_to_end(jobs.batch_word_count(src.stream(), out, ckpt, ONCE))
+    assert read_batches(spark, out).select("batch_id").distinct().count() == 3
