@@ -312,7 +312,10 @@ def range_join_hits(access: DataFrame, rule_lines: DataFrame) -> DataFrame:
 
 def ip_rule_overlaps(rule_lines: DataFrame) -> DataFrame:
     """Pairs of distinct valid rules sharing an address; empty when lookups are safe."""
-    return overlapping_ranges(valid_rules(rule_lines), "start_num", "end_num", "region")
+    rules = load_rules(rule_lines, check_disjoint=False)
+    return overlapping_ranges(
+        rules.rules, "start_num", "end_num", "region", rules.plan, already_distinct=True
+    )
 
 
 def ipv4_numbers(access: DataFrame) -> DataFrame:
