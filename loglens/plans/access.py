@@ -46,7 +46,6 @@ from loglens.operators.range_join import (
     assert_disjoint,
     overlapping_ranges,
     plan_from_stats,
-    plan_ranges,
     range_join,
     range_lookup,
     range_stats,
@@ -121,6 +120,7 @@ def load_rules(
     check_disjoint: bool = True,
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
     folder: str | None = None,
+    distinct: bool = True,
 ) -> RuleTable:
     """Parse, de-duplicate and measure rule lines; fail on overlapping ranges.
 
@@ -131,21 +131,26 @@ def load_rules(
     which pick the shift and decide broadcasting). A second job checks that
     no two distinct ranges share an address, which a one-label lookup
     requires; the caller's query then joins against the written table.
+    With ``distinct=False`` every valid line is kept, repeats included (for
+    joins where a repeated rule matches again); the overlap check then does
+    not apply.
     """
     spark = lines.sparkSession
     parsed = parse_rule_lines(lines, line)
     seen = Observation("rule_lines")
     measured = Observation("rule_table")
     observed = parsed.observe(seen, F.count_if(~F.col("valid")).alias("malformed"))
-    distinct = observed.where("valid").select(*RULE_COLUMNS).distinct()
+    valid = observed.where("valid").select(*RULE_COLUMNS)
+    if distinct:
+        valid = valid.distinct()
     path = folder or new_folder(spark, "ip_rules")
-    distinct.observe(measured, *range_stats("start_num", "end_num")).write.parquet(path)
+    valid.observe(measured, *range_stats("start_num", "end_num")).write.parquet(path)
     malformed = int(seen.get.get("malformed", 0))
     if malformed:
         log.warning("skipped %d malformed rule lines", malformed)
     plan = plan_from_stats(measured.get, max_broadcast_rows=max_broadcast_rows)
     rules = spark.read.schema(RULE_SCHEMA).parquet(path)
-    if check_disjoint:
+    if check_disjoint and distinct:
         assert_disjoint(rules, "start_num", "end_num", "region", plan, already_distinct=True)
     return RuleTable(rules, plan, malformed)
 
@@ -287,10 +292,9 @@ def hits_by_region_matched(access: DataFrame, rule_lines: DataFrame) -> DataFram
     Every valid rule line takes part, so a repeated line matches twice. Hits
     are counted per address before the join.
     """
-    rules = valid_rules(rule_lines)
-    plan = plan_ranges(rules, "start_num", "end_num")
+    rules = load_rules(rule_lines, check_disjoint=False, distinct=False)
     per_ip = access_fields(access).groupBy("ip_num").agg(F.count(F.lit(1)).alias("__hits"))
-    joined = range_join(per_ip, "ip_num", rules, "start_num", "end_num", "inner", plan)
+    joined = range_join(per_ip, "ip_num", rules.rules, "start_num", "end_num", "inner", rules.plan)
     counts = joined.groupBy("region").agg(F.sum("__hits").cast("bigint").alias("counts"))
     return counts.orderBy(F.desc("counts"), "region")
 
@@ -304,9 +308,9 @@ def region_per_hit(access: DataFrame, rule_lines: DataFrame, default: str = DEFA
 
 def range_join_hits(access: DataFrame, rule_lines: DataFrame) -> DataFrame:
     """Every (access row, valid rule line) pair whose range holds the row's address."""
-    rules = valid_rules(rule_lines)
+    rules = load_rules(rule_lines, check_disjoint=False, distinct=False)
     points = access_fields(access).select("line", "ip_num")
-    joined = range_join(points, "ip_num", rules, "start_num", "end_num", "inner")
+    joined = range_join(points, "ip_num", rules.rules, "start_num", "end_num", "inner", rules.plan)
     return joined.select("line", "ip_num", "start_num", "end_num", "region")
 
 

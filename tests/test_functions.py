@@ -4,7 +4,6 @@ import datetime
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from loglens.functions import (
     decode_utf8,
