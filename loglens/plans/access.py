@@ -389,6 +389,25 @@ def latency_geomean_by_site(access: DataFrame) -> DataFrame:
     )
 
 
+def latency_quantiles_by_site(access: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Approximate median and 95th percentile of latency per site, with the value count.
+
+    ``percentile_approx`` keeps a mergeable sketch per site, so the estimate
+    is built map-side like any partial aggregate and a hot site costs one
+    sketch per partition; the rank error is at most 1/``accuracy`` of the
+    site's value count.
+    """
+    hits = access_fields(access).where(F.col("n_fields") >= 3)
+    quantiles = F.percentile_approx("latency_ms", [0.5, 0.95], accuracy)
+    per_site = hits.groupBy("site").agg(quantiles.alias("__q"), F.count("latency_ms").alias("n_values"))
+    return per_site.select(
+        "site",
+        F.col("__q")[0].alias("median_latency"),
+        F.col("__q")[1].alias("p95_latency"),
+        "n_values",
+    )
+
+
 # Partial states per (site, input partition), merged per site, so no task holds a whole site.
 LATENCY_GEOMEAN_BY_SITE_SQL = """
 WITH partial AS (

@@ -109,6 +109,11 @@ def latency_geomean_by_site(spark: SparkSession, folder: str) -> DataFrame:
     return access.latency_geomean_by_site(_access(spark, folder))
 
 
+def latency_quantiles_by_site(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 95th percentile of latency per site, with the value count."""
+    return access.latency_quantiles_by_site(_access(spark, folder))
+
+
 def latency_geomean_by_site_sql(spark: SparkSession, folder: str) -> DataFrame:
     """The per-site geometric mean through SQL and the registered geometric-mean aggregates."""
     return access.latency_geomean_by_site_sql(_access(spark, folder))

@@ -68,3 +68,31 @@ def test_json_lines_inference_reads_every_document(spark, sf001, scratch):
     inferred = read_json_inferred(spark, path)
     assert {"id", "name", "age", "city", "tags", "profile"} <= set(inferred.columns)
     assert inferred.count() >= values.where(F.trim("value") != "").count()
+
+
+def test_latency_quantiles_are_within_the_sketch_rank_error(spark, sf001):
+    import math
+
+    from tests.oracle import duckdb_result
+
+    got = {r.site: (r.median_latency, r.p95_latency, r.n_values) for r in on_tables.latency_quantiles_by_site(spark, sf001).collect()}
+    values = duckdb_result(
+        sf001,
+        r"""SELECT f[3] AS site, list(TRY_CAST(f[9] AS DOUBLE) ORDER BY TRY_CAST(f[9] AS DOUBLE)) FILTER (
+                 WHERE regexp_full_match(f[9], '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')) AS v
+            FROM (SELECT string_split(line, '|') AS f FROM access_log WHERE line IS NOT NULL) WHERE len(f) >= 3
+            GROUP BY 1""",
+    )
+    assert set(got) == {site for site, _ in values}
+    for site, v in values:
+        v = v or []
+        median, p95, n = got[site]
+        assert n == len(v)
+        if not v:
+            assert median is None and p95 is None
+            continue
+        for q, est in ((0.5, median), (0.95, p95)):
+            slack = max(1, math.ceil(len(v) / 10000))
+            target = math.ceil(q * len(v)) - 1
+            lo, hi = v[max(0, target - slack)], v[min(len(v) - 1, target + slack)]
+            assert lo <= est <= hi, (site, q, est, lo, hi)
