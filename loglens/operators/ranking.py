@@ -8,8 +8,9 @@
   global ``rank()`` / ``dense_rank()`` of a count column without an
   unpartitioned window (which moves every row into one task). They count
   rows per distinct value and rank that histogram instead; counts summing to
-  T have fewer than sqrt(2T) distinct values, so the histogram is small and
-  is broadcast back.
+  T have fewer than sqrt(2T) distinct values, so the histogram is small. It
+  is joined back without a hint: adaptive execution broadcasts it once its
+  measured size is known to be small.
 - :func:`global_position` numbers all rows 1..N in a total order: a range
   partitioned sort, materialized with ``checkpoint()`` so partition contents
   are fixed, then per-partition offsets added to each row's index.
@@ -39,7 +40,7 @@ def rank_by_histogram(df: DataFrame, metric: str, rank_col: str) -> DataFrame:
     ranks = hist.select(
         metric, (F.coalesce(F.sum("__rows").over(earlier), F.lit(0)) + 1).cast("int").alias(rank_col)
     )
-    return df.join(F.broadcast(ranks), metric)
+    return df.join(ranks, metric)
 
 
 def dense_rank_by_histogram(df: DataFrame, metric: str, rank_col: str) -> DataFrame:
@@ -48,7 +49,7 @@ def dense_rank_by_histogram(df: DataFrame, metric: str, rank_col: str) -> DataFr
     ranks = values.select(
         metric, F.dense_rank().over(Window.orderBy(F.col(metric).desc())).cast("int").alias(rank_col)
     )
-    return df.join(F.broadcast(ranks), metric)
+    return df.join(ranks, metric)
 
 
 def global_position(
