@@ -7,9 +7,11 @@ from loglens.operators.range_join import (
     assert_disjoint,
     expand_ranges,
     overlapping_ranges,
+    plan_from_stats,
     plan_ranges,
     range_join,
     range_lookup,
+    range_stats,
 )
 from loglens.operators.ranking import (
     dense_rank_by_histogram,
@@ -27,9 +29,11 @@ __all__ = [
     "geometric_mean",
     "global_position",
     "overlapping_ranges",
+    "plan_from_stats",
     "plan_ranges",
     "range_join",
     "range_lookup",
+    "range_stats",
     "rank_by_histogram",
     "register_geometric_mean",
     "top_n_per_group",
