@@ -10,7 +10,10 @@ from tests.test_oracle import CASES
 
 @pytest.fixture(scope="module")
 def odd():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd-row tables beside the scaled ones")
+    return folder
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
