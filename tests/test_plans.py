@@ -75,3 +75,20 @@ def test_python_runs_only_in_the_sql_callable_functions(spark, tiny):
         assert not any(node in plan for node in python_nodes), job.__name__
     assert "ArrowEvalPython" in plan_of(on_tables.hits_by_region_sql_function(spark, tiny))
     assert "AggregatePython" in plan_of(on_tables.latency_geomean_by_site_sql(spark, tiny))
+
+
+def test_unbroadcast_range_join_is_salted_shuffle_join(spark):
+    from loglens.operators import plan_ranges, range_join
+
+    rules = spark.createDataFrame([(0, 10, "a"), (20, 30, "b")], "lo bigint, hi bigint, label string")
+    points = spark.createDataFrame([(1,), (25,), (None,)], "p bigint")
+    plan = plan_ranges(rules, "lo", "hi", max_broadcast_rows=1)
+    joined = range_join(points, "p", rules, "lo", "hi", "left", plan)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_of(joined)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "xxhash64" in text and "NestedLoop" not in text
+    assert "SortMergeJoin" in text or "ShuffledHashJoin" in text
+    assert sorted((r.p, r.label) for r in joined.collect() if r.p is not None) == [(1, "a"), (25, "b")]
