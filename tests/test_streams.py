@@ -141,3 +141,14 @@ def test_bounded_batches_process_a_backlog_in_steps(spark, scratch):
     out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
     run_to_end(jobs.batch_word_count(src.stream(), out, ckpt, ONCE))
     assert read_batches(spark, out).select("batch_id").distinct().count() == 3
+
+
+def test_running_visit_counts_resume_after_restart(spark, scratch):
+    src = Arrivals(spark, scratch, "line string")
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    src.add([("http://python.site.cn/zhao",), ("http://python.site.cn/zhao",), ("not a url",)])
+    run_to_end(jobs.running_subject_teacher_counts(src.stream(), out, ckpt, ONCE))
+    src.add([("https://java.site.cn/li?x=1",), ("  http://python.site.cn/zhao",), (None,)])
+    run_to_end(jobs.running_subject_teacher_counts(src.stream(), out, ckpt, ONCE))
+    got = {(r.subject, r.teacher): r.counts for r in read_latest_batch(spark, out).collect()}
+    assert got == {("python", "zhao"): 3, ("java", "li?x=1"): 1}
