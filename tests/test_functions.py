@@ -204,3 +204,10 @@ def test_tokens_equal_the_split_model(spark):
         assert got == [java_style_split(v) for v in values]
 
     check()
+
+
+def test_geometric_mean_of_an_integer_range(spark):
+    from loglens.operators import geometric_mean
+
+    got = spark.range(1, 11).agg(geometric_mean("id").alias("m")).first().m
+    assert got == pytest.approx(3628800 ** 0.1)
