@@ -211,3 +211,55 @@ def test_geometric_mean_of_an_integer_range(spark):
 
     got = spark.range(1, 11).agg(geometric_mean("id").alias("m")).first().m
     assert got == pytest.approx(3628800 ** 0.1)
+
+
+def host_form_model(line):
+    """Host-form rules: trimmed line starts with http:// or https://, host up to / ? # or the end."""
+    if line is None:
+        return (None, None)
+    trimmed = line.strip(" ")
+    for scheme in ("http://", "https://"):
+        if trimmed.startswith(scheme):
+            rest = trimmed[len(scheme):]
+            cut = min([i for i in (rest.find("/"), rest.find("?"), rest.find("#")) if i >= 0] or [len(rest)])
+            host = rest[:cut]
+            if "." in host:
+                return (host.split(".")[0], line.rsplit("/", 1)[-1])
+            return (None, None)
+    return (None, None)
+
+
+def positional_model(line):
+    """Positional rules: split on '/', trailing empty parts dropped, at least four parts."""
+    if line is None:
+        return (None, None)
+    parts = line.split("/")
+    while parts and parts[-1] == "":
+        parts.pop()
+    if len(parts) < 4:
+        return (None, None)
+    return (parts[2].replace(".cn", ""), parts[3])
+
+
+def test_url_parsers_equal_their_rules(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    pieces = st.sampled_from(["http://", "https://", "HTTP://", " ", "a", "B", ".", ".cn", "/", "?", "#", "x=1", "é"])
+    urls = st.lists(st.lists(pieces, max_size=10).map("".join), min_size=1, max_size=30)
+
+    @settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+    @given(values=urls)
+    def check(values):
+        rows = one_column(spark, values + [None]).select(
+            "v",
+            host_subject("v").alias("hs"),
+            host_teacher("v").alias("ht"),
+            positional_subject("v").alias("ps"),
+            positional_teacher("v").alias("pt"),
+        ).collect()
+        for r in rows:
+            assert (r.hs, r.ht) == host_form_model(r.v), r.v
+            assert (r.ps, r.pt) == positional_model(r.v), r.v
+
+    check()
