@@ -263,3 +263,33 @@ def test_url_parsers_equal_their_rules(spark):
             assert (r.ps, r.pt) == positional_model(r.v), r.v
 
     check()
+
+
+def ipv4_model(text):
+    """Four '.'-separated groups of 1-3 ASCII digits, each 0..255, nothing else."""
+    if text is None:
+        return None
+    groups = text.split(".")
+    if len(groups) != 4 or not all(1 <= len(g) <= 3 and all(c in "0123456789" for c in g) for g in groups):
+        return None
+    values = [int(g) for g in groups]
+    if any(v > 255 for v in values):
+        return None
+    return values[0] * 16777216 + values[1] * 65536 + values[2] * 256 + values[3]
+
+
+def test_ipv4_numbers_equal_their_rules(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    pieces = st.sampled_from(["0", "1", "9", "25", "255", "256", "099", "1000", ".", " ", "a", "-", ":", "\n"])
+    texts = st.lists(st.lists(pieces, max_size=9).map("".join), min_size=1, max_size=40)
+
+    @settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+    @given(values=texts)
+    def check(values):
+        rows = one_column(spark, values).select("v", ipv4_to_long("v").alias("n")).collect()
+        for r in rows:
+            assert r.n == ipv4_model(r.v), r.v
+
+    check()
