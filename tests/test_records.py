@@ -130,3 +130,45 @@ def test_dictionary_lookup_defaults_on_a_miss(spark):
     weights = spark.createDataFrame([("hadoop", 2.7), ("spark", 2.2)], "term string, weight double")
     got = dictionary_lookup(keys, "k", weights, "term", "weight", "w", 0).orderBy("i").collect()
     assert [r.w for r in got] == [2.2, 2.7, 0.0, 2.2, 2.7]
+
+
+def student_model(value):
+    """Permissive student parse: id, name, age, score by position; NULL per unparsable field."""
+    import re
+
+    if value is None:
+        return (None, None, None, None)
+    parts = value.split(",")
+
+    def get(i):
+        return parts[i] if i < len(parts) else None
+
+    def integer(text, bits):
+        if text is None or not re.fullmatch(r"-?[0-9]+", text):
+            return None
+        n = int(text)
+        return n if -(2 ** (bits - 1)) <= n < 2 ** (bits - 1) else None
+
+    def number(text):
+        if text is None or not re.fullmatch(r"[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)", text):
+            return None
+        return float(text)
+
+    return (integer(get(0), 64), get(1), integer(get(2), 32), number(get(3)))
+
+
+def test_student_parse_equals_its_rules(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    pieces = st.sampled_from(["1", "42", "-7", " 3", "x", "", ",", ".5", "8.", "Ann", " Bo", "99999999999"])
+    texts = st.lists(st.lists(pieces, max_size=9).map("".join), min_size=1, max_size=30)
+
+    @settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+    @given(values=texts)
+    def check(values):
+        rows = records.parse_students(lines(spark, values)).collect()
+        for r in rows:
+            assert (r.id, r.name, r.age, r.score) == student_model(r.value), r.value
+
+    check()
