@@ -30,7 +30,6 @@ KEYS = 16
 PICKED = 3
 # Groups of up to this many texts under one key are compared across all their parts.
 SMALL_GROUP = 32
-MAX_TURNS = 4
 
 _LAST = np.uint64(2**64 - 1)
 _STEP = np.uint64(0x9FB21C651E98DF25)
@@ -144,6 +143,13 @@ def _ordered(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
+def _stars(links: DataFrame) -> DataFrame:
+    """``(id, part)``: documents linked to one centre get the same part."""
+    both = links.union(links.select("b", "a"))
+    nearest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
+    return both.join(nearest.withColumnRenamed("a", "b"), "b").groupBy(F.col("a").alias("id")).agg(F.min("least").alias("part"))
+
+
 def _with_centre(members: DataFrame, order: Column) -> DataFrame:
     """Pairs ``(a, b)`` of each key's greatest member by ``order`` with the members outside its part."""
     part = F.col("part") if "part" in members.columns else F.col("id")
@@ -167,9 +173,11 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     one run. Texts without words, empty and null ones among them, match only exact copies. Rows
     that share an id are one document; rows without an id take no part.
 
-    Exact copies are represented by one of them. Within a key's documents the one that shares most
-    keys overall is compared with each other one; what stays apart after that is compared across
-    the parts, so no pair that shares a key is left open and large groups are not paired up.
+    Exact copies are represented by one of them. Of the documents under a key, the one that shares
+    most keys overall is compared with each other one. What stays apart is compared across all
+    parts in groups of up to 32, and with another centre in larger ones, so that thousands of
+    near copies are never paired up. There, a text can stay alone that is close to some copies
+    but to no centre of its 16 keys.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text")).where("id is not null")
     hashed = texts.select("id", F.xxhash64("text").alias("low"), F.xxhash64(F.lit(1), "text").alias("high"), "text")
@@ -184,20 +192,13 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     popular = members.groupBy("id").agg(F.sum("n").alias("shared"))
     links = verified(_with_centre(members.join(popular, "id"), F.struct("shared", "id")), texts).select("a", "b")
 
-    compared_across = False
-    for turn in range(1, MAX_TURNS):
-        parts = connected_components(links)
-        placed = members.join(parts, "id", "left").withColumn("part", F.coalesce("component", "id")).drop("component")
-        split = placed.groupBy("key").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x < y").select("key")
-        open_ = written(placed.join(split, "key"), "open-keys")
-        pairs = _with_centre(open_.where(F.col("n") > SMALL_GROUP), F.struct(F.xxhash64(F.lit(turn), "key", "id").alias("turn"), "id"))
-        if not compared_across:
-            pairs = pairs.union(_across_parts(open_.where(F.col("n") <= SMALL_GROUP))).distinct()
-            compared_across = True
-        more = verified(pairs, texts).select("a", "b")
-        if more.isEmpty():
-            break
-        links = links.union(more)
+    parts = _stars(links)
+    placed = members.join(parts, "id", "left").withColumn("part", F.coalesce("part", "id"))
+    split = placed.groupBy("key").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x < y").select("key")
+    open_ = written(placed.join(split, "key"), "open-keys")
+    other_centre = _with_centre(open_.where(F.col("n") > SMALL_GROUP), F.struct(F.xxhash64("key", "id").alias("order"), "id"))
+    more = verified(other_centre.union(_across_parts(open_.where(F.col("n") <= SMALL_GROUP))).distinct(), texts)
+    links = links.union(more.select("a", "b"))
     same_text = copies.select(F.col("id").alias("a"), F.col("first").alias("b"))
     return connected_components(links.union(same_text)).withColumnRenamed("component", "class_id")
 
