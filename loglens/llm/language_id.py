@@ -62,7 +62,9 @@ def train(labelled: DataFrame, texts: int = TRAINING_TEXTS) -> LanguageModel:
     The rows are those of smallest hashed id, so the same table gives the same model. Rows without
     text or language are left out; with no row at all the model knows no language.
     """
-    sample = labelled.where("text is not null and language is not null").orderBy(F.xxhash64("id"), "id").limit(texts)
+    usable = labelled.where("text is not null and language is not null")
+    ids = written(usable.select("id").distinct().orderBy(F.xxhash64("id"), "id").limit(texts), "language-sample")
+    sample = usable.join(ids, "id", "left_semi")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
