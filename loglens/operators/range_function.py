@@ -1,51 +1,19 @@
 """A range lookup callable by name from SQL.
 
-SQL users sometimes need ``region_of(ip_num)`` as a plain function. Spark
-cannot decorrelate a range subquery into anything better than a cartesian
-product, so the function is a vectorized (Arrow) pandas UDF that binary
-searches the sorted interval starts of a broadcast copy of the rules. The
-rules are copied to every executor, so their size is checked against a cap
-first; for larger rule tables use :func:`loglens.operators.range_lookup`,
-which is a distributed join.
+SQL users sometimes need ``region_of(ip_num)`` as a plain function. The function registered here
+is SQL itself: a lookup of the point's bucket in a table of rules by bucket, which Spark turns into
+an equi-join, and a choice among that bucket's rules. Nothing runs in Python, and the rules may
+grow to any size.
 """
 
 from __future__ import annotations
 
-import sys
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
-
-from loglens.operators.range_join import RangePlan, assert_disjoint, plan_ranges
-
-# Ship the function to workers by value, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# Largest rule table that is copied to every executor (rows).
-MAX_FUNCTION_RULES = 2_000_000
-
 
-def _lookup_function(broadcast_rules, default: str | None):
-    @pandas_udf(T.StringType())
-    def lookup(points: pd.Series) -> pd.Series:
-        starts, ends, labels = broadcast_rules.value
-        x = points.to_numpy(dtype="float64", na_value=np.nan)
-        idx = np.searchsorted(starts, x, side="right") - 1
-        safe = np.clip(idx, 0, max(len(starts) - 1, 0))
-        hit = (idx >= 0) & ~np.isnan(x)
-        if len(starts):
-            hit &= x <= ends[safe]
-        else:
-            hit &= False
-        out = np.where(hit, labels[safe] if len(labels) else default, default)
-        return pd.Series(out, dtype="object")
+from loglens.operators.range_join import RangePlan, assert_disjoint, expand_ranges, plan_ranges
 
-    return lookup
+_BUCKET = "__range_bucket"
 
 
 def register_range_function(
@@ -56,31 +24,35 @@ def register_range_function(
     end: str,
     label: str,
     default: str | None,
-    max_rules: int = MAX_FUNCTION_RULES,
     plan: RangePlan | None = None,
     check_disjoint: bool = True,
     already_distinct: bool = False,
 ) -> None:
     """Register SQL function ``name(point BIGINT) -> STRING`` over disjoint intervals.
 
-    ``plan`` (from :func:`loglens.operators.plan_ranges`) supplies the measured
-    interval count; without it one aggregate measures the table first.
+    ``plan`` (from :func:`loglens.operators.plan_ranges`) supplies the bucket width; without it
+    one aggregate measures the table first. Call the function in the select list of a subquery
+    and aggregate outside it. The session also gets a view ``<name>_buckets`` and a function
+    ``<name>_pick``, which it uses.
     """
     rules = intervals.select(start, end, label)
     if not already_distinct:
         rules = rules.distinct()
     plan = plan or plan_ranges(rules, start, end)
-    if plan.intervals > max_rules:
-        raise ValueError(
-            f"{plan.intervals} intervals exceed the {max_rules} that a SQL function may copy to "
-            "executors; use range_lookup, a distributed join, instead"
-        )
     if check_disjoint:
         assert_disjoint(rules, start, end, label, plan, already_distinct=True)
-    table = rules.where(F.col(start) <= F.col(end)).toArrow()
-    starts = table.column(start).to_numpy(zero_copy_only=False).astype("float64")
-    order = np.argsort(starts, kind="stable")
-    ends = table.column(end).to_numpy(zero_copy_only=False).astype("float64")[order]
-    labels = np.array(table.column(label).to_pylist(), dtype="object")[order]
-    handle = spark.sparkContext.broadcast((starts[order], ends, labels))
-    spark.udf.register(name, _lookup_function(handle, default))
+    rule = F.struct(F.col(start).cast("bigint").alias("low"), F.col(end).cast("bigint").alias("high"), F.col(label).cast("string").alias("label"))
+    buckets = expand_ranges(rules, start, end, plan.shift).groupBy(F.col(_BUCKET).alias("bucket")).agg(F.collect_list(rule).alias("rules"))
+    buckets.createOrReplaceTempView(f"{name}_buckets")
+    spark.sql(
+        f"""CREATE OR REPLACE TEMPORARY FUNCTION {name}_pick(
+              rules ARRAY<STRUCT<low: BIGINT, high: BIGINT, label: STRING>>, point BIGINT)
+            RETURNS STRING
+            RETURN get(filter(rules, r -> point BETWEEN r.low AND r.high), 0).label"""
+    )
+    fallback = "NULL" if default is None else "'" + default.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    spark.sql(
+        f"""CREATE OR REPLACE TEMPORARY FUNCTION {name}(point BIGINT) RETURNS STRING
+            RETURN coalesce({name}_pick(
+              (SELECT max(b.rules) FROM {name}_buckets b WHERE b.bucket = shiftright(point, {plan.shift})), point), {fallback})"""
+    )

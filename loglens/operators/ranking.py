@@ -33,9 +33,12 @@ def top_n_per_group(
     return ranked.where(F.col(rank_col) <= n)
 
 
-def rank_by_histogram(df: DataFrame, metric: str, rank_col: str) -> DataFrame:
-    """Add ``rank() OVER (ORDER BY metric DESC)``: 1 + rows with a larger value."""
-    hist = df.groupBy(metric).agg(F.count(F.lit(1)).alias("__rows"))
+def rank_by_histogram(df: DataFrame, metric: str, rank_col: str, among: DataFrame | None = None) -> DataFrame:
+    """Add ``rank() OVER (ORDER BY metric DESC)``: 1 + rows with a larger value.
+
+    ``among`` holds the rows to rank against when ``df`` is a selection of them.
+    """
+    hist = (df if among is None else among).groupBy(metric).agg(F.count(F.lit(1)).alias("__rows"))
     earlier = Window.orderBy(F.col(metric).desc()).rowsBetween(Window.unboundedPreceding, -1)
     ranks = hist.select(
         metric, (F.coalesce(F.sum("__rows").over(earlier), F.lit(0)) + 1).cast("int").alias(rank_col)

@@ -126,30 +126,29 @@ def load_rules(
 
     The de-duplicated rules are written once as a Parquet table under the
     session's shared checkpoint folder (or ``folder``), which cuts their
-    lineage and survives lost executors. The same job counts malformed lines
-    (logged) and measures the table (interval count and bucket expansion,
-    which pick the shift and decide broadcasting). A second job checks that
-    no two distinct ranges share an address, which a one-label lookup
-    requires; the caller's query then joins against the written table.
+    lineage and survives lost executors. Malformed lines are counted and
+    logged, and the written table is measured (interval count and bucket
+    expansion, which pick the shift and decide broadcasting); it may be empty.
+    A last job checks that no two distinct ranges share an address, which a
+    one-label lookup requires; the caller's query then joins against the
+    written table.
     With ``distinct=False`` every valid line is kept, repeats included (for
     joins where a repeated rule matches again); the overlap check then does
     not apply.
     """
     spark = lines.sparkSession
     parsed = parse_rule_lines(lines, line)
-    seen = Observation("rule_lines")
-    measured = Observation("rule_table")
-    observed = parsed.observe(seen, F.count_if(~F.col("valid")).alias("malformed"))
-    valid = observed.where("valid").select(*RULE_COLUMNS)
+    valid = parsed.where("valid").select(*RULE_COLUMNS)
     if distinct:
         valid = valid.distinct()
     path = folder or new_folder(spark, "ip_rules")
-    valid.observe(measured, *range_stats("start_num", "end_num")).write.parquet(path)
-    malformed = int(seen.get.get("malformed", 0))
+    valid.write.parquet(path)
+    malformed = parsed.where(~F.col("valid")).count()
     if malformed:
         log.warning("skipped %d malformed rule lines", malformed)
-    plan = plan_from_stats(measured.get, max_broadcast_rows=max_broadcast_rows)
     rules = spark.read.schema(RULE_SCHEMA).parquet(path)
+    measured = rules.agg(*range_stats("start_num", "end_num")).first().asDict()
+    plan = plan_from_stats(measured, max_broadcast_rows=max_broadcast_rows)
     if check_disjoint and distinct:
         assert_disjoint(rules, "start_num", "end_num", "region", plan, already_distinct=True)
     return RuleTable(rules, plan, malformed)
@@ -265,7 +264,9 @@ def hits_by_region_hour(
 def daily_hits_by_region(
     access: DataFrame, rule_lines: DataFrame, default: str = DEFAULT_REGION
 ) -> DataFrame:
-    """Hits per region and UTC day, with the change from the region's previous day with hits.
+    """Hits per region and UTC day, with the hits of the calendar day before and the change.
+
+    A day without hits counts as 0 and has no row of its own.
 
     Lines without a valid time cannot be placed on a day and are left out.
     The window runs per region over its days, so each task holds one region's
@@ -273,10 +274,11 @@ def daily_hits_by_region(
     """
     rules = load_rules(rule_lines)
     hits = access_fields(access).where(F.col("ts").isNotNull())
-    hits = hits.withColumn("day", F.to_date(utc_hour("ts")))
+    hits = hits.withColumn("day", F.date_from_unix_date(F.floor(F.unix_seconds("ts") / 86400).cast("int")))
     days = count_hits(hits, rules, ["day"], default)
     w = Window.partitionBy("region").orderBy("day")
-    previous = F.lag("counts").over(w)
+    follows = F.lag("day").over(w) == F.date_sub("day", 1)
+    previous = F.when(follows, F.lag("counts").over(w)).otherwise(F.lit(0)).cast("bigint")
     return days.select(
         "region",
         "day",
@@ -433,9 +435,9 @@ def latency_geomean_by_site_sql(access: DataFrame, view: str = "site_latency") -
 
 # Hits per region through the registered lookup function, over named views.
 HITS_BY_REGION_FUNCTION_SQL = """
-SELECT {function}(ip_num) AS region, count(*) AS counts
-FROM {view}
-GROUP BY 1
+SELECT region, count(*) AS counts
+FROM (SELECT {function}(ip_num) AS region FROM {view})
+GROUP BY region
 ORDER BY counts DESC, region
 """
 
@@ -719,7 +721,6 @@ DAILY_HITS_BY_REGION_SQL = (
   FROM labelled
   WHERE regexp_full_match(f[1], '[0-9]{17}') AND TRY_STRPTIME(substr(f[1], 1, 14), '%Y%m%d%H%M%S') IS NOT NULL
 ), c AS (SELECT region, day, count(*) AS counts FROM d GROUP BY ALL)
-SELECT region, day, counts, lag(counts) OVER (PARTITION BY region ORDER BY day) AS previous_counts,
-       counts - lag(counts) OVER (PARTITION BY region ORDER BY day) AS change
-FROM c"""
+SELECT c.region, c.day, c.counts, coalesce(p.counts, 0) AS previous_counts, c.counts - coalesce(p.counts, 0) AS change
+FROM c LEFT JOIN c p ON p.region = c.region AND p.day = c.day - 1"""
 )

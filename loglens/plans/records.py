@@ -145,8 +145,14 @@ def _typed(doc: Column, path: str, dtype: T.DataType) -> Column:
 
 
 def json_documents(values: DataFrame, value: str = "value") -> DataFrame:
-    """``value`` with ``doc``, its parse as VARIANT (NULL when not valid JSON)."""
-    return values.select(F.col(value).alias("value"), F.try_parse_json(F.trim(F.col(value))).alias("doc"))
+    """``value`` with ``doc``, its parse as VARIANT (NULL when not valid JSON).
+
+    The parser ignores what follows a document. Parsed as the first of two array elements, a
+    document with anything after it is invalid or makes the array longer.
+    """
+    framed = F.try_parse_json(F.concat(F.lit("["), F.trim(F.col(value)), F.lit(",0]")))
+    alone = F.size(F.try_variant_get(framed, "$", "array<variant>")) == 2
+    return values.select(F.col(value).alias("value"), F.when(alone, F.try_variant_get(framed, "$[0]", "variant")).alias("doc"))
 
 
 def _objects(docs: DataFrame) -> DataFrame:

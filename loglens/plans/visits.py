@@ -107,9 +107,9 @@ def top_teachers_per_subject(
 def top_teachers_global_rank_before_cut(visits: DataFrame, n: int = TOP_N) -> DataFrame:
     """Top n per subject, each with its gapped rank among all pairs taken before the cut."""
     counts = count_pairs(parsed_visits(visits))
-    ranked = rank_by_histogram(counts, "counts", "g_rk")
-    kept = top_n_per_group(ranked, ["subject"], _by_counts(), n, "sub_rk")
-    return kept.select("subject", "teacher", "counts", F.col("sub_rk").cast("int"), "g_rk")
+    kept = top_n_per_group(counts, ["subject"], _by_counts(), n, "sub_rk")
+    ranked = rank_by_histogram(kept, "counts", "g_rk", among=counts)
+    return ranked.select("subject", "teacher", "counts", F.col("sub_rk").cast("int"), "g_rk")
 
 
 def top_teachers_global_row_number(visits: DataFrame, n: int = TOP_N) -> DataFrame:
@@ -154,8 +154,8 @@ def top_teachers_for_subjects(
 
 
 def top_teachers_partitioned(visits: DataFrame, n: int = TOP_N) -> DataFrame:
-    """Top n teachers of every subject as flat rows, each subject ranked in one partition."""
-    counts = count_pairs(positional_visits(visits)).repartition("subject")
+    """Top n teachers of every subject as flat rows, each subject ranked over all its counts."""
+    counts = count_pairs(positional_visits(visits))
     kept = top_n_per_group(counts, ["subject"], _by_counts(), n, "sub_rk")
     return kept.select("subject", "teacher", "counts", F.col("sub_rk").cast("int"))
 

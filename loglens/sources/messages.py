@@ -50,8 +50,11 @@ def select_topics(records: DataFrame, topics: list[str] | None) -> DataFrame:
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
-    """One record per (topic, partition, offset)."""
-    return records.dropDuplicates(RECORD_KEY)
+    """One record per (topic, partition, offset), given that repeats are exact copies.
+
+    Comparing whole rows lets Spark hash them; keeping one row per key would sort the texts.
+    """
+    return records.select(*RECORD_KEY, "value").distinct()
 
 
 def decode_records(records: DataFrame) -> DataFrame:

@@ -37,15 +37,16 @@ TEXT_TOPICS = ["text_lines", "text_lines_backfill"]
 def table_stream(
     spark: SparkSession, folder: str, name: str, schema: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Table ``name`` of ``folder`` as a file stream (only files named ``<name>.parquet``).
+    """Table ``name`` of ``folder`` as a file stream: the file ``<name>.parquet``, or the files in that folder.
 
     ``max_files_per_trigger`` bounds each micro-batch when a large backlog is
     waiting; by default one batch takes every file present.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    # As a pattern the path may name a single file as well as a folder.
+    return reader.parquet(f"{folder.rstrip('/')}/{{{name}}}.parquet")
 
 
 def _folders(spark: SparkSession, name: str) -> tuple[str, str]:

@@ -42,7 +42,7 @@ def test_tokens_keep_a_trailing_newline_token(spark):
     [
         ("0.0.0.0", 0),
         ("255.255.255.255", 4294967295),
-        ("115.205.13.42", 1942818090),
+        ("61.7.200.9", 1023920137),
         ("1.2.3", None),
         ("1.2.3.256", None),
         ("1.2.3.4.5", None),

@@ -110,5 +110,6 @@ def test_sql_range_function_matches_lookup_and_checks_its_input(spark):
     assert got == ["a", "a", "none", "b", "c", "none", "none"]
     with pytest.raises(ValueError, match="overlapping"):
         register_range_function(spark, "bad", rules_df(spark, [(0, 10, "a"), (5, 6, "b")]), "lo", "hi", "label", "x")
-    with pytest.raises(ValueError, match="exceed"):
-        register_range_function(spark, "big", rules, "lo", "hi", "label", "x", max_rules=1)
+    hits = spark.sql("SELECT r, count(*) AS n FROM (SELECT test_region_of(p) AS r FROM test_points) GROUP BY r")
+    plan = hits._jdf.queryExecution().executedPlan().toString()
+    assert "NestedLoop" not in plan and "Cartesian" not in plan and "Python" not in plan

@@ -7,40 +7,40 @@ from loglens.operators import dense_rank_by_histogram, global_position, rank_by_
 from loglens.plans import visits
 
 VISIT_COUNTS = {
-    ("python", "zhao"): 12,
-    ("python", "wei"): 6,
-    ("java", "li"): 5,
-    ("java", "zhang"): 5,
-    ("php", "lu"): 3,
-    ("python", "wang"): 2,
+    ("botany", "ines"): 17,
+    ("botany", "tomas"): 9,
+    ("optics", "bela"): 7,
+    ("optics", "carl"): 7,
+    ("logic", "dora"): 4,
+    ("botany", "emil"): 2,
 }
 
 
 def visit_lines(spark):
     lines = [f"http://{s}.cn/{t}" for (s, t), n in VISIT_COUNTS.items() for _ in range(n)]
-    lines += ["", None, "not a url", "HTTP://python.cn/zhao"]
+    lines += ["", None, "not a url", "HTTP://botany.cn/ines"]
     return spark.createDataFrame([(v,) for v in lines], "line string")
 
 
 def test_top_three_with_dense_global_rank(spark):
     got = [tuple(r) for r in visits.top_teachers_per_subject(visit_lines(spark)).collect()]
     assert got == [
-        ("python", "zhao", 12, 1, 1),
-        ("python", "wei", 6, 2, 2),
-        ("java", "li", 5, 1, 3),
-        ("java", "zhang", 5, 2, 3),
-        ("php", "lu", 3, 1, 4),
-        ("python", "wang", 2, 3, 5),
+        ("botany", "ines", 17, 1, 1),
+        ("botany", "tomas", 9, 2, 2),
+        ("optics", "bela", 7, 1, 3),
+        ("optics", "carl", 7, 2, 3),
+        ("logic", "dora", 4, 1, 4),
+        ("botany", "emil", 2, 3, 5),
     ]
 
 
 def test_rank_before_cut_and_row_number_after_cut(spark):
     before = {(r.subject, r.teacher): r.g_rk for r in visits.top_teachers_global_rank_before_cut(visit_lines(spark), 1).collect()}
-    assert before == {("python", "zhao"): 1, ("java", "li"): 3, ("php", "lu"): 5}
+    assert before == {("botany", "ines"): 1, ("optics", "bela"): 3, ("logic", "dora"): 5}
     after = {(r.subject, r.teacher): r.g_rk for r in visits.top_teachers_global_row_number(visit_lines(spark), 1).collect()}
-    assert after == {("python", "zhao"): 1, ("java", "li"): 2, ("php", "lu"): 3}
+    assert after == {("botany", "ines"): 1, ("optics", "bela"): 2, ("logic", "dora"): 3}
     full = {(r.subject, r.teacher): r.g_rk for r in visits.top_teachers_global_row_number(visit_lines(spark), 3).collect()}
-    assert full[("java", "zhang")] == 4 and full[("python", "wang")] == 6
+    assert full[("optics", "carl")] == 4 and full[("botany", "emil")] == 6
 
 
 def test_list_form_flattens_to_the_partitioned_form(spark):
@@ -49,13 +49,13 @@ def test_list_form_flattens_to_the_partitioned_form(spark):
     flat = sorted((r.subject, e.teacher, e.counts, i + 1) for r in lists for i, e in enumerate(r.top))
     rows = sorted(tuple(r) for r in visits.top_teachers_partitioned(lines).collect())
     assert flat == rows
-    assert ("python", "zhao", 13, 1) in rows  # the upper-case scheme counts in positional form
+    assert ("botany", "ines", 18, 1) in rows  # the upper-case scheme counts in positional form
 
 
 def test_teacher_frequency_positions(spark):
     rows = visits.teacher_frequency_ranking(visit_lines(spark)).collect()
     assert [r.pos for r in rows] == list(range(1, len(rows) + 1))
-    assert (rows[0].teacher, rows[0].counts) == ("zhao", 13)
+    assert (rows[0].teacher, rows[0].counts) == ("ines", 18)
 
 
 def test_histogram_ranks_equal_window_ranks(spark):

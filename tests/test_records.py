@@ -119,17 +119,17 @@ def test_country_joins(spark):
 
 
 def test_json_array_of_equal_objects_gives_equal_rows(spark):
-    got = records.parse_json_records(lines(spark, ['[{"id":1,"name":"小明"},{"id":1,"name":"小明"}]'])).collect()
-    assert [(r.id, r.name) for r in got] == [(1, "小明"), (1, "小明")]
+    got = records.parse_json_records(lines(spark, ['[{"id":81,"name":"Çelik"},{"id":81,"name":"Çelik"}]'])).collect()
+    assert [(r.id, r.name) for r in got] == [(81, "Çelik"), (81, "Çelik")]
 
 
 def test_dictionary_lookup_defaults_on_a_miss(spark):
     from loglens.operators import dictionary_lookup
 
-    keys = spark.createDataFrame([(i, k) for i, k in enumerate(["spark", "hadoop", "hive", "spark", "hadoop"])], "i int, k string")
-    weights = spark.createDataFrame([("hadoop", 2.7), ("spark", 2.2)], "term string, weight double")
+    keys = spark.createDataFrame([(i, k) for i, k in enumerate(["amber", "cobalt", "slate", "amber", "cobalt"])], "i int, k string")
+    weights = spark.createDataFrame([("cobalt", 0.4), ("amber", 1.9)], "term string, weight double")
     got = dictionary_lookup(keys, "k", weights, "term", "weight", "w", 0).orderBy("i").collect()
-    assert [r.w for r in got] == [2.2, 2.7, 0.0, 2.2, 2.7]
+    assert [r.w for r in got] == [1.9, 0.4, 0.0, 1.9, 0.4]
 
 
 def student_model(value):
