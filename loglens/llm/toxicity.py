@@ -267,8 +267,11 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:
     toxic = {r.word: r.gain for r in telling.orderBy(F.desc("gain"), "word").limit(TOXIC_LANDMARKS).collect()}
     if not toxic:
         return None
-    clean = [r.word for r in counts.where("t < 0.2 * n").orderBy(F.desc("n"), "word").limit(CLEAN_WORDS).collect()]
-    model = train_machine(toxic, clean)._replace(name=hash(tuple(toxic)))
+    clean = [r.word for r in counts.where("t < 0.5 * n").orderBy(F.desc("n"), "word").limit(CLEAN_WORDS).collect()]
+    if not clean:
+        return None
+    model = train_machine(toxic, clean)
+    model = model._replace(name=hash((tuple(toxic), model.plane.tobytes())))
 
     def signals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
