@@ -51,7 +51,7 @@ from loglens.operators.range_join import (
     range_stats,
 )
 from loglens.operators.ranking import top_n_per_group
-from loglens.sources.files import write_accepted_and_rejected
+from loglens.sources.files import read_accepted, write_accepted_and_rejected
 from loglens.workspace import new_folder
 
 log = logging.getLogger(__name__)
@@ -545,8 +545,8 @@ def access_log_to_parquet(access: DataFrame, output: str, mode: str = "errorifex
         F.when(~ok, F.col("line")).alias("line"),
         ok.alias("__ok"),
     )
-    target, _ = write_accepted_and_rejected(rows, "__ok", output, mode)
-    return access.sparkSession.read.parquet(target).select(*ACCEPTED_ACCESS_COLUMNS)
+    write_accepted_and_rejected(rows, "__ok", output, mode)
+    return read_accepted(access.sparkSession, output, rows.select(*ACCEPTED_ACCESS_COLUMNS))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from loglens.functions.fields import field, parse_double, parse_int, parse_long, split_fields, strict
 from loglens.operators.ranking import global_position
 from loglens.sources import files
-from loglens.sources.files import write_accepted_and_rejected
+from loglens.sources.files import read_accepted, write_accepted_and_rejected
 
 # ---------------------------------------------------------------- students
 
@@ -201,8 +201,8 @@ def json_records_to_parquet(
         F.when(rejected, F.col("value")).alias("value"),
         (~rejected).alias("__ok"),
     )
-    target, _ = write_accepted_and_rejected(rows, "__ok", output, mode)
-    return values.sparkSession.read.parquet(target).select(*schema.fieldNames())
+    write_accepted_and_rejected(rows, "__ok", output, mode)
+    return read_accepted(values.sparkSession, output, rows.select(*schema.fieldNames()))
 
 
 # ---------------------------------------------------------------- members

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Marker written for NULL in CSV, so that NULL and the empty string ("") stay apart.
 CSV_NULL_MARKER = "\\N"
@@ -96,3 +97,9 @@ def write_accepted_and_rejected(
     out.write.mode(mode).partitionBy(ROW_KIND).parquet(root)
     base = root.rstrip("/")
     return f"{base}/{ROW_KIND}=accepted", f"{base}/{ROW_KIND}=rejected"
+
+
+def read_accepted(spark: SparkSession, root: str, like: DataFrame) -> DataFrame:
+    """Accepted rows below ``root`` with the columns of ``like``; none if every row was rejected."""
+    kinds = T.StructType([*like.schema.fields, T.StructField(ROW_KIND, T.StringType())])
+    return spark.read.schema(kinds).parquet(root).where(F.col(ROW_KIND) == "accepted").select(*like.columns)

@@ -55,3 +55,11 @@ def test_streams_read_a_table_landed_as_a_folder(spark, sf001, scratch):
     order = ["subject", "teacher"]
     whole = streams.stream_subject_teacher_counts_running(spark, sf001).orderBy(*map(F.col, order)).collect()
     assert streams.stream_subject_teacher_counts_running(spark, scratch).orderBy(*order).collect() == whole
+
+
+def test_conversion_that_rejects_every_row_gives_an_empty_table(spark, scratch):
+    broken = spark.createDataFrame([("{",), (None,)], "value string")
+    found = records.json_records_to_parquet(broken, f"{scratch}/json")
+    assert found.columns == records.RECORD_SCHEMA.fieldNames() and found.collect() == []
+    assert access.access_log_to_parquet(rule_lines(spark, "short"), f"{scratch}/log").collect() == []
+    assert access.access_log_to_parquet(log_lines(spark), f"{scratch}/good").count() == 1
