@@ -175,9 +175,10 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
 
     Exact copies are represented by one of them. Of the documents under a key, the one that shares
     most keys overall is compared with each other one. What stays apart is compared across all
-    parts in groups of up to 32, and with another centre in larger ones, so that thousands of
-    near copies are never paired up. There, a text can stay alone that is close to some copies
-    but to no centre of its 16 keys.
+    parts in groups of up to 32. In larger ones it is compared with three more centres: the two
+    documents that lie closest to another and one at random, so that thousands of near copies are
+    never paired up. There, a text can stay alone that is close to some copies but to no centre
+    of its 16 keys.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text")).where("id is not null")
     hashed = texts.select("id", F.xxhash64("text").alias("low"), F.xxhash64(F.lit(1), "text").alias("high"), "text")
@@ -190,15 +191,20 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     shared = entries.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     members = written(entries.join(shared, "key"), "members")
     popular = members.groupBy("id").agg(F.sum("n").alias("shared"))
-    links = verified(_with_centre(members.join(popular, "id"), F.struct("shared", "id")), texts).select("a", "b")
+    first = verified(_with_centre(members.join(popular, "id"), F.struct("shared", "id")), texts)
+    links = first.select("a", "b")
 
     parts = _stars(links)
     placed = members.join(parts, "id", "left").withColumn("part", F.coalesce("part", "id"))
     split = placed.groupBy("key").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x < y").select("key")
     open_ = written(placed.join(split, "key"), "open-keys")
-    other_centre = _with_centre(open_.where(F.col("n") > SMALL_GROUP), F.struct(F.xxhash64("key", "id").alias("order"), "id"))
-    more = verified(other_centre.union(_across_parts(open_.where(F.col("n") <= SMALL_GROUP))).distinct(), texts)
-    links = links.union(more.select("a", "b"))
+    closest = first.select("a", "similarity").union(first.select("b", "similarity")).groupBy(F.col("a").alias("id")).agg(F.max("similarity").alias("near"))
+    large = written(open_.where(F.col("n") > SMALL_GROUP).join(closest, "id", "left"), "large-groups")
+    pairs = _across_parts(open_.where(F.col("n") <= SMALL_GROUP))
+    # A centre and the text closest to it tie for ``near``: the two orders of ids pick one each.
+    for order in (F.struct("near", "id"), F.struct("near", -F.col("id")), F.xxhash64("key", "id")):
+        pairs = pairs.union(_with_centre(large, order))
+    links = links.union(verified(pairs.distinct(), texts).select("a", "b"))
     same_text = copies.select(F.col("id").alias("a"), F.col("first").alias("b"))
     return connected_components(links.union(same_text)).withColumnRenamed("component", "class_id")
 
