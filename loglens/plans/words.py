@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from loglens.functions.text import decode_utf8, duckdb_decode_utf8, split_tokens
 from loglens.operators.lookup import dictionary_lookup
 from loglens.operators.ranking import top_n_per_group
-from loglens.sources.files import tuple_line
+from loglens.sources.files import LINE_END, read_text, tuple_line, write_text
 from loglens.sources.messages import distinct_records, select_topics
 
 TOP_K = 20
@@ -90,10 +90,13 @@ def word_weights(records: DataFrame, weights: DataFrame, default: float = 0.0) -
 
 
 def word_count_text_output(records: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
-    """Write the counts as text lines ``(word,count)`` and return the folder read back."""
+    """Write the counts as text lines ``(word,count)`` and return the folder read back.
+
+    Words may hold line breaks, so lines end in a record separator and a line feed.
+    """
     counts = count_words(words(records))
-    counts.select(tuple_line("word", "counts").alias("value")).write.mode(mode).text(path)
-    return records.sparkSession.read.text(path).withColumnRenamed("value", "line")
+    write_text(counts, tuple_line("word", "counts"), path, mode, LINE_END)
+    return read_text(records.sparkSession, path, LINE_END).withColumnRenamed("value", "line")
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -11,31 +11,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Marker written for NULL in CSV, so that NULL and the empty string ("") stay apart.
-CSV_NULL_MARKER = "\\N"
-# CSV options that keep NULL, the empty string and padding distinct on a round trip.
-CSV_WRITE_OPTIONS = {
+# Options of CSV written and read here. NULL is written as \N, which no escaped text can be, the empty
+# string as "", and a quote inside a text is doubled.
+CSV_OPTIONS = {
     "header": "false",
-    "nullValue": CSV_NULL_MARKER,
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-CSV_READ_OPTIONS = {
-    "header": "false",
-    "nullValue": CSV_NULL_MARKER,
+    "nullValue": "\\N",
+    "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# A line end for texts that may hold line breaks: an invisible record separator, then a line feed.
+LINE_END = "\u001e\n"
 
 
-def read_text(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line of text, in a column ``value``."""
-    return spark.read.text(path)
+def read_text(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
+    """One row per line of text, in a column ``value``; lines end at any line break by default."""
+    return spark.read.text(path, lineSep=line_end)
 
 
-def write_text(df: DataFrame, line: Column, path: str, mode: str = "errorifexists") -> None:
+def write_text(df: DataFrame, line: Column, path: str, mode: str = "errorifexists", line_end: str = "\n") -> None:
     """Write one text line per row."""
-    df.select(line.alias("value")).write.mode(mode).text(path)
+    df.select(line.alias("value")).write.mode(mode).text(path, lineSep=line_end)
 
 
 def tuple_line(*cols: Column | str) -> Column:
@@ -44,18 +40,33 @@ def tuple_line(*cols: Column | str) -> Column:
     return F.concat(F.lit("("), F.concat_ws(",", *[p.cast("string") for p in parts]), F.lit(")"))
 
 
+def _escaped(text: Column) -> Column:
+    """``text`` on one line: backslashes and line breaks as ``\\\\``, ``\\n`` and ``\\r``."""
+    doubled = F.replace(text, F.lit("\\"), F.lit("\\\\"))
+    return F.replace(F.replace(doubled, F.lit("\n"), F.lit("\\n")), F.lit("\r"), F.lit("\\r"))
+
+
+def _unescaped(text: Column) -> Column:
+    """The text that :func:`_escaped` was given."""
+    breaks = lambda part: F.replace(F.replace(part, F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r"))
+    return F.array_join(F.transform(F.split(text, r"\\\\"), breaks), "\\")
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Headerless CSV that keeps NULL, empty strings and surrounding spaces apart.
+    """Headerless CSV that keeps every text, NULL and the empty string apart.
 
-    NULL is written as ``\\N`` and the empty string as ``""``; a text that is
-    literally ``\\N`` would read back as NULL.
+    Line breaks and backslashes inside texts are escaped, so each row is one line and large files
+    can still be read in parts.
     """
-    df.write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
+    texts = {f.name for f in df.schema if isinstance(f.dataType, T.StringType)}
+    rows = df.select(*(_escaped(F.col(c)).alias(c) if c in texts else c for c in df.columns))
+    rows.write.mode(mode).options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv_positional(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
-    """Read headerless CSV without a schema: all columns as text, named by position."""
-    return spark.read.options(**CSV_READ_OPTIONS).csv(path).toDF(*names)
+    """Read CSV written by :func:`write_csv` without a schema: all columns as text, named by position."""
+    rows = spark.read.options(**CSV_OPTIONS).csv(path).toDF(*names)
+    return rows.select(*(_unescaped(F.col(c)).alias(c) for c in names))
 
 
 def write_json(df: DataFrame, path: str, mode: str = "errorifexists") -> None:

@@ -13,6 +13,8 @@ state: they aggregate inside ``foreachBatch``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -127,22 +129,25 @@ def messages_to_parquet(
 
 def forward_messages(
     records: DataFrame,
-    output: str,
+    output: str | Callable[[DataFrame, int], None],
     checkpoint: str,
     topics: list[str],
     trigger: dict | None = None,
 ):
     """Hand each record's text to an output, then let the checkpoint save the next positions.
 
+    ``output`` is a folder, or a function of ``(batch, batch_id)`` that delivers the batch.
+
     Spark records a batch's end offsets before running it and marks the batch
     done only after ``foreachBatch`` returns, so a stop in between replays
-    the batch: delivery is at least once, and the per-batch folder makes the
-    replay overwrite rather than duplicate.
+    the batch: delivery is at least once. The per-batch folder makes a replay
+    overwrite rather than duplicate; a function can tell it by its batch id.
     """
     texts = select_topics(records, topics).select(
         "topic", "partition", "offset", decode_utf8("value").alias("value")
     )
-    return _start(texts, "append", batch_writer(output), checkpoint, trigger, None)
+    deliver = output if callable(output) else batch_writer(output)
+    return _start(texts, "append", deliver, checkpoint, trigger, None)
 
 
 # ---------------------------------------------------------------- access log
@@ -216,15 +221,13 @@ def running_subject_teacher_counts(
 def preview_word_count(records: DataFrame, checkpoint: str, num_rows: int = 10, trigger: dict | None = None):
     """Print the first ``num_rows`` running word totals of each batch to the console."""
     totals = stream_words(records).groupBy("word").agg(F.count(F.lit(1)).alias("counts"))
-    writer = (
-        totals.writeStream.outputMode("complete")
-        .format("console")
-        .option("numRows", num_rows)
-        .option("truncate", "false")
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or DEFAULT_TRIGGER))
-    )
-    return writer.start()
+
+    def show(batch: DataFrame, batch_id: int) -> None:
+        # Only the rows shown leave the executors.
+        print(f"Batch {batch_id}")
+        batch.show(num_rows, truncate=False)
+
+    return _start(totals, "complete", show, checkpoint, trigger, None)
 
 
 def socket_word_count(spark, host: str, port: int, output: str, checkpoint: str, trigger: dict | None = None):

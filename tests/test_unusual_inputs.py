@@ -4,9 +4,12 @@ import os
 
 from pyspark.sql import functions as F
 
-from loglens.plans import access, records
+from loglens.plans import access, records, words
 from loglens.sources import read_table
+from loglens.sources.tables import TOPIC_MESSAGES_SCHEMA
+from loglens.streaming import jobs
 from loglens.streaming import on_tables as streams
+from loglens.streaming.sinks import run_to_end
 
 TIME = "20260301200000000"
 
@@ -63,3 +66,29 @@ def test_conversion_that_rejects_every_row_gives_an_empty_table(spark, scratch):
     assert found.columns == records.RECORD_SCHEMA.fieldNames() and found.collect() == []
     assert access.access_log_to_parquet(rule_lines(spark, "short"), f"{scratch}/log").collect() == []
     assert access.access_log_to_parquet(log_lines(spark), f"{scratch}/good").count() == 1
+
+
+def test_csv_keeps_line_breaks_backslashes_quotes_and_null_markers(spark, scratch):
+    names = ["a\nb", "a\r\nb", "\\N", "\\n", "\\\\n\n", "\\", 'say "x"', 'end\\"', '"', "", None, " , "]
+    rows = spark.createDataFrame([(i, n, None) for i, n in enumerate(names)], "id long, name string, country string")
+    back = records.members_csv_round_trip(rows, f"{scratch}/csv").collect()
+    assert {int(r.id): r.name for r in back} == dict(enumerate(names)) and len(back) == len(names)
+
+
+def messages(spark, *texts):
+    rows = [(None, t.encode(), "t", 0, i, None, 0) for i, t in enumerate(texts)]
+    return spark.createDataFrame(rows, TOPIC_MESSAGES_SCHEMA)
+
+
+def test_words_with_line_breaks_stay_on_one_line(spark, scratch):
+    lines = words.word_count_text_output(messages(spark, "a\nb c", "c\r"), f"{scratch}/text").collect()
+    assert sorted(r.line for r in lines) == ["(a\nb,1)", "(c\r,1)", "(c,1)"]
+
+
+def test_messages_go_to_a_callers_function(spark, scratch):
+    messages(spark, "x", "y z").write.parquet(f"{scratch}/in")
+    seen = []
+    stream = spark.readStream.schema(TOPIC_MESSAGES_SCHEMA).parquet(f"{scratch}/in")
+    deliver = lambda batch, batch_id: seen.extend((batch_id, r.value) for r in batch.collect())
+    run_to_end(jobs.forward_messages(stream, deliver, f"{scratch}/checkpoint", ["t"], {"availableNow": True}))
+    assert sorted(seen) == [(0, "x"), (0, "y z")]
