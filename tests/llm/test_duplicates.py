@@ -62,6 +62,17 @@ def test_near_duplicates_share_a_class_and_others_do_not(spark):
     assert near_duplicate_classes(spark.createDataFrame([], SCHEMA)).collect() == []
 
 
+def test_a_text_close_only_to_the_middle_of_a_large_group_joins_it(spark):
+    base = prose(31, 200)
+    far = base
+    for at in (30, 75, 120, 165):
+        far = edited(far, at)
+    copies = [base[:at] + [f"edit{at}"] + base[at + 1 :] for at in range(10, 190, 3)]
+    rows = [(i, " ".join(t)) for i, t in enumerate([*copies, base, far, prose(32, 200)])]
+    got = {r.id: r.class_id for r in near_duplicate_classes(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {i: 0 for i in range(len(rows) - 1)} | {len(rows) - 1: len(rows) - 1}
+
+
 def test_alignment_counts_runs_in_order():
     a = np.arange(100)
     assert aligned_similarity(a, a) == 1.0
@@ -77,8 +88,11 @@ def test_chain_takes_the_best_ordered_matches():
 def test_shared_passages_are_found_with_small_changes(spark):
     passage = prose(9, 80)
     rows = [(1, prose(3, 60) + passage), (2, prose(4, 90) + passage + prose(5, 30)), (3, edited(passage, 40)), (4, prose(6, 300)), (5, passage[:30])]
+    rows.append(rows[1])
     docs = spark.createDataFrame([(i, " ".join(t)) for i, t in rows] + [(6, None), (7, "")], SCHEMA)
-    got = {(r.id, r.other_id): (r["first"], r["last"], r.other_first) for r in repeated_passages(docs).collect()}
+    found = repeated_passages(docs).collect()
+    got = {(r.id, r.other_id): (r["first"], r["last"], r.other_first) for r in found}
+    assert len(found) == len(got)
     assert got[2, 1] == (90, 170, 60)
     assert set(got) == {(2, 1), (3, 1)}
 
