@@ -219,13 +219,13 @@ def running_subject_teacher_counts(
 
 
 def preview_word_count(records: DataFrame, checkpoint: str, num_rows: int = 10, trigger: dict | None = None):
-    """Print the first ``num_rows`` running word totals of each batch to the console."""
+    """Print the ``num_rows`` largest running word totals after each batch."""
     totals = stream_words(records).groupBy("word").agg(F.count(F.lit(1)).alias("counts"))
 
     def show(batch: DataFrame, batch_id: int) -> None:
-        # Only the rows shown leave the executors.
+        # Only the rows shown leave the executors. The order makes Spark read, and so save the state of, every partition.
         print(f"Batch {batch_id}")
-        batch.show(num_rows, truncate=False)
+        batch.orderBy(F.desc("counts"), "word").show(num_rows, truncate=False)
 
     return _start(totals, "complete", show, checkpoint, trigger, None)
 

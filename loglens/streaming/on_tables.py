@@ -150,7 +150,7 @@ def stream_subject_teacher_counts_running(spark: SparkSession, folder: str) -> D
 
 
 def stream_preview(spark: SparkSession, folder: str) -> DataFrame:
-    """Print the first ten running word totals per batch, then return the totals."""
+    """Print the ten largest running word totals per batch, then return the totals."""
     ckpt = new_folder(spark, "preview_checkpoint")
     run_to_end(jobs.preview_word_count(_records(spark, folder), ckpt, trigger=UNTIL_CAUGHT_UP))
     return stream_running_word_count(spark, folder)
