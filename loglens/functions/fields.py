@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 # Plain decimal integer: ASCII digits only, optional minus sign, no spaces.
 INTEGER_PATTERN = r"^-?[0-9]+\z"
-# Plain decimal number: digits with an optional fraction, optional sign.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
+# Plain decimal number: digits, optionally a point and more digits, optional sign.
+DECIMAL_PATTERN = r"^[+-]?[0-9]+([.][0-9]+)?\z"
 # Compact UTC time stamp yyyyMMddHHmmssSSS.
 COMPACT_TIME_PATTERN = r"^[0-9]{17}\z"
 

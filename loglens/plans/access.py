@@ -552,7 +552,7 @@ def access_log_to_parquet(access: DataFrame, output: str, mode: str = "errorifex
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 # Shared CTEs over views ip_ranges(line) and access_log(line).
-_RULES_SQL = r"""
+RULES_SQL = r"""
 rule_fields AS (SELECT string_split(line, '|') AS f FROM ip_ranges WHERE line IS NOT NULL),
 rule_lines AS (
   SELECT TRY_CAST(f[3] AS BIGINT) AS start_num, TRY_CAST(f[4] AS BIGINT) AS end_num, f[7] AS region
@@ -585,47 +585,47 @@ labelled AS (
 """
 
 HITS_BY_REGION_SQL = (
-    "WITH" + _RULES_SQL + "SELECT region, count(*) AS counts FROM labelled GROUP BY region"
+    "WITH" + RULES_SQL + "SELECT region, count(*) AS counts FROM labelled GROUP BY region"
 )
 HITS_BY_REGION_MATCHED_SQL = (
     "WITH"
-    + _RULES_SQL
+    + RULES_SQL
     + """SELECT r.region, count(*) AS counts FROM hits h
 JOIN valid_rules r ON h.ip_num BETWEEN r.start_num AND r.end_num GROUP BY r.region"""
 )
 HITS_BY_REGION_AND_SITE_SQL = (
-    "WITH" + _RULES_SQL + "SELECT region, f[3] AS site, count(*) AS counts FROM labelled GROUP BY ALL"
+    "WITH" + RULES_SQL + "SELECT region, f[3] AS site, count(*) AS counts FROM labelled GROUP BY ALL"
 )
-REGION_PER_HIT_SQL = "WITH" + _RULES_SQL + "SELECT line, ip_num, region FROM labelled"
+REGION_PER_HIT_SQL = "WITH" + RULES_SQL + "SELECT line, ip_num, region FROM labelled"
 RANGE_JOIN_HITS_SQL = (
     "WITH"
-    + _RULES_SQL
+    + RULES_SQL
     + """SELECT h.line, h.ip_num, r.start_num, r.end_num, r.region FROM hits h
 JOIN valid_rules r ON h.ip_num BETWEEN r.start_num AND r.end_num"""
 )
-PARSE_IP_RULES_SQL = "WITH" + _RULES_SQL + "SELECT start_num, end_num, region FROM valid_rules"
+PARSE_IP_RULES_SQL = "WITH" + RULES_SQL + "SELECT start_num, end_num, region FROM valid_rules"
 IP_RULE_OVERLAPS_SQL = (
     "WITH"
-    + _RULES_SQL
+    + RULES_SQL
     + """SELECT a.start_num AS a_start, a.end_num AS a_end, a.region AS a_region,
        b.start_num AS b_start, b.end_num AS b_end, b.region AS b_region
 FROM rules a JOIN rules b
   ON a.start_num <= b.end_num AND b.start_num <= a.end_num
  AND (a.start_num, a.end_num, a.region) < (b.start_num, b.end_num, b.region)"""
 )
-PARSE_ACCESS_LOG_SQL = "WITH" + _RULES_SQL + "SELECT line, ip, ip_num FROM hits"
+PARSE_ACCESS_LOG_SQL = "WITH" + RULES_SQL + "SELECT line, ip, ip_num FROM hits"
 IPV4_TO_LONG_SQL = (
-    "WITH" + _RULES_SQL + "SELECT DISTINCT ip, ip_num FROM hits WHERE len(f) >= 2"
+    "WITH" + RULES_SQL + "SELECT DISTINCT ip, ip_num FROM hits WHERE len(f) >= 2"
 )
 DISTINCT_IPS_BY_REGION_SQL = (
     "WITH"
-    + _RULES_SQL
+    + RULES_SQL
     + """SELECT region, count(DISTINCT ip_num) AS distinct_ips FROM labelled
 WHERE ip_num IS NOT NULL GROUP BY region"""
 )
 TOP_IPS_PER_REGION_SQL = (
     "WITH"
-    + _RULES_SQL
+    + RULES_SQL
     + """, per_ip AS (SELECT region, ip_num, count(*) AS hits FROM labelled
 WHERE ip_num IS NOT NULL GROUP BY ALL),
 ranked AS (SELECT *, row_number() OVER (PARTITION BY region ORDER BY hits DESC, ip_num) AS rank
@@ -637,7 +637,7 @@ FROM ranked WHERE rank <= 10"""
 )
 HITS_BY_REGION_HOUR_SQL = (
     "WITH"
-    + _RULES_SQL
+    + RULES_SQL
     + """SELECT region,
        CASE WHEN regexp_full_match(f[1], '[0-9]{17}')
             THEN date_trunc('hour', TRY_STRPTIME(substr(f[1], 1, 14), '%Y%m%d%H%M%S')) END AS hour,
@@ -647,7 +647,7 @@ FROM labelled GROUP BY ALL"""
 COUNT_ACCESS_LINES_SQL = "SELECT count(*) AS n_lines FROM access_log"
 
 
-def _geomean_sql(x: str) -> str:
+def geomean_sql(x: str) -> str:
     return f"""CASE WHEN count({x}) = 0 THEN NULL
             WHEN count_if({x} = 0) > 0 THEN 0.0
             WHEN count({x}) = 1 THEN max({x})
@@ -655,19 +655,19 @@ def _geomean_sql(x: str) -> str:
             ELSE exp(sum(CASE WHEN {x} <> 0 THEN ln(abs({x})) END) / count({x})) END"""
 
 
-_LATENCY_SQL = r"""CASE WHEN regexp_full_match(f[9], '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')
+LATENCY_SQL = r"""CASE WHEN regexp_full_match(f[9], '[+-]?[0-9]+([.][0-9]+)?')
                    THEN TRY_CAST(f[9] AS DOUBLE) END"""
 
 LATENCY_GEOMEAN_BY_SITE_REFERENCE_SQL = f"""
-WITH t AS (SELECT f[3] AS site, {_LATENCY_SQL} AS x
+WITH t AS (SELECT f[3] AS site, {LATENCY_SQL} AS x
            FROM (SELECT string_split(line, '|') AS f FROM access_log WHERE line IS NOT NULL) WHERE len(f) >= 3)
-SELECT site, {_geomean_sql('x')} AS geomean_latency, count(x) AS n_values FROM t GROUP BY site
+SELECT site, {geomean_sql('x')} AS geomean_latency, count(x) AS n_values FROM t GROUP BY site
 """
 LATENCY_GEOMEAN_BY_REGION_SQL = (
     "WITH"
-    + _RULES_SQL
-    + f""", t AS (SELECT region, {_LATENCY_SQL} AS x FROM labelled)
-SELECT region, {_geomean_sql('x')} AS geomean_latency, count(x) AS n_values FROM t GROUP BY region"""
+    + RULES_SQL
+    + f""", t AS (SELECT region, {LATENCY_SQL} AS x FROM labelled)
+SELECT region, {geomean_sql('x')} AS geomean_latency, count(x) AS n_values FROM t GROUP BY region"""
 )
 
 ACCESS_LOG_TO_PARQUET_SQL = r"""
@@ -684,13 +684,13 @@ SELECT
   f[3] AS site, f[4] AS path, f[5] AS agent, f[6] AS referrer,
   CASE WHEN regexp_full_match(f[7], '-?[0-9]+') THEN TRY_CAST(f[7] AS INT) END AS status,
   CASE WHEN regexp_full_match(f[8], '-?[0-9]+') THEN TRY_CAST(f[8] AS BIGINT) END AS bytes,
-  CASE WHEN regexp_full_match(f[9], '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN TRY_CAST(f[9] AS DOUBLE) END AS latency_ms
+  CASE WHEN regexp_full_match(f[9], '[+-]?[0-9]+([.][0-9]+)?') THEN TRY_CAST(f[9] AS DOUBLE) END AS latency_ms
 FROM f WHERE len(f) >= 9
 """
 
 TRAFFIC_BY_REGION_AND_STATUS_SQL = (
     "WITH"
-    + _RULES_SQL
+    + RULES_SQL
     + """, t AS (
   SELECT region,
          CASE WHEN regexp_full_match(f[7], '-?[0-9]+') THEN TRY_CAST(f[7] AS INT) END AS status,
@@ -715,7 +715,7 @@ SELECT site, rank, referrer_host, hits FROM k WHERE rank <= 10
 
 DAILY_HITS_BY_REGION_SQL = (
     "WITH"
-    + _RULES_SQL
+    + RULES_SQL
     + """, d AS (
   SELECT region, CAST(TRY_STRPTIME(substr(f[1], 1, 8), '%Y%m%d') AS DATE) AS day
   FROM labelled

@@ -253,6 +253,11 @@ def word_count_text_output(spark: SparkSession, folder: str) -> DataFrame:
     return words.word_count_text_output(_records(spark, folder), new_folder(spark, "word_count_text"))
 
 
+def message_word_relevance(spark: SparkSession, folder: str) -> DataFrame:
+    """Every word of every message weighed by TF-IDF."""
+    return words.message_word_relevance(_records(spark, folder), new_folder(spark, "message_words"))
+
+
 # ---------------------------------------------------------------- records
 
 
@@ -330,3 +335,9 @@ def members_json_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def members_parquet_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Write members as Parquet and read them back with their stored types."""
     return records.members_parquet_round_trip(_members(spark, folder), new_folder(spark, "members_parquet"))
+
+
+def merge_json_records_into_members(spark: SparkSession, folder: str) -> DataFrame:
+    """The member table updated from the JSON records; faulty and contradictory ones are set aside."""
+    feed, quarantine = new_folder(spark, "member_feed"), new_folder(spark, "member_feed_rejected")
+    return records.merge_records_into_members(_json(spark, folder), _members(spark, folder), feed, quarantine)

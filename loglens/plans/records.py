@@ -207,6 +207,9 @@ def json_records_to_parquet(
 
 # ---------------------------------------------------------------- members
 
+# What a feed of records can change in the member table, with the id that finds the member.
+MERGED_FIELDS = {"id": T.LongType(), "name": T.StringType(), "age": T.LongType()}
+
 # Country codes and labels supplied inline by the labelling job.
 INLINE_COUNTRY_LABELS = [("EN", "Endoria"), ("CN", "Cathelon"), ("FR", "Francine")]
 
@@ -237,6 +240,40 @@ def join_members_sort_merge(members: DataFrame, countries: DataFrame) -> DataFra
     return joined.select("id", "name", "country", "code", "label")
 
 
+def merge_records_into_members(values: DataFrame, members: DataFrame, folder: str, quarantine: str) -> DataFrame:
+    """The member table after a feed of JSON records: known ids updated, new ids added.
+
+    A record is a JSON object with an integer ``id``; its ``name`` and ``age`` replace the
+    member's unless NULL or of another type. Rows that are not JSON, anything without such an
+    id, and all records of an id on whose name and age they disagree go to ``quarantine`` as
+    ``reason, value``. The parsed feed is written to ``folder`` once. A NULL or repeated row
+    of the feed changes nothing more, and merging the same feed again gives the same table.
+    """
+    spark = values.sparkSession
+    fields = {name: _typed(F.col("obj"), f"$.{name}", kind) for name, kind in MERGED_FIELDS.items()}
+    parsed = _objects(json_documents(values)).select(
+        *[F.when(_is_object(), field).alias(name) for name, field in fields.items()],
+        F.when(F.col("doc").isNull(), "not JSON").otherwise("no integer id").alias("reason"),
+        "value",
+    )
+    usable = F.col("id").isNotNull()
+    rows = parsed.select(*fields, *[F.when(~usable, F.col(c)).alias(c) for c in ("reason", "value")])
+    rows.write.parquet(folder)
+    feed = spark.read.schema(rows.schema).parquet(folder)
+
+    records = feed.where(usable).select(*fields).distinct()
+    by_id = records.groupBy("id").agg(F.count(F.lit(1)).alias("n"), F.first(F.struct("name", "age")).alias("new"))
+    disputed = records.join(by_id.where("n > 1").select("id"), "id", "left_semi")
+    disputed = disputed.select(F.lit("contradictory").alias("reason"), F.to_json(F.struct(*fields)).alias("value"))
+    feed.where(~usable).select("reason", "value").unionByName(disputed).write.parquet(quarantine)
+
+    old = members.select("id", F.struct("name", F.col("age").cast("bigint").alias("age"), "country").alias("old"))
+    merged = old.join(by_id.where("n = 1"), "id", "full")
+    return merged.select(
+        "id", *[F.coalesce(f"new.{c}", f"old.{c}").alias(c) for c in ("name", "age")], F.col("old.country").alias("country")
+    )
+
+
 def members_with_inline_labels(
     spark: SparkSession, members: DataFrame, labels: list[tuple[str, str]] | None = None
 ) -> DataFrame:
@@ -274,7 +311,7 @@ typed AS (
          CASE WHEN regexp_full_match(p[1], '-?[0-9]+') THEN TRY_CAST(p[1] AS BIGINT) END AS id,
          p[2] AS name,
          CASE WHEN regexp_full_match(p[3], '-?[0-9]+') THEN TRY_CAST(p[3] AS INT) END AS age,
-         CASE WHEN regexp_full_match(p[4], '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN TRY_CAST(p[4] AS DOUBLE) END AS score
+         CASE WHEN regexp_full_match(p[4], '[+-]?[0-9]+([.][0-9]+)?') THEN TRY_CAST(p[4] AS DOUBLE) END AS score
   FROM parts
 ),
 valid AS (SELECT id, name, age, score FROM typed WHERE n >= 4 AND id IS NOT NULL AND age IS NOT NULL AND score IS NOT NULL)
@@ -332,3 +369,25 @@ FROM objs WHERE json_type(obj) = 'OBJECT'
 """
 PARSE_JSON_RECORDS_SQL = "WITH" + _JSON_SQL
 JSON_RECORDS_TO_PARQUET_SQL = "WITH" + _JSON_SQL
+
+# Texts are compared as JSON, so that a number is never taken for a text.
+MERGE_JSON_RECORDS_INTO_MEMBERS_SQL = r"""
+WITH docs AS (SELECT CAST(value AS JSON) AS doc FROM json_records WHERE json_valid(value)),
+objects AS (
+  SELECT doc AS obj FROM docs WHERE json_type(doc) = 'OBJECT'
+  UNION ALL
+  SELECT unnest(CAST(doc AS JSON[])) FROM docs WHERE json_type(doc) = 'ARRAY'
+),
+records AS (
+  SELECT DISTINCT TRY_CAST(obj->>'$.id' AS BIGINT) AS id,
+         CASE WHEN json_type(obj, '$.name') = 'VARCHAR' THEN obj->>'$.name' END AS name,
+         CASE WHEN json_type(obj, '$.age') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(obj->>'$.age' AS BIGINT) END AS age
+  FROM objects WHERE json_type(obj) = 'OBJECT' AND json_type(obj, '$.id') IN ('BIGINT', 'UBIGINT')
+),
+feed AS (
+  SELECT id, any_value(r.name) AS name, any_value(r.age) AS age FROM records r WHERE id IS NOT NULL
+  GROUP BY id HAVING count(*) = 1
+)
+SELECT id, coalesce(f.name, m.name) AS name, coalesce(f.age, m.age) AS age, m.country
+FROM member_rows m FULL JOIN feed f USING (id)
+"""

@@ -16,7 +16,7 @@ from loglens.functions.text import decode_utf8, duckdb_decode_utf8, split_tokens
 from loglens.operators.lookup import dictionary_lookup
 from loglens.operators.ranking import top_n_per_group
 from loglens.sources.files import LINE_END, read_text, tuple_line, write_text
-from loglens.sources.messages import distinct_records, select_topics
+from loglens.sources.messages import RECORD_KEY, distinct_records, select_topics
 
 TOP_K = 20
 TOP_PER_TOPIC = 10
@@ -99,6 +99,37 @@ def word_count_text_output(records: DataFrame, path: str, mode: str = "errorifex
     return read_text(records.sparkSession, path, LINE_END).withColumnRenamed("value", "line")
 
 
+
+# A word in more than one message-word pair out of so many is frequent; there can be no more frequent words than this.
+MOST_FREQUENT_WORDS = 10_000
+
+
+def message_word_relevance(records: DataFrame, folder: str) -> DataFrame:
+    """Every word of every message weighed by TF-IDF: ``occurrences * ln(messages / messages with the word)``.
+
+    Words are the non-empty pieces between single spaces; messages without any take no part.
+    The counted pairs are written to ``folder`` once and read for the totals and the result.
+    The few frequent words, whose number is bounded, are broadcast to their many pairs; every
+    other word has too few pairs to fill a task, so those are joined by a shuffle.
+    """
+    spark = records.sparkSession
+    pieces = F.filter(F.split("value", " ", -1), lambda piece: piece != "")
+    tokens = messages(records).select(*RECORD_KEY, F.posexplode(pieces).alias("pos", "word"))
+    counted = tokens.groupBy(*RECORD_KEY, "word").agg(F.count(F.lit(1)).alias("occurrences"), F.min("pos").alias("pos"))
+    counted.write.parquet(folder)
+    pairs = spark.read.schema(counted.schema).parquet(folder)
+    # Each message has exactly one word that stands first.
+    totals = pairs.agg(F.count(F.lit(1)).alias("pairs"), F.count_if(F.col("pos") == 0).alias("messages")).first()
+    used = pairs.groupBy("word").agg(F.count(F.lit(1)).alias("n_messages"))
+    is_frequent = F.col("n_messages") * MOST_FREQUENT_WORDS > totals.pairs
+    frequent = F.broadcast(used.where(is_frequent))
+    joined = pairs.join(frequent, "word").unionByName(
+        pairs.join(frequent.select("word"), "word", "left_anti").join(used.where(~is_frequent), "word")
+    )
+    relevance = F.col("occurrences") * F.ln(F.lit(totals.messages) / F.col("n_messages"))
+    return joined.select(*RECORD_KEY, "word", "occurrences", "n_messages", relevance.alias("relevance"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 MESSAGE_WORDS_CTE = f"""
@@ -147,3 +178,14 @@ FROM counts c LEFT JOIN term_weights t ON c.word = t.term"""
 WORD_COUNT_TEXT_OUTPUT_SQL = (
     "WITH" + MESSAGE_WORDS_CTE + "SELECT '(' || word || ',' || CAST(counts AS VARCHAR) || ')' AS line FROM counts"
 )
+MESSAGE_WORD_RELEVANCE_SQL = (
+    "WITH"
+    + MESSAGE_WORDS_CTE
+    + """, w AS (
+  SELECT topic, "partition", "offset", unnest(string_split(value, ' ')) AS word FROM msgs WHERE value IS NOT NULL
+), p AS (SELECT topic, "partition", "offset", word, count(*) AS occurrences FROM w WHERE word <> '' GROUP BY ALL),
+d AS (SELECT word, count(*) AS n_messages FROM p GROUP BY word),
+n AS (SELECT count(*) AS n FROM (SELECT DISTINCT topic, "partition", "offset" FROM p))
+SELECT topic, "partition", "offset", word, occurrences, n_messages, occurrences * ln(n / n_messages) AS relevance
+FROM p JOIN d USING (word), n"""
+)

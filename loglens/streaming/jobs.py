@@ -7,25 +7,34 @@ where it stopped: running totals are neither lost nor counted twice, and
 output written per batch folder is replaced when a batch is replayed.
 
 Running totals use streaming aggregation state (one entry per key, in the
-state store; pick RocksDB for large key sets). Per-batch counts keep no
-state: they aggregate inside ``foreachBatch``.
+RocksDB state store). Per-batch counts keep no state: they aggregate inside
+``foreachBatch``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglens.functions.text import decode_utf8, split_tokens, token_count
 from loglens.plans import access as access_plans
 from loglens.plans import visits as visit_plans
-from loglens.sources.messages import RECORD_KEY, select_topics
-from loglens.streaming.sinks import DEFAULT_TRIGGER, batch_writer, write_batch
+from loglens.sources.messages import RECORD_KEY, decode_records, select_topics
+from loglens.streaming.sinks import DEFAULT_TRIGGER, batch_writer, table_updater, write_batch
+
+
+# Keeps streaming state on the executors' disks instead of in their memory.
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def _start(df: DataFrame, mode: str, sink, checkpoint: str, trigger: dict | None, name: str | None):
+    """Start a query; its state is kept in RocksDB unless the session names another store."""
+    conf = df.sparkSession.conf
+    if STATE_STORE not in conf.getAll:
+        conf.set(STATE_STORE, ROCKSDB)
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or DEFAULT_TRIGGER)).foreachBatch(sink)
     if name:
@@ -101,6 +110,41 @@ def keyed_state_sum(
     return _start(totals, "update", batch_writer(output), checkpoint, trigger, None)
 
 
+def keyed_state(
+    rows: DataFrame,
+    key: str,
+    rule: Column,
+    deliver: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    trigger: dict | None = None,
+):
+    """Keep a state per ``key`` by the caller's rule and hand each batch's changes to the caller's output.
+
+    ``rule`` is any aggregate expression over the rows of a key, say ``F.max("n")``: Spark
+    applies it to a batch's rows before the shuffle, then to the result and the stored state.
+    ``deliver(changes, batch_id)`` gets the ``key`` and ``state`` of every key in the batch; a
+    batch interrupted by a stop is delivered again under the same id.
+    """
+    states = rows.groupBy(key).agg(rule.alias("state"))
+    return _start(states, "update", deliver, checkpoint, trigger, None)
+
+
+def newest_record() -> Column:
+    """The rule for the newest record: the latest time, then the greatest topic, partition and offset."""
+    return F.max(F.struct("timestamp", "topic", "partition", "offset", "value"))
+
+
+def latest_message_per_key(records: DataFrame, output: str, checkpoint: str, trigger: dict | None = None):
+    """Keep a table of the newest message of each key; a newest message without a value deletes the key.
+
+    Records without a key are ignored. The state of a deleted key stays, so that an older
+    message arriving later cannot bring it back.
+    """
+    texts = decode_records(records).where(F.col("key").isNotNull())
+    update = table_updater(output, "key", F.col("state.value").isNotNull())
+    return keyed_state(texts, "key", newest_record(), update, checkpoint, trigger)
+
+
 def decoded_records(
     records: DataFrame, topics: list[str] | None = None, copies_within: str | None = None
 ) -> DataFrame:

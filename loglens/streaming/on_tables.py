@@ -2,8 +2,9 @@
 
 A landed table is read as a file stream (new files in the folder would be
 picked up by later batches). Each function runs its job until all data
-present has been processed (``availableNow``), then returns what the job
-wrote, read back. Output and checkpoint folders are fresh folders under the
+present has been processed, then returns what the job wrote, read back.
+Jobs that report on a clock run with their five-second trigger, the others
+with ``availableNow``. Output and checkpoint folders are fresh folders under the
 session's shared checkpoint folder.
 """
 
@@ -25,6 +26,7 @@ from loglens.streaming.sinks import (
     read_latest_batch,
     read_latest_per_key,
     run_to_end,
+    run_until_caught_up,
 )
 from loglens.workspace import new_folder
 
@@ -58,7 +60,7 @@ def stream_hits_by_region_running(spark: SparkSession, folder: str) -> DataFrame
     out, ckpt = _folders(spark, "hits_running")
     rules = access_plans.load_rules(read_table(spark, folder, "ip_ranges"))
     lines = table_stream(spark, folder, "access_log", ACCESS_LOG_SCHEMA)
-    run_to_end(jobs.running_hits_by_region(lines, rules, out, ckpt, trigger=UNTIL_CAUGHT_UP))
+    run_until_caught_up(jobs.running_hits_by_region(lines, rules, out, ckpt))
     return read_latest_batch(spark, out).select("region", "counts")
 
 
@@ -67,7 +69,7 @@ def stream_hits_by_region_per_batch(spark: SparkSession, folder: str) -> DataFra
     out, ckpt = _folders(spark, "hits_per_batch")
     rules = access_plans.load_rules(read_table(spark, folder, "ip_ranges"))
     lines = table_stream(spark, folder, "access_log", ACCESS_LOG_SCHEMA)
-    run_to_end(jobs.batch_hits_by_region(lines, rules, out, ckpt, trigger=UNTIL_CAUGHT_UP))
+    run_until_caught_up(jobs.batch_hits_by_region(lines, rules, out, ckpt))
     return read_batches(spark, out).select("batch_id", "region", "counts")
 
 
@@ -87,14 +89,14 @@ def _records(spark: SparkSession, folder: str) -> DataFrame:
 def stream_batch_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Word counts within each micro-batch of the message stream, with the batch id."""
     out, ckpt = _folders(spark, "words_per_batch")
-    run_to_end(jobs.batch_word_count(_records(spark, folder), out, ckpt, trigger=UNTIL_CAUGHT_UP))
+    run_until_caught_up(jobs.batch_word_count(_records(spark, folder), out, ckpt))
     return read_batches(spark, out).select("batch_id", "word", "counts")
 
 
 def stream_running_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Running word totals over the message stream; the last batch's full table."""
     out, ckpt = _folders(spark, "words_running")
-    run_to_end(jobs.running_word_count(_records(spark, folder), out, ckpt, trigger=UNTIL_CAUGHT_UP))
+    run_until_caught_up(jobs.running_word_count(_records(spark, folder), out, ckpt))
     return read_latest_batch(spark, out).select("word", "counts")
 
 
@@ -145,10 +147,18 @@ def stream_subject_teacher_counts_running(spark: SparkSession, folder: str) -> D
     """Running visits per (subject, teacher) over the visit log as a stream."""
     out, ckpt = _folders(spark, "visits_running")
     lines = table_stream(spark, folder, "page_visits", PAGE_VISITS_SCHEMA)
-    run_to_end(jobs.running_subject_teacher_counts(lines, out, ckpt, trigger=UNTIL_CAUGHT_UP))
+    run_until_caught_up(jobs.running_subject_teacher_counts(lines, out, ckpt))
     return read_latest_batch(spark, out).select("subject", "teacher", "counts")
 
 
+def stream_latest_message_per_key(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest message of every key that has one, kept current from the message stream."""
+    out, ckpt = _folders(spark, "latest_messages")
+    run_to_end(jobs.latest_message_per_key(_records(spark, folder), out, ckpt, trigger=UNTIL_CAUGHT_UP))
+    fields = [f"state.{name}" for name in ("value", "topic", "partition", "offset", "timestamp")]
+    return read_latest_batch(spark, out).select("key", *fields)
+
+
 def stream_preview(spark: SparkSession, folder: str) -> DataFrame:
     """Print the ten largest running word totals per batch, then return the totals."""
     ckpt = new_folder(spark, "preview_checkpoint")
@@ -194,6 +204,15 @@ SELECT
   f[3] AS site,
   CASE WHEN regexp_full_match(f[7], '-?[0-9]+') THEN TRY_CAST(f[7] AS INT) END AS status,
   CASE WHEN regexp_full_match(f[8], '-?[0-9]+') THEN TRY_CAST(f[8] AS BIGINT) END AS bytes,
-  CASE WHEN regexp_full_match(f[9], '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN TRY_CAST(f[9] AS DOUBLE) END AS latency_ms
+  CASE WHEN regexp_full_match(f[9], '[+-]?[0-9]+([.][0-9]+)?') THEN TRY_CAST(f[9] AS DOUBLE) END AS latency_ms
 FROM f WHERE len(f) >= 9
 """
+STREAM_LATEST_MESSAGE_PER_KEY_SQL = (
+    "WITH"
+    + MESSAGE_WORDS_CTE
+    + """, newest AS (
+  SELECT * FROM msgs WHERE key IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY key ORDER BY "timestamp" DESC, topic DESC, "partition" DESC, "offset" DESC) = 1
+)
+SELECT key, value, topic, "partition", "offset", "timestamp" FROM newest WHERE value IS NOT NULL"""
+)

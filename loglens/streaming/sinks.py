@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Default micro-batch trigger: one batch every five seconds of processing time.
@@ -46,11 +46,16 @@ def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> D
     return df.withColumn("batch_id", F.col("batch_id").cast("bigint"))
 
 
+def latest_batch(spark: SparkSession, path: str) -> int:
+    """Number of the last batch written under ``path``."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    names = [f.getPath().getName() for f in folder.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(folder)]
+    return max(int(name.partition("=")[2]) for name in names if name.startswith("batch_id="))
+
+
 def read_latest_batch(spark: SparkSession, path: str) -> DataFrame:
-    """The output of the last batch only (for sinks that re-emit full totals)."""
-    batches = read_batches(spark, path)
-    latest = batches.agg(F.max("batch_id").alias("batch_id"))
-    return batches.join(F.broadcast(latest), "batch_id").drop("batch_id")
+    """The output of the last batch only (for sinks that re-emit full totals), even if it has no rows."""
+    return spark.read.parquet(batch_folder(path, latest_batch(spark, path)))
 
 
 def read_latest_per_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
@@ -61,6 +66,33 @@ def read_latest_per_key(spark: SparkSession, path: str, keys: list[str]) -> Data
     return latest.drop("__n", "batch_id")
 
 
+def table_updater(path: str, key: str, live: Column):
+    """A ``foreachBatch`` function that keeps a table with one row per ``key`` under ``path``.
+
+    Each batch's changes replace the rows of their keys; rows that are not ``live`` are left
+    out. The new table goes to the batch's own folder, made from the one before it, so a
+    replayed batch gives the same table again. Read it with :func:`read_latest_batch`.
+    """
+
+    def update(changes: DataFrame, batch_id: int) -> None:
+        rows = changes.withColumn("__batch", F.lit(batch_id))
+        if batch_id > 0:
+            table = changes.sparkSession.read.schema(changes.schema).parquet(batch_folder(path, batch_id - 1))
+            rows = rows.unionByName(table.withColumn("__batch", F.lit(batch_id - 1)))
+        newest = rows.groupBy(key).agg(F.max_by(F.struct(*changes.columns), "__batch").alias("row"))
+        write_batch(newest.select("row.*").where(live), path, batch_id)
+
+    return update
+
+
+def run_until_caught_up(query) -> None:
+    """Let a query with a periodic trigger process everything present, then stop it."""
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+
 def run_to_end(query) -> None:
     """Wait for a query started with an ``availableNow`` trigger and surface its error."""
     query.awaitTermination()

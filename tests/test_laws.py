@@ -79,7 +79,7 @@ def test_latency_quantiles_are_within_the_sketch_rank_error(spark, sf001):
     values = duckdb_result(
         sf001,
         r"""SELECT f[3] AS site, list(TRY_CAST(f[9] AS DOUBLE) ORDER BY TRY_CAST(f[9] AS DOUBLE)) FILTER (
-                 WHERE regexp_full_match(f[9], '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')) AS v
+                 WHERE regexp_full_match(f[9], '[+-]?[0-9]+([.][0-9]+)?')) AS v
             FROM (SELECT string_split(line, '|') AS f FROM access_log WHERE line IS NOT NULL) WHERE len(f) >= 3
             GROUP BY 1""",
     )

@@ -2,7 +2,7 @@
 
 import pytest
 
-from loglens.plans import access, on_tables, records, visits, words
+from loglens.plans import access, on_tables, records, traffic, visits, words
 from loglens.streaming import on_tables as streams
 from tests.oracle import assert_same
 
@@ -67,6 +67,14 @@ CASES = [
     (streams.stream_messages_to_parquet, streams.STREAM_MESSAGES_TO_PARQUET_SQL),
     (streams.stream_forward_messages_resumable, streams.STREAM_FORWARD_MESSAGES_RESUMABLE_SQL),
     (streams.stream_subject_teacher_counts_running, visits.SUBJECT_TEACHER_COUNTS_SQL),
+    (streams.stream_latest_message_per_key, streams.STREAM_LATEST_MESSAGE_PER_KEY_SQL),
+    (traffic.visit_sessions, traffic.VISIT_SESSIONS_SQL),
+    (traffic.visitor_retention_by_site, traffic.VISITOR_RETENTION_BY_SITE_SQL),
+    (traffic.exact_latency_quantiles_by_site, traffic.EXACT_LATENCY_QUANTILES_BY_SITE_SQL),
+    (traffic.site_hour_report_sql, traffic.SITE_HOUR_REPORT_REFERENCE_SQL),
+    (traffic.compact_ip_rules, traffic.COMPACT_IP_RULES_SQL),
+    (on_tables.message_word_relevance, words.MESSAGE_WORD_RELEVANCE_SQL),
+    (on_tables.merge_json_records_into_members, records.MERGE_JSON_RECORDS_INTO_MEMBERS_SQL),
 ]
 
 

@@ -150,7 +150,7 @@ def student_model(value):
         return n if -(2 ** (bits - 1)) <= n < 2 ** (bits - 1) else None
 
     def number(text):
-        if text is None or not re.fullmatch(r"[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)", text):
+        if text is None or not re.fullmatch(r"[+-]?[0-9]+([.][0-9]+)?", text):
             return None
         return float(text)
 
