@@ -152,3 +152,38 @@ def test_running_visit_counts_resume_after_restart(spark, scratch):
     run_to_end(jobs.running_subject_teacher_counts(src.stream(), out, ckpt, ONCE))
     got = {(r.subject, r.teacher): r.counts for r in read_latest_batch(spark, out).collect()}
     assert got == {("python", "zhao"): 3, ("java", "li?x=1"): 1}
+
+
+def test_newest_message_per_key_survives_restarts_late_records_and_deletions(spark, scratch):
+    src = Arrivals(spark, scratch, TOPIC_MESSAGES_SCHEMA)
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+
+    def table_after(*arrived):
+        src.add(list(arrived))
+        run_to_end(jobs.latest_message_per_key(src.stream(), out, ckpt, ONCE))
+        return {r.key: r.state.value for r in read_latest_batch(spark, out).collect()}
+
+    assert table_after(record("k1", "new", 0, 5), record("k2", "", 0, 1), record(None, "x", 0, 9)) == {"k1": "new", "k2": ""}
+    assert table_after(record("k1", "old", 0, 4), record("k2", None, 0, 2)) == {"k1": "new"}
+    assert table_after(record("k2", "older than its deletion", 0, 1), record("k1", None, 0, 6)) == {}
+    assert table_after(record("k2", "back", 0, 3)) == {"k2": "back"}
+
+
+def test_streams_to_files_take_only_new_data_after_a_restart(spark, scratch):
+    messages = Arrivals(spark, scratch, TOPIC_MESSAGES_SCHEMA)
+    delivered = []
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    for offset in (1, 2):
+        messages.add([record("k", f"text {offset}", 0, offset)])
+        run_to_end(jobs.messages_to_parquet(messages.stream(), out, ckpt, trigger=ONCE))
+        run_to_end(
+            jobs.forward_messages(
+                messages.stream(),
+                lambda batch, batch_id: delivered.extend((batch_id, r.value) for r in batch.collect()),
+                f"{ckpt}-forward",
+                ["text_lines"],
+                ONCE,
+            )
+        )
+    assert sorted((r.batch_id, r.value) for r in read_batches(spark, out).collect()) == [(0, "text 1"), (1, "text 2")]
+    assert delivered == [(0, "text 1"), (1, "text 2")]
