@@ -38,22 +38,42 @@ from loglens.functions.fields import _col
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def geometric_mean(x: Column | str) -> Column:
-    """Aggregate expression for the geometric mean of ``x``; NULL values are skipped."""
-    x = _col(x)
-    n = F.count(x)
-    zeros = F.count_if(x == 0)
-    negatives = F.count_if(x < 0)
-    log_sum = F.sum(F.when(x != 0, F.ln(F.abs(x))))
+def _mean_of_totals(n: Column, zeros: Column, negatives: Column, log_sum: Column, largest: Column) -> Column:
     return (
         F.when(n == 0, F.lit(None).cast("double"))
         .when(zeros > 0, F.lit(0.0))
-        .when(n == 1, F.max(x).cast("double"))
+        .when(n == 1, largest.cast("double"))
         .when(negatives % 2 == 1, F.lit(float("nan")))
         .otherwise(F.exp(log_sum / n))
     )
 
 
+def _totals(x: Column) -> dict[str, Column]:
+    return {
+        "n": F.count(x),
+        "zeros": F.count_if(x == 0),
+        "negatives": F.count_if(x < 0),
+        "log_sum": F.sum(F.when(x != 0, F.ln(F.abs(x)))),
+        "largest": F.max(x),
+    }
+
+
+def geometric_mean(x: Column | str) -> Column:
+    """Aggregate expression for the geometric mean of ``x``; NULL values are skipped."""
+    return _mean_of_totals(**_totals(_col(x)))
+
+
+def geometric_mean_totals(x: Column | str) -> Column:
+    """Aggregate expression for what a group adds to the geometric mean of a larger one."""
+    return F.struct(*[total.alias(name) for name, total in _totals(_col(x)).items()])
+
+
+def geometric_mean_from_totals(totals: str) -> Column:
+    """Aggregate expression for the geometric mean over groups with :func:`geometric_mean_totals`."""
+    merged = {name: F.sum(f"{totals}.{name}") for name in ("n", "zeros", "negatives", "log_sum")}
+    return _mean_of_totals(**merged, largest=F.max(f"{totals}.largest"))
+
+
 # Positions in the partial state array of the SQL form.
 _N, _ZEROS, _NEG, _LOGSUM, _LAST = range(5)
 

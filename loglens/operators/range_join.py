@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 SHIFT_CANDIDATES = (8, 12, 16, 20, 24, 28, 32)
 # Default cap on expanded interval rows that may be broadcast (tens of MB).
 MAX_BROADCAST_ROWS = 2_000_000
+# A bucket of a shuffled join is split over at least this many tasks.
+MIN_SALT = 8
 
 _BUCKET = "__range_bucket"
 _POINT_KEY = "__point_key"
@@ -104,7 +106,7 @@ def range_join(
     how: str = "inner",
     plan: RangePlan | None = None,
     extra_condition: Column | None = None,
-    salt: int = 8,
+    salt: int | None = None,
 ) -> DataFrame:
     """Join each point with every interval holding it, both bounds inclusive.
 
@@ -112,26 +114,31 @@ def range_join(
     intervals gives k rows) or ``"left"`` (points in no interval, and NULL
     points, are kept with NULL interval columns). Column names of the two
     sides must not collide. When the intervals are too large to broadcast,
-    each bucket is split over ``salt`` shuffle partitions.
+    each bucket is split over ``salt`` shuffle partitions: by default an eighth
+    of the session's, so that a point with many rows gets its share of the tasks.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"range_join supports inner and left joins, not {how!r}")
     plan = plan or plan_ranges(intervals, start, end)
     expanded = expand_ranges(intervals, start, end, plan.shift)
-    # A NULL point becomes -1, which lies in no bucket and no interval. The key
-    # is then never NULL, so the optimizer adds no IS NOT NULL filter below the
+    # A NULL point becomes a negative number, which lies in no bucket and no interval.
+    # The key is then never NULL, so the optimizer adds no IS NOT NULL filter below the
     # join, which would evaluate the point's (possibly costly) expression twice.
-    keyed = points.withColumn(_POINT_KEY, F.coalesce(F.col(point), F.lit(-1).cast("bigint")))
+    row_hash = F.xxhash64(*[F.col(c) for c in points.columns])
+    # In a shuffle these numbers differ from row to row, so that NULL points are spread over all tasks.
+    nowhere = F.lit(-1).cast("bigint") if plan.broadcast else F.lit(-1) - F.shiftrightunsigned(row_hash, 2)
+    keyed = points.withColumn(_POINT_KEY, F.coalesce(F.col(point), nowhere))
     cond = (F.shiftright(keyed[_POINT_KEY], plan.shift) == expanded[_BUCKET]) & keyed[
         _POINT_KEY
     ].between(expanded[start], expanded[end])
     if plan.broadcast:
         expanded = F.broadcast(expanded)
-    elif salt > 1:
+    else:
         # Shuffle join: one hot address would put all of its rows into one
         # bucket's task. Spread each bucket over `salt` tasks by a hash of the
         # whole point row, and copy the bucket's intervals to each of them.
-        keyed = keyed.withColumn(_SALT, F.pmod(F.xxhash64(*[F.col(c) for c in points.columns]), F.lit(salt)))
+        salt = salt or max(MIN_SALT, int(points.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 8)
+        keyed = keyed.withColumn(_SALT, F.pmod(row_hash, F.lit(salt)))
         expanded = expanded.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(salt - 1)).cast("array<bigint>")))
         cond = cond & (keyed[_SALT] == expanded[_SALT])
     if extra_condition is not None:
@@ -180,16 +187,14 @@ def assert_disjoint(
 ) -> None:
     """Raise ``ValueError`` when two distinct intervals share an address.
 
-    One counting job checks the whole table; examples are fetched only on failure.
+    The search stops at the first few pairs, which the error names.
     """
-    pairs = overlapping_ranges(intervals, start, end, label, plan, already_distinct)
-    n = pairs.count()
-    if n:
+    pairs = overlapping_ranges(intervals, start, end, label, plan, already_distinct).limit(3).collect()
+    if pairs:
         shown = "; ".join(
-            f"[{r.a_start}, {r.a_end}] {r.a_region!r} and [{r.b_start}, {r.b_end}] {r.b_region!r}"
-            for r in pairs.limit(3).collect()
+            f"[{r.a_start}, {r.a_end}] {r.a_region!r} and [{r.b_start}, {r.b_end}] {r.b_region!r}" for r in pairs
         )
-        raise ValueError(f"interval table has {n} overlapping range pairs, for example {shown}")
+        raise ValueError(f"interval table has overlapping range pairs, for example {shown}")
 
 
 def range_lookup(

@@ -39,7 +39,11 @@ from loglens.functions.fields import (
     split_fields,
 )
 from loglens.functions.ipv4 import MAX_IPV4, long_to_ipv4, with_ipv4_number
-from loglens.operators.aggregates import geometric_mean
+from loglens.operators.aggregates import (
+    geometric_mean,
+    geometric_mean_from_totals,
+    geometric_mean_totals,
+)
 from loglens.operators.range_join import (
     MAX_BROADCAST_ROWS,
     RangePlan,
@@ -373,13 +377,18 @@ def approx_distinct_ips_by_region(
 def latency_geomean_by_region(
     access: DataFrame, rule_lines: DataFrame, default: str = DEFAULT_REGION
 ) -> DataFrame:
-    """Geometric mean of latency (field 8) per region, with the number of values used."""
+    """Geometric mean of latency (field 8) per region, with the number of values used.
+
+    With rules too large to broadcast, latencies are first added up per address.
+    """
     rules = load_rules(rule_lines)
-    labelled = label(access_fields(access).select("ip_num", "latency_ms"), rules, default)
-    return labelled.groupBy("region").agg(
-        geometric_mean("latency_ms").alias("geomean_latency"),
-        F.count("latency_ms").alias("n_values"),
-    )
+    hits = access_fields(access).select("ip_num", "latency_ms")
+    if rules.plan.broadcast:
+        mean, n_values = geometric_mean("latency_ms"), F.count("latency_ms")
+    else:
+        hits = hits.groupBy("ip_num").agg(geometric_mean_totals("latency_ms").alias("totals"))
+        mean, n_values = geometric_mean_from_totals("totals"), F.sum("totals.n")
+    return label(hits, rules, default).groupBy("region").agg(mean.alias("geomean_latency"), n_values.alias("n_values"))
 
 
 def latency_geomean_by_site(access: DataFrame) -> DataFrame:
