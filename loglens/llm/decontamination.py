@@ -81,8 +81,8 @@ class Index:
             own = (prints >> np.uint64(16 * block)).astype(np.uint16)
             values = (own[:, None] ^ _FLIPS[None, :]).ravel()
             order = np.argsort(values, kind="stable")
-            begins = np.searchsorted(values[order], np.arange(65537))
-            lookups.append((begins, np.repeat(np.arange(len(entries)), len(_FLIPS))[order]))
+            begins = np.searchsorted(values[order], np.arange(65537)).astype(np.int32)
+            lookups.append((begins, np.repeat(np.arange(len(entries), dtype=np.int32), len(_FLIPS))[order]))
         return prints, np.array([e[1] for e in entries]), np.array([e[2] for e in entries]), lookups
 
     def near(self, grid: int, size: int, windows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:

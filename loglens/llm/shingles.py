@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _STEP = np.uint64(0xD6E8FEB86659FD93)
@@ -147,7 +147,7 @@ def occurrence(row: np.ndarray, values: np.ndarray) -> np.ndarray:
 
 
 def slices(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches into pieces of about 2 MB of text; one longer text is a piece of its own."""
+    """Cut batches into pieces of about 1 MB of text; one longer text is a piece of its own."""
     for batch in batches:
         if not batch.num_rows:
             continue
