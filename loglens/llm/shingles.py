@@ -135,6 +135,13 @@ def shingles(found: Words, n: int) -> Shingles:
     return Shingles(row, position, mix(sums), first)
 
 
+def runs_from(found: Words, at: np.ndarray, n: int) -> np.ndarray:
+    """Hash of the ``n`` words from each place ``at`` among all words of the batch; they must lie in one text."""
+    up, down = _Powers.of(len(found.hash) + 1)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(found.hash * up[: len(found.hash)], dtype=np.uint64)])
+    return mix((sums[at + n] - sums[at]) * down[at])
+
+
 def occurrence(row: np.ndarray, values: np.ndarray) -> np.ndarray:
     """How many equal values stand earlier in the same row."""
     order = np.lexsort((values, row))

@@ -97,6 +97,18 @@ def test_shared_passages_are_found_with_small_changes(spark):
     assert set(got) == {(2, 1), (3, 1)}
 
 
+def test_a_passage_whose_parts_stand_in_earlier_documents_is_found_whole(spark):
+    rows, wanted = [], set()
+    for n in range(20):
+        passage, first = prose(200 + n, 60), 10 * n
+        for i, part in enumerate((passage[:40], passage[20:], passage, passage), 1):
+            rows.append((first + i, " ".join(prose(1000 + first + i, 30) + part + prose(3000 + first + i, 30))))
+        wanted.add((first + 4, first + 3))
+    found = repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {(r.id, r.other_id) for r in found} == wanted
+    assert all((r["first"], r["last"], r.other_first) == (30, 90, 30) for r in found)
+
+
 def test_benchmark_passages_are_found_anywhere_and_only_there(spark):
     items = {1: prose(21, 15), 2: prose(22, 57), 3: prose(23, 7), 4: ["too", "short"]}
     rows = []
