@@ -109,6 +109,18 @@ def test_a_passage_whose_parts_stand_in_earlier_documents_is_found_whole(spark):
     assert all((r["first"], r["last"], r.other_first) == (30, 90, 30) for r in found)
 
 
+def test_short_passages_with_several_changes_are_found(spark):
+    rows, wanted = [], set()
+    for n, (length, changes) in enumerate([(52, 1), (60, 2), (60, 3), (70, 3)] * 10):
+        passage = prose(500 + n, length)
+        copy = passage
+        for at in random.Random(n).sample(range(2, length - 2), changes):
+            copy = edited(copy, at)
+        rows += [(2 * n, " ".join(prose(5000 + n, 40) + passage + prose(6000 + n, 40))), (2 * n + 1, " ".join(prose(7000 + n, 25) + copy + prose(8000 + n, 40)))]
+        wanted.add((2 * n + 1, 2 * n))
+    assert {(r.id, r.other_id) for r in repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()} == wanted
+
+
 def test_benchmark_passages_are_found_anywhere_and_only_there(spark):
     items = {1: prose(21, 15), 2: prose(22, 57), 3: prose(23, 7), 4: ["too", "short"]}
     rows = []
