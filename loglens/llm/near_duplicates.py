@@ -28,8 +28,10 @@ SIMILARITY = 0.8
 # A pair at the threshold shares one key with probability 0.8^3; of 16 keys it misses all once in 10^5.
 KEYS = 16
 PICKED = 3
-# Groups of up to this many texts under one key are compared across all their parts.
+# Larger groups of texts under one key are compared with more centres before what stays apart is compared.
 SMALL_GROUP = 32
+# Such a group is compared in blocks of about this many texts, each block with each.
+BLOCK = 256
 
 _LAST = np.uint64(2**64 - 1)
 _STEP = np.uint64(0x9FB21C651E98DF25)
@@ -165,6 +167,48 @@ def _across_parts(members: DataFrame) -> DataFrame:
     return _ordered(members.join(other, "key").where((F.col("part") < F.col("part_b")) & _alike("runs", "runs_b")).select(F.col("id").alias("a"), "b"))
 
 
+def _common_runs(texts: list[np.ndarray]) -> np.ndarray:
+    """How many labelled runs each two texts have in common, in any order."""
+    value = np.unique(np.concatenate(texts), return_inverse=True)[1]
+    row = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
+    order = np.argsort(value, kind="stable")
+    value, row = value[order], row[order]
+    common = np.zeros((len(texts), len(texts)), np.float32)
+    width = 1 << 13
+    for begin in range(0, int(value[-1]) + 1, width):
+        a, b = np.searchsorted(value, [begin, begin + width])
+        there = np.zeros((len(texts), width), np.float32)
+        there[row[a:b], value[a:b] - begin] = 1
+        common += there @ there.T
+    return common
+
+
+def _compare_blocks(group: pa.Table) -> pa.Table:
+    """Links between texts of two blocks that stand in different parts."""
+    ids, part, block = (group[c].to_numpy() for c in ("id", "part", "block"))
+    texts = [np.frombuffer(x.as_py(), np.uint32) for x in group["words"]]
+    length = np.array([len(t) for t in texts])
+    # No more runs can align than the texts have in common.
+    enough = _common_runs(texts) >= SIMILARITY / (1 + SIMILARITY) * (length[:, None] + length) - 1e-3
+    one_block = group["x"][0].as_py() == group["y"][0].as_py()
+    open_ = enough & (part[:, None] != part) & (ids[:, None] < ids) & (one_block | (block[:, None] != block))
+    links = [(ids[i], ids[j]) for i, j in np.argwhere(open_) if aligned_similarity(texts[i], texts[j])]
+    return pa.table({"a": pa.array([x for x, _ in links], pa.int64()), "b": pa.array([y for _, y in links], pa.int64())})
+
+
+def _linked_across_parts(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """All links ``(a, b)`` between texts that share a key but stand in different parts, for large groups."""
+    split = members.groupBy("key").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x < y").select("key")
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    open_ = written(members.join(split, "key").select("key", "id", "part", blocks.alias("blocks")), "split-groups")
+    runs = texts.join(open_.select("id").distinct(), "id", "left_semi").mapInArrow(_runs_of, "id long, runs binary")
+    runs = written(runs.dropDuplicates(["id"]).withColumnRenamed("runs", "words"), "split-runs")
+    dealt = open_.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    dealt = dealt.select("key", "id", "part", "block", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"))
+    return written(dealt.join(runs, "id").groupBy("key", "x", "y").applyInArrow(_compare_blocks, "a long, b long").distinct(), "links")
+
+
 def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``(id, class_id)`` per document id: all members of a class carry its smallest id.
 
@@ -175,10 +219,9 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
 
     Exact copies are represented by one of them. Of the documents under a key, the one that shares
     most keys overall is compared with each other one. What stays apart is compared across all
-    parts in groups of up to 32. In larger ones it is compared with three more centres: the two
-    documents that lie closest to another and one at random, so that thousands of near copies are
-    never paired up. There, a text can stay alone that is close to some copies but to no centre
-    of its 16 keys.
+    parts in groups of up to 32. In larger ones it is compared with three more centres first: the
+    two documents that lie closest to another and one at random. What still stays
+    apart is compared in blocks, each with each, so no link between texts that share a key is missed.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text")).where("id is not null")
     hashed = texts.select("id", F.xxhash64("text").alias("low"), F.xxhash64(F.lit(1), "text").alias("high"), "text")
@@ -205,6 +248,9 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     for order in (F.struct("near", "id"), F.struct("near", -F.col("id")), F.xxhash64("key", "id")):
         pairs = pairs.union(_with_centre(large, order))
     links = links.union(verified(pairs.distinct(), texts).select("a", "b"))
+    joined = written(connected_components(links).withColumnRenamed("component", "part"), "parts")
+    regrouped = large.drop("part").join(joined, "id", "left").withColumn("part", F.coalesce("part", "id"))
+    links = links.union(_linked_across_parts(regrouped, texts))
     same_text = copies.select(F.col("id").alias("a"), F.col("first").alias("b"))
     return connected_components(links.union(same_text)).withColumnRenamed("component", "class_id")
 

@@ -73,6 +73,16 @@ def test_a_text_close_only_to_the_middle_of_a_large_group_joins_it(spark):
     assert got == {i: 0 for i in range(len(rows) - 1)} | {len(rows) - 1: len(rows) - 1}
 
 
+def test_every_link_in_a_large_group_is_found(spark):
+    base, rows = prose(41, 200), []
+    # Pairs of near copies; texts of different pairs share half of their words only.
+    for n in range(60):
+        own = base[:130] + prose(4000 + n, 70)
+        rows += [(2 * n, " ".join(own)), (2 * n + 1, " ".join(edited(edited(edited(own, 150), 165), 180)))]
+    got = {r.id: r.class_id for r in near_duplicate_classes(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {i: i - i % 2 for i in range(120)}
+
+
 def test_alignment_counts_runs_in_order():
     a = np.arange(100)
     assert aligned_similarity(a, a) == 1.0
