@@ -16,7 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loglens.llm.shingles import slices, text_buffer
@@ -57,14 +57,16 @@ def letter_triples(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def train(labelled: DataFrame, texts: int = TRAINING_TEXTS) -> LanguageModel:
-    """Fit triple probabilities on at most ``texts`` rows of ``labelled (id, text, language)``.
+    """Fit triple probabilities on at most ``texts`` ids per language of ``labelled (id, text, language)``.
 
-    The rows are those of smallest hashed id, so the same table gives the same model. Rows without
+    A language's are those of smallest hashed id, so the same table gives the same model, and a rare
+    language is learned however large the table is. Rows without
     text or language are left out; with no row at all the model knows no language.
     """
     usable = labelled.where("text is not null and language is not null")
-    ids = written(usable.select("id").distinct().orderBy(F.xxhash64("id"), "id").limit(texts), "language-sample")
-    sample = usable.join(ids, "id", "left_semi")
+    place = F.row_number().over(Window.partitionBy("language").orderBy(F.xxhash64("id"), "id"))
+    ids = written(usable.select("language", "id").distinct().withColumn("place", place).where(F.col("place") <= texts).drop("place"), "language-sample")
+    sample = usable.join(ids, ["language", "id"], "left_semi")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
