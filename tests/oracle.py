@@ -20,6 +20,8 @@ TABLES = [
     "student_lines",
     "term_weights",
     "country_names",
+    "documents",
+    "labels",
 ]
 
 
