@@ -30,16 +30,13 @@ STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _start(df: DataFrame, mode: str, sink, checkpoint: str, trigger: dict | None, name: str | None):
+def start_query(df: DataFrame, mode: str, sink, checkpoint: str, trigger: dict | None):
     """Start a query; its state is kept in RocksDB unless the session names another store."""
     conf = df.sparkSession.conf
     if STATE_STORE not in conf.getAll:
         conf.set(STATE_STORE, ROCKSDB)
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(**(trigger or DEFAULT_TRIGGER)).foreachBatch(sink)
-    if name:
-        writer = writer.queryName(name)
-    return writer.start()
+    return writer.trigger(**(trigger or DEFAULT_TRIGGER)).foreachBatch(sink).start()
 
 
 # ---------------------------------------------------------------- messages
@@ -76,7 +73,7 @@ def running_word_count(
 ):
     """Emit the full table of word totals after every batch (complete mode)."""
     totals = stream_words(records, copies_within).groupBy("word").agg(F.count(F.lit(1)).alias("counts"))
-    return _start(totals, "complete", batch_writer(output), checkpoint, trigger, None)
+    return start_query(totals, "complete", batch_writer(output), checkpoint, trigger)
 
 
 def batch_word_count(records: DataFrame, output: str, checkpoint: str, trigger: dict | None = None):
@@ -87,7 +84,7 @@ def batch_word_count(records: DataFrame, output: str, checkpoint: str, trigger:
         tokens = values.select(F.explode(split_tokens("value")).alias("word"))
         return tokens.groupBy("word").agg(F.count(F.lit(1)).alias("counts"))
 
-    return _start(records, "append", batch_writer(output, count), checkpoint, trigger, None)
+    return start_query(records, "append", batch_writer(output, count), checkpoint, trigger)
 
 
 def keyed_state_sum(
@@ -107,7 +104,7 @@ def keyed_state_sum(
         decode_utf8("key").alias("key"), token_count(decode_utf8("value")).alias("n")
     )
     totals = values.groupBy("key").agg(F.sum("n").cast("bigint").alias("total"))
-    return _start(totals, "update", batch_writer(output), checkpoint, trigger, None)
+    return start_query(totals, "update", batch_writer(output), checkpoint, trigger)
 
 
 def keyed_state(
@@ -126,7 +123,7 @@ def keyed_state(
     batch interrupted by a stop is delivered again under the same id.
     """
     states = rows.groupBy(key).agg(rule.alias("state"))
-    return _start(states, "update", deliver, checkpoint, trigger, None)
+    return start_query(states, "update", deliver, checkpoint, trigger)
 
 
 def newest_record() -> Column:
@@ -168,7 +165,7 @@ def messages_to_parquet(
     copies_within: str | None = None,
 ):
     """Write every decoded record of every batch to ``output/batch_id=N``."""
-    return _start(decoded_records(records, topics, copies_within), "append", batch_writer(output), checkpoint, trigger, None)
+    return start_query(decoded_records(records, topics, copies_within), "append", batch_writer(output), checkpoint, trigger)
 
 
 def forward_messages(
@@ -191,7 +188,7 @@ def forward_messages(
         "topic", "partition", "offset", decode_utf8("value").alias("value")
     )
     deliver = output if callable(output) else batch_writer(output)
-    return _start(texts, "append", deliver, checkpoint, trigger, None)
+    return start_query(texts, "append", deliver, checkpoint, trigger)
 
 
 # ---------------------------------------------------------------- access log
@@ -214,7 +211,7 @@ def access_to_parquet(
         finally:
             batch.unpersist()
 
-    return _start(lines, "append", write, checkpoint, trigger, None)
+    return start_query(lines, "append", write, checkpoint, trigger)
 
 
 def running_hits_by_region(
@@ -229,7 +226,7 @@ def running_hits_by_region(
     hits = access_plans.access_fields(lines).select("ip_num")
     labelled = access_plans.label(hits, rules, default)
     totals = labelled.groupBy("region").agg(F.count(F.lit(1)).alias("counts"))
-    return _start(totals, "complete", batch_writer(output), checkpoint, trigger, None)
+    return start_query(totals, "complete", batch_writer(output), checkpoint, trigger)
 
 
 def batch_hits_by_region(
@@ -245,7 +242,7 @@ def batch_hits_by_region(
     def count(batch: DataFrame) -> DataFrame:
         return access_plans.count_hits(access_plans.access_fields(batch), rules, [], default)
 
-    return _start(lines, "append", batch_writer(output, count), checkpoint, trigger, None)
+    return start_query(lines, "append", batch_writer(output, count), checkpoint, trigger)
 
 
 # ---------------------------------------------------------------- visits
@@ -256,7 +253,7 @@ def running_subject_teacher_counts(
 ):
     """Emit every (subject, teacher) running visit total after each batch (complete mode)."""
     totals = visit_plans.count_pairs(visit_plans.parsed_visits(lines))
-    return _start(totals, "complete", batch_writer(output), checkpoint, trigger, None)
+    return start_query(totals, "complete", batch_writer(output), checkpoint, trigger)
 
 
 # ---------------------------------------------------------------- preview
@@ -271,7 +268,7 @@ def preview_word_count(records: DataFrame, checkpoint: str, num_rows: int = 10,
         print(f"Batch {batch_id}")
         batch.orderBy(F.desc("counts"), "word").show(num_rows, truncate=False)
 
-    return _start(totals, "complete", show, checkpoint, trigger, None)
+    return start_query(totals, "complete", show, checkpoint, trigger)
 
 
 def socket_word_count(spark, host: str, port: int, output: str, checkpoint: str, trigger: dict | None = None):
@@ -286,4 +283,4 @@ def socket_word_count(spark, host: str, port: int, output: str, checkpoint: str,
         tokens = batch.select(F.explode(split_tokens("value")).alias("word"))
         return tokens.groupBy("word").agg(F.count(F.lit(1)).alias("counts"))
 
-    return _start(lines, "append", batch_writer(output, count), checkpoint, trigger, None)
+    return start_query(lines, "append", batch_writer(output, count), checkpoint, trigger)

@@ -20,7 +20,7 @@ from loglens.sources.tables import (
     TOPIC_MESSAGES_SCHEMA,
     read_table,
 )
-from loglens.streaming import jobs
+from loglens.streaming import jobs, live
 from loglens.streaming.sinks import (
     read_batches,
     read_latest_batch,
@@ -159,6 +159,39 @@ def stream_latest_message_per_key(spark: SparkSession, folder: str) -> DataFrame
     return read_latest_batch(spark, out).select("key", *fields)
 
 
+def _access_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return table_stream(spark, folder, "access_log", ACCESS_LOG_SCHEMA)
+
+
+def stream_rate_limit_refusals(spark: SparkSession, folder: str) -> DataFrame:
+    """Hits beyond an allowance of three at once and one more every ten minutes, per address and time."""
+    out, ckpt = _folders(spark, "refused_hits")
+    run_to_end(live.refused_hits(_access_lines(spark, folder), out, ckpt, trigger=UNTIL_CAUGHT_UP))
+    return live.read_refused_hits(spark, out)
+
+
+def stream_visit_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits per client address, followed live: the same rows as the batch job's."""
+    out, ckpt = _folders(spark, "visits_live")
+    run_to_end(live.visits(_access_lines(spark, folder), out, ckpt, trigger=UNTIL_CAUGHT_UP))
+    return live.read_visits(spark, out)
+
+
+def stream_match_topics(spark: SparkSession, folder: str) -> DataFrame:
+    """Each record of one topic with its first follow-up on the other within an hour, if any."""
+    out, ckpt = _folders(spark, "replies")
+    run_to_end(live.replies(_records(spark, folder), *TEXT_TOPICS, out, ckpt, trigger=UNTIL_CAUGHT_UP))
+    return live.read_replies(spark, out)
+
+
+def stream_region_traffic_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Hits per region and five minutes of log time, with those that came after a window was closed."""
+    out, ckpt = _folders(spark, "region_windows")
+    rules = access_plans.load_rules(read_table(spark, folder, "ip_ranges"))
+    run_to_end(live.region_windows(_access_lines(spark, folder), rules, out, ckpt, trigger=UNTIL_CAUGHT_UP))
+    return live.read_region_windows(spark, out)
+
+
 def stream_preview(spark: SparkSession, folder: str) -> DataFrame:
     """Print the ten largest running word totals per batch, then return the totals."""
     ckpt = new_folder(spark, "preview_checkpoint")
@@ -216,3 +249,18 @@ STREAM_LATEST_MESSAGE_PER_KEY_SQL = (
 )
 SELECT key, value, topic, "partition", "offset", "timestamp" FROM newest WHERE value IS NOT NULL"""
 )
+STREAM_MATCH_TOPICS_SQL = """
+WITH records AS (SELECT DISTINCT topic, "partition", "offset", key, "timestamp" AS ts FROM topic_messages),
+answers AS (
+  SELECT key, ts, min(struct_pack(p := "partition", o := "offset")) AS reply
+  FROM records WHERE topic = 'text_lines_backfill' AND key IS NOT NULL GROUP BY key, ts
+),
+found AS (
+  SELECT q."partition", q."offset", q.ts, a.reply, a.ts AS reply_ts
+  FROM (SELECT * FROM records WHERE topic = 'text_lines') q ASOF LEFT JOIN answers a ON q.key = a.key AND a.ts >= q.ts
+)
+SELECT "partition", "offset", ts AS "timestamp",
+       CASE WHEN near THEN reply.p END AS reply_partition, CASE WHEN near THEN reply.o END AS reply_offset,
+       CASE WHEN near THEN reply_ts END AS reply_timestamp
+FROM (SELECT *, reply_ts <= ts + INTERVAL 1 HOUR AS near FROM found)
+"""

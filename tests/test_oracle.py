@@ -68,6 +68,8 @@ CASES = [
     (streams.stream_forward_messages_resumable, streams.STREAM_FORWARD_MESSAGES_RESUMABLE_SQL),
     (streams.stream_subject_teacher_counts_running, visits.SUBJECT_TEACHER_COUNTS_SQL),
     (streams.stream_latest_message_per_key, streams.STREAM_LATEST_MESSAGE_PER_KEY_SQL),
+    (streams.stream_visit_sessions, traffic.VISIT_SESSIONS_SQL),
+    (streams.stream_match_topics, streams.STREAM_MATCH_TOPICS_SQL),
     (traffic.visit_sessions, traffic.VISIT_SESSIONS_SQL),
     (traffic.visitor_retention_by_site, traffic.VISITOR_RETENTION_BY_SITE_SQL),
     (traffic.exact_latency_quantiles_by_site, traffic.EXACT_LATENCY_QUANTILES_BY_SITE_SQL),
