@@ -1,6 +1,7 @@
 """DataFrame operators that Spark does not offer as a single call."""
 
 from loglens.operators.aggregates import geometric_mean, register_geometric_mean
+from loglens.operators.asof_join import asof_join
 from loglens.operators.lookup import dictionary_lookup
 from loglens.operators.range_join import (
     RangePlan,
@@ -22,6 +23,7 @@ from loglens.operators.ranking import (
 
 __all__ = [
     "RangePlan",
+    "asof_join",
     "assert_disjoint",
     "dense_rank_by_histogram",
     "dictionary_lookup",

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loglens.operators.asof_join import asof_join
 from loglens.plans.access import (
     ACCESS_FIELDS,
     LATENCY_SQL,
@@ -203,6 +204,13 @@ def visit_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return sessions(read_table(spark, folder, "access_log"))
 
 
+def latest_message_per_hit(spark: SparkSession, folder: str) -> DataFrame:
+    """Each access line that has a valid time, with the newest message published by then."""
+    hits = access_fields(read_table(spark, folder, "access_log")).where("ts IS NOT NULL").select("line", F.col("ts").alias("time"))
+    messages = read_table(spark, folder, "topic_messages").select("topic", "partition", "offset", "timestamp")
+    return asof_join(hits, "time", messages, "timestamp", order=["topic", "partition", "offset"])
+
+
 def visitor_retention_by_site(spark: SparkSession, folder: str) -> DataFrame:
     """How many of a day's new visitors return to the site on each later day."""
     return retention_by_site(read_table(spark, folder, "access_log"))
@@ -253,6 +261,13 @@ SELECT ip_num, started, ended, count(*) AS hits,
        min(page) FILTER (WHERE ts = started) AS entry_page, min(page) FILTER (WHERE ts = ended) AS exit_page
 FROM bounds GROUP BY ip_num, visit, started, ended
 """
+LATEST_MESSAGE_PER_HIT_SQL = f"""
+WITH {_HITS_SQL}, messages AS (
+  SELECT "timestamp", max((topic, "partition", "offset")) AS m FROM topic_messages GROUP BY "timestamp"
+)
+SELECT array_to_string(f, '|') AS line, ts AS time, m[1] AS topic, m[2] AS "partition", m[3] AS "offset", "timestamp"
+FROM (SELECT f, ts FROM hits WHERE ts IS NOT NULL) ASOF LEFT JOIN messages ON ts >= "timestamp"
+"""
 VISITOR_RETENTION_BY_SITE_SQL = f"""
 WITH {_HITS_SQL}, days AS (SELECT DISTINCT site, ip_num, CAST(ts AS DATE) AS day FROM visitors WHERE len(f) >= 3),
 firsts AS (SELECT *, min(day) OVER (PARTITION BY site, ip_num) AS cohort_day FROM days),

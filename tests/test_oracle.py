@@ -71,6 +71,7 @@ CASES = [
     (streams.stream_visit_sessions, traffic.VISIT_SESSIONS_SQL),
     (streams.stream_match_topics, streams.STREAM_MATCH_TOPICS_SQL),
     (traffic.visit_sessions, traffic.VISIT_SESSIONS_SQL),
+    (traffic.latest_message_per_hit, traffic.LATEST_MESSAGE_PER_HIT_SQL),
     (traffic.visitor_retention_by_site, traffic.VISITOR_RETENTION_BY_SITE_SQL),
     (traffic.exact_latency_quantiles_by_site, traffic.EXACT_LATENCY_QUANTILES_BY_SITE_SQL),
     (traffic.site_hour_report_sql, traffic.SITE_HOUR_REPORT_REFERENCE_SQL),
