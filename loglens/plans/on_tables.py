@@ -253,6 +253,11 @@ def word_count_text_output(spark: SparkSession, folder: str) -> DataFrame:
     return words.word_count_text_output(_records(spark, folder), new_folder(spark, "word_count_text"))
 
 
+def frequent_word_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of adjacent words that make up at least one in 10,000 of all pairs."""
+    return words.frequent_word_pairs(read_table(spark, folder, "topic_messages"), new_folder(spark, "message_texts"))
+
+
 def message_word_relevance(spark: SparkSession, folder: str) -> DataFrame:
     """Every word of every message weighed by TF-IDF."""
     return words.message_word_relevance(_records(spark, folder), new_folder(spark, "message_words"))

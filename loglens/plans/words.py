@@ -99,6 +99,40 @@ def word_count_text_output(records: DataFrame, path: str, mode: str = "errorifex
     return read_text(records.sparkSession, path, LINE_END).withColumnRenamed("value", "line")
 
 
+# First-level summaries of frequent pairs, so that no task merges those of all input tasks.
+SUMMARY_GROUPS = 64
+
+
+def frequent_word_pairs(records: DataFrame, folder: str, least_share: int = 10_000) -> DataFrame:
+    """Pairs of adjacent words that make up at least one in ``least_share`` of all pairs, with exact counts.
+
+    Words are the non-empty pieces between single spaces. Most pairs occur once, so they are not
+    counted all: a summary of bounded size first names every pair that can reach the share, with an
+    error of at most a seventh of it, and only those are counted. There are at most ``2 * least_share``
+    of them, which are broadcast. The distinct messages are written to ``folder`` and read for both steps.
+    """
+    spark = records.sparkSession
+    messages(records).select("value").write.parquet(folder)
+    words = F.filter(F.split("value", " ", -1), lambda piece: piece != "")
+    texts = spark.read.schema("value string").parquet(folder).select(words.alias("words")).where(F.size("words") > 1)
+    # No word holds a space, so one joins a pair without mixing any up.
+    follows = F.transform(F.expr("slice(words, 2, size(words) - 1)"), lambda word, i: F.concat_ws(" ", F.get("words", i), word))
+    pairs = texts.select(F.explode(follows).alias("pair"))
+
+    tracked = 10 * least_share
+    groups = pairs.groupBy(F.pmod(F.spark_partition_id(), F.lit(SUMMARY_GROUPS)).alias("part")).agg(
+        F.expr(f"approx_top_k_accumulate(pair, {tracked})").alias("summary"), F.count(F.lit(1)).alias("n")
+    )
+    # Grouped, so that there is no summary where there are no pairs.
+    summary = groups.groupBy(F.lit(0)).agg(F.expr(f"approx_top_k_combine(summary, {tracked})").alias("summary"), F.sum("n").alias("n"))
+    found = summary.select("n", F.explode(F.expr(f"approx_top_k_estimate(summary, {2 * least_share})")).alias("top"))
+    candidates = found.select("n", F.col("top.item").alias("pair"))
+    counted = pairs.join(F.broadcast(candidates), "pair").groupBy("pair", "n").agg(F.count(F.lit(1)).alias("counts"))
+    word = lambda at: F.substring_index("pair", " ", at)
+    return counted.where(F.col("counts") * least_share >= F.col("n")).select(
+        word(1).alias("first_word"), word(-1).alias("second_word"), "counts"
+    )
+
 
 # A word in more than one message-word pair out of so many is frequent; there can be no more frequent words than this.
 MOST_FREQUENT_WORDS = 10_000
@@ -189,3 +223,11 @@ n AS (SELECT count(*) AS n FROM (SELECT DISTINCT topic, "partition", "offset" FR
 SELECT topic, "partition", "offset", word, occurrences, n_messages, occurrences * ln(n / n_messages) AS relevance
 FROM p JOIN d USING (word), n"""
 )
+FREQUENT_WORD_PAIRS_SQL = (
+    "WITH"
+    + MESSAGE_WORDS_CTE
+    + """, pieces AS (SELECT list_filter(string_split(value, ' '), lambda w: w <> '') AS w FROM msgs WHERE value IS NOT NULL),
+pairs AS (SELECT unnest(list_zip(w[:-2], w[2:])) AS p FROM pieces WHERE len(w) > 1)
+SELECT p[1] AS first_word, p[2] AS second_word, count(*) AS counts FROM pairs GROUP BY p
+HAVING count(*) * 10000 >= (SELECT count(*) FROM pairs)"""
+)
