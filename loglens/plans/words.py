@@ -124,7 +124,7 @@ def frequent_word_pairs(records: DataFrame, folder: str, least_share: int = 10_0
         F.expr(f"approx_top_k_accumulate(pair, {tracked})").alias("summary"), F.count(F.lit(1)).alias("n")
     )
     # Grouped, so that there is no summary where there are no pairs.
-    summary = groups.groupBy(F.lit(0)).agg(F.expr(f"approx_top_k_combine(summary, {tracked})").alias("summary"), F.sum("n").alias("n"))
+    summary = groups.groupBy(F.lit("all")).agg(F.expr(f"approx_top_k_combine(summary, {tracked})").alias("summary"), F.sum("n").alias("n"))
     found = summary.select("n", F.explode(F.expr(f"approx_top_k_estimate(summary, {2 * least_share})")).alias("top"))
     candidates = found.select("n", F.col("top.item").alias("pair"))
     counted = pairs.join(F.broadcast(candidates), "pair").groupBy("pair", "n").agg(F.count(F.lit(1)).alias("counts"))
