@@ -28,7 +28,9 @@ PATTERNS = {
     "email": r"(?<![\w.+-])[\w+-]++(?:\.[\w+-]++)*+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![\d.])(?:25[0-5]|2[0-4]\d|1?\d?\d)(?:\.(?:25[0-5]|2[0-4]\d|1?\d?\d)){3}(?![\d]|\.\d)",
     "card": r"(?<!\d)\d{4}(?:[ -]?\d{4}){3}(?!\d)",
-    "phone": r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)|(?<![\w+])\(\d{3}\)[ ]?\d{3}-\d{4}(?!\d)",
+    "phone": r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)|(?<![\w+])\(\d{3}\)[ ]?\d{3}-\d{4}(?!\d)"
+    # Without a country code only in the usual groups: 743-555-3824, 0171 1234567.
+    r"|(?<![\w+.,/-])\d{3}-\d{3}-\d{4}(?![\w-])|(?<![\w+.,/-])0\d{2,4}[ /-]\d{5,8}(?![\w-])",
     "name": rf"(?<!\p{{L}})(?:{_TITLE})\.?\x20{_NAME}(?:\x20{_NAME})?+",
 }
 ANY = "|".join(PATTERNS.values())
@@ -49,7 +51,7 @@ _DRAWS = 8
 
 def _kind(mention: Column) -> Column:
     kind = F.when(mention.contains("@"), "email").when(mention.rlike(rf"^(?:{PATTERNS['ip']})$"), "ip")
-    kind = kind.when(mention.rlike(rf"^(?:{PATTERNS['card']})$"), "card").when(mention.rlike(r"^[+(]"), "phone")
+    kind = kind.when(mention.rlike(rf"^(?:{PATTERNS['card']})$"), "card").when(mention.rlike(r"^[+(\d]"), "phone")
     return kind.otherwise("name")
 
 
@@ -68,7 +70,10 @@ def _draw(kind: Column, value: Column, attempt: Column, key: str) -> Column:
             out = out.when(F.lit(letters).contains(c), F.substring(F.lit(letters), digest(at) % len(letters) + 1, 1))
         return out.otherwise(c)
 
-    return F.array_join(F.transform(_characters(value), replaced), "")
+    # Each part of an address is two hexadecimal digits of the digest.
+    keyed = F.sha2(F.concat_ws("|", F.lit(key), kind, value, attempt.cast("string")), 256)
+    parts = F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: F.conv(F.substring(keyed, i * 2 + 1, F.lit(2)), 16, 10))
+    return F.when(kind == "ip", F.array_join(parts, ".")).otherwise(F.array_join(F.transform(_characters(value), replaced), ""))
 
 
 def _checksum(digits: Column) -> Column:
@@ -85,9 +90,6 @@ def _checksum(digits: Column) -> Column:
 
 def _shaped(kind: Column, gender: Column, original: Column, drawn: Column) -> Column:
     """Rules of the kind that letters alone do not keep."""
-    octets = F.array_join(
-        F.transform(F.split(drawn, r"\."), lambda o: F.when(F.length(o) == 3, F.concat(F.lit("1"), F.substring(o, 2, 2))).when(F.length(o) == 2, F.concat(F.lit("9"), F.substring(o, 2, 1))).otherwise(o)), "."
-    )
     # The top-level domain says what kind of address it is.
     email = F.concat(F.substring(drawn, F.lit(1), F.length(drawn) - F.length(F.substring_index(original, ".", -1))), F.substring_index(original, ".", -1))
     name = drawn
@@ -95,7 +97,7 @@ def _shaped(kind: Column, gender: Column, original: Column, drawn: Column) -> Co
         for script, letter in endings.items():
             fits = (gender == side) & original.rlike(_SCRIPTS[script] + "$") & (F.length(drawn) > 1)
             name = F.when(fits, F.concat(F.substring(drawn, F.lit(1), F.length(drawn) - 1), F.lit(letter))).otherwise(name)
-    return F.when(kind == "ip", octets).when(kind == "card", _checksum(drawn)).when(kind == "email", email).when(kind == "name", name).otherwise(drawn)
+    return F.when(kind == "card", _checksum(drawn)).when(kind == "email", email).when(kind == "name", name).otherwise(drawn)
 
 
 def _surrogates(values: DataFrame, key: str) -> DataFrame:
@@ -141,10 +143,12 @@ def _poured(original: Column, surrogate: Column) -> Column:
 
 
 def replacements(mentions: DataFrame, key: str) -> DataFrame:
-    """``(mention, replacement)`` for every distinct ``mention`` of personal data.
+    """``(mention, replacement, names)`` for every distinct ``mention`` of personal data.
 
-    Numbers are compared by their digits, the rest without case. A name is replaced word by word,
-    so that ``Mr. John Smith`` and ``Mr. Smith`` still agree.
+    Numbers are compared by their digits, the rest without case. A name is replaced word by word, and
+    a word always by the same one, whatever title stands before it: so ``Mr. John Smith``, ``Dr. John
+    Smith`` and ``Mr. Smith`` still agree. A given name gets the gender that its titles agree on.
+    ``names`` lists the words of a name with their replacements.
     """
     is_name = F.col("kind") == "name"
     title = F.regexp_extract("mention", rf"^(?:{_TITLE})\.?\x20", 0)
@@ -155,19 +159,26 @@ def replacements(mentions: DataFrame, key: str) -> DataFrame:
     given = is_name & (F.col("n") > 1) & (F.col("at") == 0)
     digits = F.regexp_replace("piece", r"\D", "")
     pieces = written(
-        pieces.withColumn("gender", F.when(given, F.coalesce("gender", F.lit("any"))).otherwise("any")).withColumn(
+        pieces.withColumn("gender", F.when(given, F.col("gender"))).withColumn(
             "value", F.when(F.col("kind").isin("phone", "card"), digits).otherwise(F.lower("piece"))
         ),
         "mentions",
     )
-    chosen = _surrogates(pieces.select("kind", "gender", "value").distinct(), key)
+    agreed = F.when(F.min("gender") == F.max("gender"), F.min("gender")).otherwise("any")
+    chosen = _surrogates(pieces.groupBy("kind", "value").agg(agreed.alias("gender")), key)
     surrogate = F.col("surrogate")
-    new = F.when(F.length(surrogate) == F.length("value"), _poured(F.col("piece"), surrogate)).otherwise(surrogate)
+    pours = (F.length(surrogate) == F.length("value")) & (F.col("kind") != "ip")
+    new = F.when(pours, _poured(F.col("piece"), surrogate)).otherwise(surrogate)
     return (
-        pieces.join(chosen, ["kind", "gender", "value"])
-        .groupBy("mention", "title")
-        .agg(F.array_sort(F.collect_list(F.struct("at", new.alias("new")))).alias("new"))
-        .select("mention", F.concat("title", F.array_join(F.col("new.new"), " ")).alias("replacement"))
+        pieces.drop("gender")
+        .join(chosen, ["kind", "value"])
+        .groupBy("mention", "title", "kind")
+        .agg(F.array_sort(F.collect_list(F.struct("at", "piece", new.alias("new")))).alias("new"))
+        .select(
+            "mention",
+            F.concat("title", F.array_join(F.col("new.new"), " ")).alias("replacement"),
+            F.when(is_name, F.transform("new", lambda x: F.struct(x["piece"].alias("piece"), x["new"].alias("new")))).alias("names"),
+        )
     )
 
 
@@ -176,35 +187,36 @@ def with_surrogates(docs: DataFrame, key: str, text_column: str = "text") -> Dat
 
     All rows and columns stay. Null and empty texts stay as they are with 0 places. The same key
     and corpus give the same surrogates; another key gives others. Repeated rows are treated alike.
-    An existing ``replaced`` column is overwritten.
+    An existing ``replaced`` column is overwritten. A person named with a title is also replaced where
+    the same text repeats the name, or a part of it, without one.
 
-    Only the values found are grouped and compared; texts are joined to the replacements for
-    their own content, by its hash.
+    The texts are written once with what was found in them. Those without personal data go straight
+    to the result; only the others are joined to their replacements.
     """
-    docs = docs.drop("replaced")
     text = F.col(text_column)
-    mentions = written(
-        docs.select(F.xxhash64(text).alias("content"), F.array_distinct(F.regexp_extract_all(text, F.lit(ANY), F.lit(0))).alias("found"))
-        .where(F.size("found") > 0)
-        .distinct()
-        .select("content", F.explode("found").alias("mention")),
-        "personal-data",
+    found = F.coalesce(F.regexp_extract_all(text, F.lit(ANY), F.lit(0)), F.array().cast("array<string>"))
+    docs = docs.drop("replaced")
+    searched = written(docs.withColumn("__found", found), "searched-texts")
+    private = searched.where(F.size("__found") > 0).withColumn("__content", F.md5(text))
+    mentions = written(private.select("__content", F.explode("__found").alias("mention")).distinct(), "personal-data")
+    known = mentions.join(written(replacements(mentions, key), "replacements"), "mention")
+    per_text = known.groupBy("__content").agg(
+        F.map_from_entries(F.collect_list(F.struct("mention", "replacement"))).alias("__new"),
+        F.array_distinct(F.flatten(F.collect_list("names"))).alias("__names"),
     )
-    known = mentions.join(written(replacements(mentions, key), "replacements"), "mention").distinct()
-    entry = F.struct("mention", "replacement")
-    per_text = written(
-        known.groupBy(F.col("content").alias("__content")).agg(F.map_from_entries(F.collect_set(entry)).alias("__new")), "replacements-by-text"
+    alone = lambda name: F.concat(F.lit(r"(?<![\p{L}'’-])"), name["piece"], F.lit(r"(?![\p{L}-])"))
+    between = F.transform(
+        F.split(text, ANY, -1), lambda part: F.aggregate("__names", part, lambda t, name: F.regexp_replace(t, alone(name), name["new"]))
     )
-    found = F.regexp_extract_all(text, F.lit(ANY), F.lit(0))
-    new = F.transform(found, lambda m: F.coalesce(F.try_element_at("__new", m), F.lit("")))
-    between = F.split(text, ANY, -1)
+    outside = F.array_join(F.split(text, ANY, -1), "\n")
+    repeated = F.aggregate("__names", F.lit(0), lambda n, name: n + F.regexp_count(outside, alone(name)))
+    new = F.transform("__found", lambda m: F.element_at("__new", m))
     rebuilt = F.array_join(F.flatten(F.zip_with(between, new, lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
-    hit = F.col("__new").isNotNull()
-    joined = docs.join(per_text, F.xxhash64(text) == F.col("__content"), "left")
-    return joined.select(
-        *(F.when(hit, rebuilt).otherwise(text).alias(c) if c == text_column else F.col(c) for c in docs.columns),
-        F.when(hit, F.size(found)).otherwise(0).cast("long").alias("replaced"),
-    )
+    # Counted before the text is replaced.
+    counted = private.join(per_text, "__content").withColumn("replaced", (F.size("__found") + repeated).cast("long"))
+    changed = counted.select(*(rebuilt.alias(c) if c == text_column else F.col(c) for c in docs.columns), "replaced")
+    clean = searched.where(F.size("__found") == 0)
+    return clean.select(*docs.columns, F.lit(0).cast("long").alias("replaced")).unionByName(changed)
 
 
 def documents_with_surrogates(spark: SparkSession, folder: str, key: str = "surrogate-key") -> DataFrame:
