@@ -47,6 +47,8 @@ NAME_WEIGHTS = {
 SENSITIVE = r"(?i)pass|pwd|secret|token|key|credential|bearer|auth"
 PLACEHOLDER = re.compile(r"(?i)^(?:x+|\*+|\.+|none|null|true|false|undefined|change_?me|example|your[_-].*|\$\{.*|<.*)$")
 MIN_LENGTH = 6
+# Joined constants are scored by so many characters at most.
+LONGEST = 4096
 MIN_SCORE = 1.2
 
 SPANS = "array<struct<kind:string,start:int,end:int,name:string,score:double>>"
@@ -74,31 +76,50 @@ def randomness(value: str) -> float:
     return min(1.0, -sum(c / n * math.log2(c / n) for c in Counter(value).values()) / 4)
 
 
+class Assigned(NamedTuple):
+    """The right side of an assignment: its text, the literals written there and the constants it refers to."""
+
+    text: str
+    places: list[tuple[int, int]]
+    constants: list[Assigned]
+
+
 def assigned_literals(text: str) -> Iterator[Span]:
-    """Literals whose target names are sensitive, constants followed from name to name."""
-    constants: dict[str, tuple[str, list[tuple[int, int]]]] = {}
+    """Literals whose target names are sensitive, constants followed from name to name.
+
+    A literal that reaches several such names counts for the one with the best score, the first of
+    equals. Each assignment is followed once, so constants that are joined again and again cost no more.
+    """
+    constants: dict[str, Assigned] = {}
+    sensitive: list[tuple[float, str, Assigned]] = []
     for pair in PAIR.finditer(text):
-        value, places = "", []
+        value = Assigned("", [], [])
         for part in OPERAND.finditer(text, *pair.span("value")):
-            word = part.group()
+            word, start, end = part.group(), *part.span()
             if word[0] in "\"'":
-                value += word[1:-1]
-                places.append((part.start() + 1, part.end() - 1))
+                word, start, end = word[1:-1], start + 1, end - 1
             elif word in constants:
-                value += constants[word][0]
-                places += constants[word][1]
-            else:
-                value += word
-                places.append(part.span())
+                value.constants.append(constants[word])
+                value = value._replace(text=(value.text + constants[word].text)[:LONGEST])
+                continue
+            value.places.append((start, end))
+            value = value._replace(text=(value.text + word)[:LONGEST])
         name = pair.group("name")
-        constants[name] = value, places
+        constants[name] = value
         weight = name_weight(name)
-        if weight and len(value) >= MIN_LENGTH and " " not in value and not PLACEHOLDER.match(value):
-            score = weight + randomness(value)
+        if weight and len(value.text) >= MIN_LENGTH and " " not in value.text and not PLACEHOLDER.match(value.text):
+            score = weight + randomness(value.text)
             if score >= MIN_SCORE:
-                for start, end in places:
-                    if end > start:
-                        yield Span("named", start, end, name, round(score, 6))
+                sensitive.append((score, name, value))
+    followed = set()
+    for score, name, value in sorted(sensitive, key=lambda found: -found[0]):
+        waiting = [value]
+        while waiting:
+            value = waiting.pop()
+            if id(value) not in followed:
+                followed.add(id(value))
+                waiting += value.constants
+                yield from (Span("named", start, end, name, round(score, 6)) for start, end in value.places if end > start)
 
 
 def secret_spans(text: str, named: bool = True) -> list[Span]:
@@ -107,10 +128,7 @@ def secret_spans(text: str, named: bool = True) -> list[Span]:
     found += [Span("access", *m.span()) for m in ACCESS.finditer(text)]
     found += [Span("hex", *m.span()) for m in HEX.finditer(text)]
     if named:
-        best: dict[tuple[int, int], Span] = {}
-        for span in assigned_literals(text):
-            best[span[1:3]] = max(best.get(span[1:3], span), span, key=lambda s: s.score)
-        found += best.values()
+        found += assigned_literals(text)
     order = (*PATTERN_KINDS, "named")
     return sorted(found, key=lambda s: (s.start, order.index(s.kind), s.end))
 
