@@ -1,6 +1,6 @@
 """DataFrame operators that Spark does not offer as a single call."""
 
-from loglens.operators.aggregates import geometric_mean, register_geometric_mean
+from loglens.operators.aggregates import geometric_mean, geometric_mean_call, register_geometric_mean
 from loglens.operators.asof_join import asof_join
 from loglens.operators.lookup import dictionary_lookup
 from loglens.operators.range_join import (
@@ -29,6 +29,7 @@ __all__ = [
     "dictionary_lookup",
     "expand_ranges",
     "geometric_mean",
+    "geometric_mean_call",
     "global_position",
     "overlapping_ranges",
     "plan_from_stats",

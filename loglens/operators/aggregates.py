@@ -13,30 +13,17 @@ by ``abs``, so zeros and negatives are counted alongside:
 
 :func:`geometric_mean` builds this from built-in aggregates, so Spark runs it
 with partial (map-side) aggregation and a hot group costs nothing extra.
-:func:`register_geometric_mean` exposes the same result to SQL as
-user-defined aggregates, split into an update step run per (group, input
-partition) and a merge step run per group, so no task ever holds a whole
-group's values.
+:func:`register_geometric_mean` gives SQL a function of such totals, so that a statement runs the
+same built-in aggregates.
 """
 
 from __future__ import annotations
 
-import sys
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
 
 from loglens.functions.fields import _col
 
-# Ship the Python aggregates below to workers by value, so executors need not
-# have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def _mean_of_totals(n: Column, zeros: Column, negatives: Column, log_sum: Column, largest: Column) -> Column:
     return (
@@ -74,57 +61,27 @@ def geometric_mean_from_totals(totals: str) -> Column:
     return _mean_of_totals(**merged, largest=F.max(f"{totals}.largest"))
 
 
-# Positions in the partial state array of the SQL form.
-_N, _ZEROS, _NEG, _LOGSUM, _LAST = range(5)
-
-
-@pandas_udf(T.ArrayType(T.DoubleType()))
-def geomean_update(values: pd.Series) -> list:
-    """Partial state of one sub-group: [n, zeros, negatives, sum ln|x|, last value]."""
-    v = values.dropna().to_numpy(dtype="float64")
-    nonzero = v[v != 0]
-    last = float(v[-1]) if len(v) else float("nan")
-    return [
-        float(len(v)),
-        float((v == 0).sum()),
-        float((v < 0).sum()),
-        float(np.log(np.abs(nonzero)).sum()),
-        last,
-    ]
-
-
-def _merge(states: pd.Series) -> tuple[float, float, float, float, float]:
-    arr = np.array([s for s in states if s is not None], dtype="float64").reshape(-1, 5)
-    n = arr[:, _N].sum()
-    last = float("nan")
-    if n == 1:
-        last = float(arr[arr[:, _N] == 1][0, _LAST])
-    return n, arr[:, _ZEROS].sum(), arr[:, _NEG].sum(), arr[:, _LOGSUM].sum(), last
-
-
-@pandas_udf(T.DoubleType())
-def geomean_value(states: pd.Series) -> float:
-    """Geometric mean from partial states."""
-    n, zeros, negatives, log_sum, last = _merge(states)
-    if n == 0:
-        return None
-    if zeros > 0:
-        return 0.0
-    if n == 1:
-        return last
-    if negatives % 2 == 1:
-        return float("nan")
-    return float(np.exp(log_sum / n))
-
-
-@pandas_udf(T.LongType())
-def geomean_count(states: pd.Series) -> int:
-    """Number of values behind partial states."""
-    return int(_merge(states)[0])
-
-
-def register_geometric_mean(spark: SparkSession, prefix: str = "geomean") -> None:
-    """Register ``<prefix>_update``, ``<prefix>_value`` and ``<prefix>_count`` for SQL."""
-    spark.udf.register(f"{prefix}_update", geomean_update)
-    spark.udf.register(f"{prefix}_value", geomean_value)
-    spark.udf.register(f"{prefix}_count", geomean_count)
+# Finishes the totals of a group; NULL for one without values.
+GEOMETRIC_MEAN_FUNCTION_SQL = """
+CREATE OR REPLACE TEMPORARY FUNCTION {name}(
+  v STRUCT<n: BIGINT, zeros: BIGINT, negatives: BIGINT, log_sum: DOUBLE, largest: DOUBLE>)
+RETURNS DOUBLE
+RETURN CASE WHEN v.n = 0 THEN NULL
+            WHEN v.zeros > 0 THEN 0D
+            WHEN v.n = 1 THEN v.largest
+            WHEN v.negatives % 2 = 1 THEN double('NaN')
+            ELSE exp(v.log_sum / v.n) END
+"""
+
+
+def register_geometric_mean(spark: SparkSession, name: str = "geometric_mean") -> None:
+    """Register the SQL function ``name``, to be called as :func:`geometric_mean_call` writes it."""
+    spark.sql(GEOMETRIC_MEAN_FUNCTION_SQL.format(name=name))
+
+
+def geometric_mean_call(name: str, value: str) -> str:
+    """SQL text that aggregates the expression ``value`` with the registered function ``name``."""
+    return (
+        f"{name}(named_struct('n', count({value}), 'zeros', count_if({value} = 0), 'negatives', count_if({value} < 0), "
+        f"'log_sum', sum(ln(abs(nullif({value}, 0)))), 'largest', CAST(max({value}) AS DOUBLE)))"
+    )

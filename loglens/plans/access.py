@@ -41,8 +41,10 @@ from loglens.functions.fields import (
 from loglens.functions.ipv4 import MAX_IPV4, long_to_ipv4, with_ipv4_number
 from loglens.operators.aggregates import (
     geometric_mean,
+    geometric_mean_call,
     geometric_mean_from_totals,
     geometric_mean_totals,
+    register_geometric_mean,
 )
 from loglens.operators.range_join import (
     MAX_BROADCAST_ROWS,
@@ -421,31 +423,24 @@ def latency_quantiles_by_site(access: DataFrame, accuracy: int = 10000) -> DataF
 
 # Partial states per (site, input partition), merged per site, so no task holds a whole site.
 LATENCY_GEOMEAN_BY_SITE_SQL = """
-WITH partial AS (
-  SELECT site, geomean_update(latency_ms) AS state
-  FROM {view}
-  GROUP BY site, spark_partition_id()
-)
-SELECT site, geomean_value(state) AS geomean_latency, geomean_count(state) AS n_values
-FROM partial
-GROUP BY site
+SELECT site, {geometric_mean} AS geomean_latency, count(latency_ms) AS n_values
+FROM {view} GROUP BY site
 """
 
 
-def latency_geomean_by_site_sql(access: DataFrame, view: str = "site_latency") -> DataFrame:
-    """The per-site geometric mean through SQL and the registered geometric-mean aggregates."""
-    from loglens.operators.aggregates import register_geometric_mean
-
+def latency_geomean_by_site_sql(access: DataFrame, view: str = "site_latency", function: str = "geometric_mean") -> DataFrame:
+    """The per-site geometric mean through SQL and the registered geometric-mean function."""
     spark = access.sparkSession
-    register_geometric_mean(spark)
+    register_geometric_mean(spark, function)
     access_fields(access).where(F.col("n_fields") >= 3).select("site", "latency_ms").createOrReplaceTempView(view)
-    return spark.sql(LATENCY_GEOMEAN_BY_SITE_SQL.format(view=view))
+    return spark.sql(LATENCY_GEOMEAN_BY_SITE_SQL.format(view=view, geometric_mean=geometric_mean_call(function, "latency_ms")))
 
 
-# Hits per region through the registered lookup function, over named views.
+# Hits per region through the registered lookup function, over named views. Hits are counted per
+# address first, so that a busy address is looked up once.
 HITS_BY_REGION_FUNCTION_SQL = """
-SELECT region, count(*) AS counts
-FROM (SELECT {function}(ip_num) AS region FROM {view})
+SELECT region, sum(hits) AS counts
+FROM (SELECT {function}(ip_num) AS region, hits FROM (SELECT ip_num, count(*) AS hits FROM {view} GROUP BY ip_num))
 GROUP BY region
 ORDER BY counts DESC, region
 """

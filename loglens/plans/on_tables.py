@@ -298,8 +298,15 @@ def students_sorted_custom(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_json_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed records from JSON text rows; rows that are not valid JSON give none."""
-    return records.parse_json_records(_json(spark, folder))
+    """Typed records from JSON text rows; rows that are not valid JSON are written to a folder of their own."""
+    values = _json(spark, folder)
+    records.rejected_json(values).write.parquet(new_folder(spark, "json_rejected"))
+    return records.parse_json_records(values)
+
+
+def json_field_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The fields that the JSON records really hold, with their types and how many records have them."""
+    return records.field_report(_json(spark, folder))
 
 
 def json_records_to_parquet(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,12 @@ or written to and read back from files.
 
 from __future__ import annotations
 
+import json
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -144,15 +150,30 @@ def _typed(doc: Column, path: str, dtype: T.DataType) -> Column:
     return F.when(ok, F.try_variant_get(value, "$", dtype.simpleString()))
 
 
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """The session with another setting, which expressions take over when they are built."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def json_documents(values: DataFrame, value: str = "value") -> DataFrame:
     """``value`` with ``doc``, its parse as VARIANT (NULL when not valid JSON).
 
     The parser ignores what follows a document. Parsed as the first of two array elements, a
-    document with anything after it is invalid or makes the array longer.
+    document with anything after it is invalid or makes the array longer. Where an object repeats
+    a name, its last value counts.
     """
     framed = F.try_parse_json(F.concat(F.lit("["), F.trim(F.col(value)), F.lit(",0]")))
+    with _setting(values.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
+        values = values.select(F.col(value).alias("value"), framed.alias("__framed"))
+    framed = F.col("__framed")
     alone = F.size(F.try_variant_get(framed, "$", "array<variant>")) == 2
-    return values.select(F.col(value).alias("value"), F.when(alone, F.try_variant_get(framed, "$[0]", "variant")).alias("doc"))
+    return values.select("value", F.when(alone, F.try_variant_get(framed, "$[0]", "variant")).alias("doc"))
 
 
 def _objects(docs: DataFrame) -> DataFrame:
@@ -205,6 +226,53 @@ def json_records_to_parquet(
     return read_accepted(values.sparkSession, output, rows.select(*schema.fieldNames()))
 
 
+_JSON_TYPES = {dict: "object", list: "array", str: "string", bool: "boolean", int: "number", float: "number", type(None): "null"}
+
+
+def _not_json(name: str) -> None:
+    raise ValueError(f"{name} is not JSON")
+
+
+def _fields_of(record: dict) -> set[tuple[str, str]]:
+    """Every path of a record with the type of its value there."""
+    found, waiting = set(), list(record.items())
+    while waiting:
+        path, value = waiting.pop()
+        found.add((path, _JSON_TYPES[type(value)]))
+        if isinstance(value, dict):
+            waiting += ((f"{path}.{name}", inner) for name, inner in value.items())
+        elif isinstance(value, list):
+            waiting += ((f"{path}[]", inner) for inner in value)
+    return found
+
+
+def _count_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    decoder = json.JSONDecoder(parse_constant=_not_json)
+    for batch in batches:
+        counts: Counter = Counter()
+        for text in batch.column("value").to_pylist():
+            try:
+                document = decoder.decode(text or "")
+            except (ValueError, RecursionError):
+                continue
+            for record in document if isinstance(document, list) else [document]:
+                if isinstance(record, dict):
+                    counts.update(_fields_of(record))
+        rows = [{"path": path, "type": kind, "n": n} for (path, kind), n in counts.items()]
+        yield pa.RecordBatch.from_pylist(rows, pa.schema([("path", pa.string()), ("type", pa.string()), ("n", pa.int64())]))
+
+
+def field_report(values: DataFrame) -> DataFrame:
+    """Which fields JSON records hold: ``path, type, records``, the last counting records with such a value.
+
+    Records are objects, alone or directly in an array. A nested field's path is ``outer.inner``, that
+    of an array's elements ``array[]``. Where an object repeats a name, the last value counts. Rows
+    that are no valid JSON, or nested beyond some thousand levels, are skipped; repeated rows count each time.
+    """
+    partial = values.select("value").mapInArrow(_count_fields, "path string, type string, n long")
+    return partial.groupBy("path", "type").agg(F.sum("n").alias("records"))
+
+
 # ---------------------------------------------------------------- members
 
 # What a feed of records can change in the member table, with the id that finds the member.

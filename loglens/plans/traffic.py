@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loglens.operators.aggregates import geometric_mean_call, register_geometric_mean
 from loglens.operators.asof_join import asof_join
 from loglens.plans.access import (
     ACCESS_FIELDS,
@@ -126,27 +127,13 @@ def exact_latency_quantiles(access: DataFrame) -> DataFrame:
     )
 
 
-# The geometric mean from built-in aggregates of its values (see loglens.operators.aggregates).
-GEOMETRIC_MEAN_FUNCTION_SQL = """
-CREATE OR REPLACE TEMPORARY FUNCTION {name}(
-  v STRUCT<n: BIGINT, zeros: BIGINT, negatives: BIGINT, log_sum: DOUBLE, largest: DOUBLE>)
-RETURNS DOUBLE
-RETURN CASE WHEN v.n = 0 THEN NULL
-            WHEN v.zeros > 0 THEN 0D
-            WHEN v.n = 1 THEN v.largest
-            WHEN v.negatives % 2 = 1 THEN double('NaN')
-            ELSE exp(v.log_sum / v.n) END
-"""
-
 # Requests, errors and latency per site and hour (level 0), per site (1) and overall (2).
 SITE_HOUR_REPORT_SQL = """
 SELECT CAST(grouping(site) + grouping(hour) AS INT) AS level, site, hour,
        count(*) AS requests,
        count_if(status BETWEEN 500 AND 599) AS server_errors,
        count(latency_ms) AS n_values,
-       {function}(named_struct(
-         'n', count(latency_ms), 'zeros', count_if(latency_ms = 0), 'negatives', count_if(latency_ms < 0),
-         'log_sum', sum(ln(abs(nullif(latency_ms, 0)))), 'largest', max(latency_ms))) AS geomean_latency
+       {geometric_mean} AS geomean_latency
 FROM {view}
 GROUP BY ROLLUP (site, hour)
 """
@@ -162,8 +149,8 @@ def site_hour_report(access: DataFrame, view: str = "site_hours", function: str
     spark = access.sparkSession
     lines = access_fields(access).where((F.col("n_fields") >= ACCESS_FIELDS) & F.col("ts").isNotNull())
     lines.select("site", utc_hour("ts").alias("hour"), "status", "latency_ms").createOrReplaceTempView(view)
-    spark.sql(GEOMETRIC_MEAN_FUNCTION_SQL.format(name=function))
-    return spark.sql(SITE_HOUR_REPORT_SQL.format(view=view, function=function))
+    register_geometric_mean(spark, function)
+    return spark.sql(SITE_HOUR_REPORT_SQL.format(view=view, geometric_mean=geometric_mean_call(function, "latency_ms")))
 
 
 # ---------------------------------------------------------------- rules
@@ -233,7 +220,7 @@ def compact_ip_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
-_HITS_SQL = f"""
+HITS_SQL = f"""
 hits AS (
   SELECT f, f[3] AS site, {LATENCY_SQL} AS latency_ms,
          CASE WHEN regexp_full_match(f[1], '[0-9]{{17}}')
@@ -248,7 +235,7 @@ visitors AS (
 )
 """
 VISIT_SESSIONS_SQL = f"""
-WITH {_HITS_SQL}, steps AS (
+WITH {HITS_SQL}, steps AS (
   SELECT ip_num, ts, f[3] || f[4] AS page,
          coalesce(ts - lag(ts) OVER (PARTITION BY ip_num ORDER BY ts) > INTERVAL 30 MINUTE, true) AS starts
   FROM visitors WHERE len(f) >= 4
@@ -262,28 +249,28 @@ SELECT ip_num, started, ended, count(*) AS hits,
 FROM bounds GROUP BY ip_num, visit, started, ended
 """
 LATEST_MESSAGE_PER_HIT_SQL = f"""
-WITH {_HITS_SQL}, messages AS (
+WITH {HITS_SQL}, messages AS (
   SELECT "timestamp", max((topic, "partition", "offset")) AS m FROM topic_messages GROUP BY "timestamp"
 )
 SELECT array_to_string(f, '|') AS line, ts AS time, m[1] AS topic, m[2] AS "partition", m[3] AS "offset", "timestamp"
 FROM (SELECT f, ts FROM hits WHERE ts IS NOT NULL) ASOF LEFT JOIN messages ON ts >= "timestamp"
 """
 VISITOR_RETENTION_BY_SITE_SQL = f"""
-WITH {_HITS_SQL}, days AS (SELECT DISTINCT site, ip_num, CAST(ts AS DATE) AS day FROM visitors WHERE len(f) >= 3),
+WITH {HITS_SQL}, days AS (SELECT DISTINCT site, ip_num, CAST(ts AS DATE) AS day FROM visitors WHERE len(f) >= 3),
 firsts AS (SELECT *, min(day) OVER (PARTITION BY site, ip_num) AS cohort_day FROM days),
 cohorts AS (SELECT site, cohort_day, CAST(day - cohort_day AS INT) AS days_after, count(*) AS visitors FROM firsts GROUP BY ALL)
 SELECT c.*, c.visitors / z.visitors AS share
 FROM cohorts c JOIN cohorts z ON z.site = c.site AND z.cohort_day = c.cohort_day AND z.days_after = 0
 """
 EXACT_LATENCY_QUANTILES_BY_SITE_SQL = f"""
-WITH {_HITS_SQL}, v AS (
+WITH {HITS_SQL}, v AS (
   SELECT site, list_sort(list(latency_ms) FILTER (WHERE latency_ms IS NOT NULL)) AS v FROM hits WHERE len(f) >= 3 GROUP BY site
 )
 SELECT site, coalesce(len(v), 0) AS n_values, v[(len(v) + 1) // 2] AS median_latency, v[(len(v) * 95 + 99) // 100] AS p95_latency
 FROM v
 """
 SITE_HOUR_REPORT_REFERENCE_SQL = f"""
-WITH {_HITS_SQL}, t AS (
+WITH {HITS_SQL}, t AS (
   SELECT site, date_trunc('hour', ts) AS hour, latency_ms,
          CASE WHEN regexp_full_match(f[7], '-?[0-9]+') THEN TRY_CAST(f[7] AS INT) END AS status
   FROM hits WHERE len(f) >= 9 AND ts IS NOT NULL

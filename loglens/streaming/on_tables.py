@@ -32,21 +32,20 @@ from loglens.workspace import new_folder
 
 # Run until everything present is processed, then stop.
 UNTIL_CAUGHT_UP = {"availableNow": True}
+# Files in one micro-batch at most.
+MAX_FILES = 1000
 # Topics consumed by the message-forwarding and decoding jobs.
 TEXT_TOPICS = ["text_lines", "text_lines_backfill"]
 
 
 def table_stream(
-    spark: SparkSession, folder: str, name: str, schema: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, folder: str, name: str, schema: str, max_files_per_trigger: int = MAX_FILES
 ) -> DataFrame:
     """Table ``name`` of ``folder`` as a file stream: the file ``<name>.parquet``, or the files in that folder.
 
-    ``max_files_per_trigger`` bounds each micro-batch when a large backlog is
-    waiting; by default one batch takes every file present.
+    ``max_files_per_trigger`` bounds each micro-batch when a large backlog is waiting.
     """
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
     # As a pattern the path may name a single file as well as a folder.
     return reader.parquet(f"{folder.rstrip('/')}/{{{name}}}.parquet")
 

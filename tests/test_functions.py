@@ -137,26 +137,15 @@ def test_geometric_mean_rules(spark):
     assert got["ten"] == pytest.approx(3628800 ** 0.1)
 
 
-def test_geometric_mean_sql_aggregates_match(spark):
-    from loglens.operators import register_geometric_mean
+def test_geometric_mean_in_sql(spark):
+    from loglens.operators import geometric_mean_call, register_geometric_mean
 
-    register_geometric_mean(spark)
+    register_geometric_mean(spark, "gm")
     rows = [("a", 1.0), ("a", 2.0), ("a", 4.0), ("b", -2.0), ("b", -8.0), ("c", 0.0), ("c", 5.0), ("d", -3.0), ("e", None)]
     spark.createDataFrame(rows, "g string, x double").repartition(3).createOrReplaceTempView("gm_input")
-    got = {
-        r.g: (r.m, r.n)
-        for r in spark.sql(
-            """
-            WITH p AS (SELECT g, geomean_update(x) AS s FROM gm_input GROUP BY g, spark_partition_id())
-            SELECT g, geomean_value(s) AS m, geomean_count(s) AS n FROM p GROUP BY g
-            """
-        ).collect()
-    }
-    assert got["a"][0] == pytest.approx(2.0) and got["a"][1] == 3
-    assert got["b"][0] == pytest.approx(4.0)
-    assert got["c"] == (0.0, 2)
-    assert got["d"] == (-3.0, 1)
-    assert got["e"] == (None, 0)
+    got = {r.g: r.m for r in spark.sql(f"SELECT g, {geometric_mean_call('gm', 'x')} AS m FROM gm_input GROUP BY g").collect()}
+    assert got.pop("a") == pytest.approx(2.0) and got.pop("b") == pytest.approx(4.0)
+    assert got == {"c": 0.0, "d": -3.0, "e": None}
 
 
 def test_nth_field_equals_split_field(spark):

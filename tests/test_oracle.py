@@ -2,7 +2,7 @@
 
 import pytest
 
-from loglens.plans import access, on_tables, records, traffic, visitor_sketches, visits, words
+from loglens.plans import access, on_tables, records, traffic, usage, visitor_sketches, visits, words
 from loglens.streaming import on_tables as streams
 from tests.oracle import assert_same
 
@@ -74,6 +74,8 @@ CASES = [
     (traffic.latest_message_per_hit, traffic.LATEST_MESSAGE_PER_HIT_SQL),
     (visitor_sketches.rolling_visitors_by_site, visitor_sketches.ROLLING_VISITORS_BY_SITE_SQL),
     (on_tables.frequent_word_pairs, words.FREQUENT_WORD_PAIRS_SQL),
+    (usage.peak_concurrency_by_site, usage.PEAK_CONCURRENCY_BY_SITE_SQL),
+    (usage.purchase_funnel_by_site, usage.PURCHASE_FUNNEL_BY_SITE_SQL),
     (traffic.visitor_retention_by_site, traffic.VISITOR_RETENTION_BY_SITE_SQL),
     (traffic.exact_latency_quantiles_by_site, traffic.EXACT_LATENCY_QUANTILES_BY_SITE_SQL),
     (traffic.site_hour_report_sql, traffic.SITE_HOUR_REPORT_REFERENCE_SQL),

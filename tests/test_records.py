@@ -172,3 +172,31 @@ def test_student_parse_equals_its_rules(spark):
             assert (r.id, r.name, r.age, r.score) == student_model(r.value), r.value
 
     check()
+
+
+def test_objects_with_a_repeated_name_are_kept_and_the_session_is_left_alone(spark, scratch):
+    # Made-up records: the last value of a repeated name counts.
+    values = spark.createDataFrame([('{"id":1,"id":2,"name":"a"}',), ('[{"id":3,"id":"x"}]',), ('{"id":4',)], "value string")
+    setting = "spark.sql.variant.allowDuplicateKeys"
+    before = spark.conf.get(setting)
+    want = [(2, "a"), (None, None)]
+    ids = lambda df: sorted(((r.id, r.name) for r in df.select("id", "name").collect()), key=repr)
+    assert ids(records.parse_json_records(values)) == want
+    assert ids(records.json_records_to_parquet(values, os.path.join(scratch, "out"))) == want
+    members = spark.createDataFrame([], "id long, name string, age int, country string")
+    merged = records.merge_records_into_members(values, members, os.path.join(scratch, "feed"), os.path.join(scratch, "aside"))
+    assert ids(merged) == [(2, "a")]
+    assert [r.value for r in records.rejected_json(values).collect()] == ['{"id":4'] and spark.conf.get(setting) == before
+
+
+def test_field_report_counts_records_once_per_path_and_type(spark):
+    # Made-up feed with nested, repeated and invalid values.
+    feed = [
+        ' {"a":1,"a":"x","tags":["t",2,"u",[true]],"p":{"q":null,"é":{}}} ', '[{"a":2.5},3,[{"a":1}],{"a":"\\u0041"}]',
+        '{"a":NaN}', '{"a":1} x', "", None, "7", '{"tags":[]}',
+    ]
+    got = {(r.path, r.type): r.records for r in records.field_report(spark.createDataFrame([(v,) for v in feed], "value string")).collect()}
+    assert got == {
+        ("a", "string"): 2, ("a", "number"): 1, ("tags", "array"): 2, ("tags[]", "string"): 1, ("tags[]", "number"): 1, ("tags[]", "array"): 1,
+        ("tags[][]", "boolean"): 1, ("p", "object"): 1, ("p.q", "null"): 1, ("p.é", "object"): 1,
+    }

@@ -5,7 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from loglens.plans import records, traffic
+from loglens.plans import records, traffic, usage
 
 
 def log(spark, *hits):
@@ -53,7 +53,7 @@ def test_rules_merge_when_they_touch_or_nest_within_and_across_blocks(spark):
 
 def test_reports_of_an_empty_log(spark):
     nothing = spark.createDataFrame([], "line string")
-    for report in (traffic.sessions, traffic.retention_by_site, traffic.exact_latency_quantiles, traffic.compact_rules):
+    for report in (traffic.sessions, traffic.retention_by_site, traffic.exact_latency_quantiles, traffic.compact_rules, usage.peak_concurrency, usage.purchase_funnel):
         assert report(nothing).count() == 0
 
 
@@ -71,3 +71,26 @@ def test_merging_a_feed_twice_changes_nothing_and_sets_faulty_records_aside(spar
     assert sorted(map(tuple, merge(once, 2).collect())) == want
     aside = spark.read.parquet(os.path.join(scratch, "aside1")).groupBy("reason").agg(F.count("*").alias("n"))
     assert {r.reason: r.n for r in aside.collect()} == {"contradictory": 2, "no integer id": 1, "not JSON": 2}
+
+
+def test_requests_that_only_touch_are_not_in_progress_together(spark):
+    access = log(
+        spark,
+        ("100000000", "x", "/", "10.5"), ("100000010", "x", "/", "0.5"), ("100000010", "x", "/", "0"), ("100000011", "x", "/", "7200000"),
+        ("115959000", "x", "/", "1"), ("100000000", "x", "/", "-"), ("100000000", "x", "/", "-5"),
+    )
+    at = datetime.datetime(2026, 3, 2, 10, 0, 0, 10_000)
+    assert [tuple(r) for r in usage.peak_concurrency(access).collect()] == [("s", 5, 2, at)]
+    assert [tuple(r) for r in usage.peak_concurrency(log(spark, ("100000000", "x", "/", "0"))).collect()] == [("s", 1, 0, None)]
+
+
+def test_a_funnel_needs_its_steps_in_order_within_one_visit(spark):
+    search, item, cart = "/search?q=1", "/item.php?id=1", "/api/v2/cart/add"
+    access = log(
+        spark,
+        ("100000000", "0.0.0.1", item, "1"), ("100000001", "0.0.0.1", search, "1"), ("100000002", "0.0.0.1", cart, "1"),
+        ("100000003", "0.0.0.1", item, "1"), ("100000003", "0.0.0.1", cart, "1"),
+        ("100000000", "0.0.0.2", search, "1"), ("101500000", "0.0.0.2", item, "1"), ("104500000", "0.0.0.2", cart, "1"), ("104500000", "0.0.0.2", cart, "1"),
+        ("110000000", "0.0.0.3", search, "1"), ("110000000", "0.0.0.3", item, "1"), ("114000000", "0.0.0.3", item, "1"),
+    )
+    assert [tuple(r) for r in usage.purchase_funnel(access).collect()] == [("s", 4, 3, 2, 1)]
