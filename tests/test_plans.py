@@ -60,7 +60,7 @@ def test_scans_read_only_needed_columns(spark, tiny):
     assert "PushedFilters: [IsNotNull(country)]" in plan
 
 
-def test_python_runs_only_in_the_sql_callable_aggregate(spark, tiny):
+def test_log_jobs_run_without_python(spark, tiny):
     python_nodes = ("EvalPython", "AggregatePython", "AggregateInPandas", "InPandas")
     for job in [
         on_tables.hits_by_region,
@@ -70,12 +70,12 @@ def test_python_runs_only_in_the_sql_callable_aggregate(spark, tiny):
         on_tables.tokenize,
         on_tables.parse_json_records,
         on_tables.students_sorted,
+        on_tables.latency_geomean_by_site_sql,
     ]:
         plan = plan_of(job(spark, tiny))
         assert not any(node in plan for node in python_nodes), job.__name__
     by_function = plan_of(on_tables.hits_by_region_sql_function(spark, tiny))
     assert "Python" not in by_function and "NestedLoop" not in by_function and "Cartesian" not in by_function
-    assert "AggregatePython" in plan_of(on_tables.latency_geomean_by_site_sql(spark, tiny))
 
 
 def test_unbroadcast_range_join_is_salted_shuffle_join(spark):
