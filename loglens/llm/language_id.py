@@ -56,6 +56,22 @@ def letter_triples(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return bucket[keep].astype(np.int64), row[:-2][keep]
 
 
+def sampled_ids(ids: DataFrame, texts: int) -> DataFrame:
+    """The ``texts`` ids of smallest hash per language of ``ids (language, id)``, repeats counting once.
+
+    No task orders all ids of a common language: those whose hash lies in twice the share that is
+    wanted are more than enough, and only they are ordered.
+    """
+    ids = ids.distinct()
+    share = 2 * texts / F.count(F.lit(1))
+    # Where there are few ids, all of them are ordered.
+    shares = ids.groupBy("language").agg(F.when(F.count(F.lit(1)) > 4 * texts, share).otherwise(1.0).alias("share"))
+    hashed = ids.join(shares, "language").withColumn("hash", F.xxhash64("id"))
+    low = hashed.where(F.col("hash").cast("double") <= F.col("share") * 2.0**64 - 2.0**63)
+    place = F.row_number().over(Window.partitionBy("language").orderBy("hash", "id"))
+    return low.withColumn("place", place).where(F.col("place") <= texts).select("language", "id")
+
+
 def train(labelled: DataFrame, texts: int = TRAINING_TEXTS) -> LanguageModel:
     """Fit triple probabilities on at most ``texts`` ids per language of ``labelled (id, text, language)``.
 
@@ -64,8 +80,7 @@ def train(labelled: DataFrame, texts: int = TRAINING_TEXTS) -> LanguageModel:
     text or language are left out; with no row at all the model knows no language.
     """
     usable = labelled.where("text is not null and language is not null")
-    place = F.row_number().over(Window.partitionBy("language").orderBy(F.xxhash64("id"), "id"))
-    ids = written(usable.select("language", "id").distinct().withColumn("place", place).where(F.col("place") <= texts).drop("place"), "language-sample")
+    ids = written(sampled_ids(usable.select("language", "id"), texts), "language-sample")
     sample = usable.join(ids, ["language", "id"], "left_semi")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,7 +192,7 @@ def identify_document_languages(docs: DataFrame) -> DataFrame:
     """Languages of ``docs (doc_id, text, lang, source)``; ``lang`` only trains the model."""
     model = train(docs.select(F.col("doc_id").alias("id"), "text", F.col("lang").alias("language")))
     nothing = F.lit(None).cast("string")
-    markup = F.regexp_extract(F.substring("text", 1, 1000), r"(?i)<html[^>]*\slang=[\"']?([a-z]+)", 1)
+    markup = F.regexp_extract("text", r"(?i)<html[^>]*\slang=[\"']?([a-z]+)", 1)
     texts = docs.select(F.col("doc_id").alias("id"), "text", markup.alias("markup"), nothing.alias("address"), F.col("source").alias("host"))
     return identify_languages(texts, model)
 
