@@ -192,7 +192,8 @@ def identify_document_languages(docs: DataFrame) -> DataFrame:
     """Languages of ``docs (doc_id, text, lang, source)``; ``lang`` only trains the model."""
     model = train(docs.select(F.col("doc_id").alias("id"), "text", F.col("lang").alias("language")))
     nothing = F.lit(None).cast("string")
-    markup = F.regexp_extract("text", r"(?i)<html[^>]*\slang=[\"']?([a-z]+)", 1)
+    # Most texts hold no markup at all, which is seen without decoding them.
+    markup = F.when(F.contains("text", F.lit("<")), F.regexp_extract("text", r"(?i)<html[^>]*\slang=[\"']?([a-z]+)", 1))
     texts = docs.select(F.col("doc_id").alias("id"), "text", markup.alias("markup"), nothing.alias("address"), F.col("source").alias("host"))
     return identify_languages(texts, model)
 
