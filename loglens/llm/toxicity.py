@@ -1,11 +1,15 @@
 """Toxicity of whole texts from a string-kernel support vector machine.
 
-The kernel compares two words by the letter subsequences they share, gaps allowed and discounted,
-so ``id-iot``, ``idxiot`` and ``i d i o t`` stay close to the insult they hide. A Nyström map over
-landmark words turns it into a small vector per word. The machine learns from sentences whose
-documents are labelled: a toxic sentence counts through its most telling word, a clean one through
-every word. A text is judged by its worst word and by how many and how large a share of its words
-fall on the toxic side, on a scale fitted to the labels.
+The kernel of two sentences adds up how alike their words are, each with each. Two words are alike
+by the letter subsequences they share, gaps allowed and discounted, so ``id-iot``, ``idxiot`` and
+``i d i o t`` stay close to the insult they hide. A Nyström map over landmark words turns every
+sentence into a small vector.
+
+Labels are known for documents, not for their sentences. The machine is first trained on all
+sentences under the label of their document; then, in turns, a toxic document speaks only through
+the sentences that the machine finds toxic, its worst one at least, and the machine is trained
+again. A text is judged by its worst sentence and by how many and how large a share of its
+sentences fall on the toxic side, on a scale fitted to the labels.
 """
 
 from __future__ import annotations
@@ -24,23 +28,27 @@ from loglens.llm.shingles import Places, Words, located_words, slices
 from loglens.llm.storage import written
 from loglens.sources.tables import read_table
 
-TOXIC_TEXTS = 4000
-CLEAN_TEXTS = 8000
-TOXIC_LANDMARKS = 128
-CLEAN_LANDMARKS = 32
-CLEAN_WORDS = 20000
-# A word tells toxic sentences if chance would give none of 50,000 words its counts.
-EVIDENCE = math.log(5e4)
+TOXIC_TEXTS = 1000
+CLEAN_TEXTS = 4000
+# At most so many sentences of either label train the machine.
+SENTENCES = 40000
+SENTENCE_WORDS = 32
+TOXIC_LANDMARKS = 256
+CLEAN_LANDMARKS = 64
+TURNS = 5
+RIDGE = 3e-5
 DECAY = 0.7
 SPAN = 5
 POWER = 3
 LONGEST = 20
 _LETTERS = 32
 _CODES = _LETTERS**3
+_SENTENCE_END = r"[.!?]+(\s|$)"
 # Everything but letters and white space; inside a word it hides letters.
 _FILLING = r"[^\p{L}\s]+"
 THRESHOLD = 0.7
 REMEMBERED_WORDS = 1 << 21
+_AT_ONCE = 128
 
 
 def _letters(data: np.ndarray) -> np.ndarray:
@@ -70,11 +78,15 @@ def subsequences(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _as_letters(words: list[str]) -> list[np.ndarray]:
-    return [_letters(np.frombuffer(w.encode()[:LONGEST], np.uint8)) for w in words]
+    """Letter numbers of each word between two zeros, which mark where it begins and ends."""
+    return [np.pad(_letters(np.frombuffer(w.encode()[:LONGEST], np.uint8)), 1) for w in words]
 
 
 class ToxicityModel(NamedTuple):
-    """``table`` holds each landmark's subsequence weights; ``plane`` the machine's weights on kernels."""
+    """``table`` holds each landmark's subsequence weights; ``plane`` the machine's weights on kernels.
+
+    A sentence's margin is the sum of its words' values and ``offset``.
+    """
 
     table: np.ndarray
     plane: np.ndarray
@@ -89,8 +101,9 @@ class ToxicityModel(NamedTuple):
         out = np.einsum("wt,wtl->wl", weights.astype(np.float32), self.table[codes], optimize=False)
         return out**POWER
 
-    def margins(self, words: np.ndarray) -> np.ndarray:
-        return np.concatenate([self.kernels(words[a : a + 512]) @ self.plane for a in range(0, len(words), 512)]) + self.offset
+    def values(self, words: np.ndarray) -> np.ndarray:
+        """What each word adds to the margin of its sentence."""
+        return np.concatenate([self.kernels(words[a : a + _AT_ONCE]) @ self.plane for a in range(0, len(words), _AT_ONCE)])
 
     def scores(self, signals: np.ndarray) -> np.ndarray:
         return _logistic(signals @ np.array(self.scale))
@@ -108,38 +121,49 @@ def _landmark_table(landmarks: list[str]) -> np.ndarray:
     return table
 
 
-def train_machine(toxic: dict[str, float], clean: list[str]) -> ToxicityModel:
-    """Fit the machine to telling words of toxic sentences, by weight, and to words of clean ones.
+def nystrom_map(model: ToxicityModel, landmarks: list[str]) -> np.ndarray:
+    """Matrix from kernels with the landmarks to vectors whose inner products are the kernels."""
+    kernels = _by_length(landmarks, model.kernels)
+    values, vectors = np.linalg.eigh((kernels + kernels.T) / 2)
+    kept = values > 1e-3 * values.max()
+    return (vectors[:, kept] / np.sqrt(values[kept])).astype(np.float32)
 
-    Each telling word also stands for its forms with one letter inserted.
-    """
-    letters = "etaoinsrhlqxz"
-    stretched = [w[:i] + letters[(i + len(w)) % len(letters)] + w[i:] for w in toxic for i in range(1, len(w))]
-    first = ToxicityModel(_landmark_table(list(toxic)), np.ones(len(toxic), np.float32), 0.0)
-    likeness = _by_length(clean, lambda x: first.kernels(x).max(axis=1))
-    nearest = [clean[i] for i in np.argsort(-likeness, kind="stable")[:CLEAN_LANDMARKS]]
-    model = ToxicityModel(_landmark_table([*toxic, *nearest]), np.zeros(0), 0.0)
-
-    examples = [*toxic, *stretched, *clean]
-    label = np.where(np.arange(len(examples)) < len(toxic) + len(stretched), 1.0, -1.0)
-    landmarks = _by_length([*toxic, *nearest], model.kernels)
-    values, vectors = np.linalg.eigh((landmarks + landmarks.T) / 2)
-    kept = values > 1e-4 * values.max()
-    nystrom = vectors[:, kept] / np.sqrt(values[kept])
-    x = np.column_stack([_by_length(examples, model.kernels) @ nystrom, np.ones(len(examples))])
-    cost = np.where(label > 0, 0.5 / (label > 0).sum(), 0.5 / (label < 0).sum()) * len(examples)
+
+def _fit_plane(x: np.ndarray, label: np.ndarray, cost: np.ndarray) -> np.ndarray:
+    """Newton steps on the squared hinge loss; the last column of ``x`` is constant and free."""
     plane = np.zeros(x.shape[1])
-    ridge = np.eye(x.shape[1]) * 0.05
-    ridge[-1, -1] = 1e-6
-    # Newton steps on the squared hinge loss.
+    ridge = np.eye(x.shape[1]) * RIDGE
+    ridge[-1, -1] = 1e-9
     for _ in range(30):
-        inside = label * (x @ plane) < 1
-        active, c = x[inside], cost[inside]
-        new = np.linalg.solve(ridge + (active * c[:, None]).T @ active, active.T @ (c * label[inside]))
-        if np.allclose(new, plane, atol=1e-8):
+        inside = np.flatnonzero((label * (x @ plane) < 1) & (cost > 0))
+        gram, pull = ridge.copy(), np.zeros(x.shape[1])
+        for at in np.array_split(inside, len(inside) // 4096 + 1):
+            rows = x[at].astype(np.float64)
+            gram += (rows * cost[at, None]).T @ rows
+            pull += rows.T @ (cost[at] * label[at])
+        new = np.linalg.solve(gram, pull)
+        if np.allclose(new, plane, atol=1e-6):
             break
         plane = new
-    return model._replace(plane=(nystrom @ plane[:-1]).astype(np.float32), offset=float(plane[-1]))
+    return plane
+
+
+def train_machine(x: np.ndarray, toxic: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """Weights of the plane between sentences ``x`` of clean texts and the toxic ones of toxic texts.
+
+    ``text`` numbers the text of each sentence, ``toxic`` is that text's label.
+    """
+    label = np.where(toxic, 1.0, -1.0)
+    cost = 1.0 / np.bincount(text)[text]
+    for _ in range(TURNS):
+        for side in (toxic, ~toxic):
+            cost[side] *= 0.5 / cost[side].sum()
+        plane = _fit_plane(x, label, cost)
+        margin = x @ plane
+        worst = np.full(text.max() + 1, -np.inf)
+        np.maximum.at(worst, text, margin)
+        cost = np.where(~toxic | (margin >= 0.5) | (margin == worst[text]), 1.0, 0.0)
+    return plane
 
 
 def _by_length(words: list[str], function) -> np.ndarray:
@@ -149,22 +173,22 @@ def _by_length(words: list[str], function) -> np.ndarray:
     out = None
     for n in np.unique(lengths):
         at = np.flatnonzero(lengths == n)
-        found = np.concatenate([function(np.stack([coded[i] for i in at[a : a + 512]])) for a in range(0, len(at), 512)])
-        out = np.zeros((len(words), *found.shape[1:])) if out is None else out
+        found = np.concatenate([function(np.stack([coded[i] for i in at[a : a + _AT_ONCE]])) for a in range(0, len(at), _AT_ONCE)])
+        out = np.zeros((len(words), *found.shape[1:]), np.float32) if out is None else out
         out[at] = found
     return out
 
 
 class _Known:
-    """Margins of words met before, by hash; a Python worker keeps them from task to task."""
+    """Values of words met before, by hash; a Python worker keeps them from task to task."""
 
     name = None
     hashes = np.zeros(0, np.uint64)
-    margins = np.zeros(0, np.float32)
+    values = np.zeros(0, np.float32)
 
 
-def _margins_of(model: ToxicityModel, hashes: np.ndarray, start: np.ndarray, length: np.ndarray, data: np.ndarray) -> np.ndarray:
-    """Margins of distinct words; a long one is as toxic as its worst piece of ``LONGEST`` letters."""
+def _values_of(model: ToxicityModel, hashes: np.ndarray, start: np.ndarray, length: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """Values of distinct words; a long one is as toxic as its worst piece of ``LONGEST`` letters."""
     step = LONGEST // 2
     pieces = np.maximum(1, -(-(length - LONGEST) // step) + 1)
     word = np.repeat(np.arange(len(start)), pieces)
@@ -174,30 +198,52 @@ def _margins_of(model: ToxicityModel, hashes: np.ndarray, start: np.ndarray, len
     for n in range(3, LONGEST + 1):
         at = np.flatnonzero(size == n)
         if len(at):
-            np.maximum.at(out, word[at], model.margins(_letters(data[begin[at][:, None] + np.arange(n)])))
+            np.maximum.at(out, word[at], model.values(np.pad(_letters(data[begin[at][:, None] + np.arange(n)]), ((0, 0), (1, 1)))))
     return out
 
 
-def word_margins(model: ToxicityModel, found: Words, places: Places) -> np.ndarray:
-    """The margin of every word, computed once per distinct word; minus infinity below three letters."""
+def word_values(model: ToxicityModel, found: Words, places: Places) -> np.ndarray:
+    """The value of every word, computed once per distinct word."""
     if _Known.name != model.name or len(_Known.hashes) > REMEMBERED_WORDS:
-        _Known.name, _Known.hashes, _Known.margins = model.name, np.zeros(0, np.uint64), np.zeros(0, np.float32)
+        _Known.name, _Known.hashes, _Known.values = model.name, np.zeros(0, np.uint64), np.zeros(0, np.float32)
     hashes, first, back = np.unique(found.hash, return_index=True, return_inverse=True)
     at = np.searchsorted(_Known.hashes, hashes)
     new = np.ones(len(hashes), bool)
     inside = at < len(_Known.hashes)
     new[inside] = _Known.hashes[at[inside]] != hashes[inside]
-    margins = np.empty(len(hashes), np.float32)
-    margins[~new] = _Known.margins[at[~new]]
+    values = np.empty(len(hashes), np.float32)
+    values[~new] = _Known.values[at[~new]]
     source = first[new]
-    margins[new] = _margins_of(model, hashes[new], places.start[source], places.length[source], places.data)
+    values[new] = _values_of(model, hashes[new], places.start[source], places.length[source], places.data)
     _Known.hashes = np.insert(_Known.hashes, at[new], hashes[new])
-    _Known.margins = np.insert(_Known.margins, at[new], margins[new])
-    return margins[back]
+    _Known.values = np.insert(_Known.values, at[new], values[new])
+    return values[back]
 
 
 def _plain(texts: pa.Array) -> pa.Array:
-    return pc.replace_substring_regex(texts, _FILLING, "")
+    """Letters and white space only, each sentence on a line of its own."""
+    return pc.replace_substring_regex(pc.replace_substring_regex(texts, _SENTENCE_END, "\n"), _FILLING, "")
+
+
+class Sentences(NamedTuple):
+    """Words of three bytes or more, by number, where each sentence begins among them, and its text's row."""
+
+    word: np.ndarray
+    first: np.ndarray
+    row: np.ndarray
+
+
+def sentences(found: Words, places: Places) -> Sentences:
+    """The sentences of plain texts; one of more than ``SENTENCE_WORDS`` words is cut into pieces."""
+    word = np.flatnonzero(places.length >= 3)
+    row = found.row[word]
+    line = np.searchsorted(np.flatnonzero(places.data == 10), places.start[word])
+    new = np.ones(len(word), bool)
+    new[1:] = (row[1:] != row[:-1]) | (line[1:] != line[:-1])
+    begin = np.flatnonzero(new)
+    place = np.arange(len(word)) - np.repeat(begin, np.diff(np.append(begin, len(word))))
+    first = np.flatnonzero(place % SENTENCE_WORDS == 0)
+    return Sentences(word, first, row[first])
 
 
 def _spelled_out(found: Words, places: Places) -> Iterator[tuple[int, str]]:
@@ -213,65 +259,93 @@ def _spelled_out(found: Words, places: Places) -> Iterator[tuple[int, str]]:
 
 
 def text_signals(model: ToxicityModel, texts: pa.Array) -> np.ndarray:
-    """A row per text: its worst margin, its number and share of toxic words, each bounded, and 1."""
+    """A row per text: its worst margin, its number and share of toxic sentences, each bounded, and 1."""
     found, places = located_words(_plain(texts))
-    counts = np.diff(found.first)
+    spoken = sentences(found, places)
     worst, hits = np.full(len(texts), -np.inf), np.zeros(len(texts))
-    filled = np.flatnonzero(counts)
-    if len(filled):
-        margins = word_margins(model, found, places)
-        worst[filled] = np.maximum.reduceat(margins, found.first[filled])
-        hits[filled] = np.add.reduceat(margins > 0, found.first[filled], dtype=np.int64)
+    if len(spoken.first):
+        used = Words(found.hash[spoken.word], found.first)
+        values = word_values(model, used, Places(places.data, places.start[spoken.word], places.length[spoken.word]))
+        margins = np.add.reduceat(values.astype(np.float64), spoken.first) + model.offset
+        np.maximum.at(worst, spoken.row, margins)
+        hits += np.bincount(spoken.row, weights=margins > 0, minlength=len(texts))
     for text, word in _spelled_out(found, places):
         for begin in range(0, max(1, len(word) - LONGEST // 2), LONGEST // 2):
-            piece = _as_letters([word[begin : begin + LONGEST]])[0]
-            if len(piece) >= 3:
-                margin = model.margins(piece[None, :])[0]
-                worst[text] = max(worst[text], margin)
-                hits[text] += margin > 0
-    share = hits / np.maximum(counts, 1)
-    return np.column_stack([np.clip(worst, -2, 8), np.minimum(hits, 5), np.minimum(100 * share, 3), np.ones(len(texts))])
+            margin = model.values(_as_letters([word[begin : begin + LONGEST]])[0][None, :])[0] + model.offset
+            worst[text] = max(worst[text], margin)
+            hits[text] += margin > 0
+    share = hits / np.maximum(np.bincount(spoken.row, minlength=len(texts)), 1)
+    return np.column_stack([np.clip(worst, -2, 4), np.minimum(hits, 5), np.minimum(10 * share, 3), np.ones(len(texts))])
 
 
-def _word_labels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distinct words of each text with its label."""
+def _sentence_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words of every sentence, joined by spaces, with the id and label of its text."""
     for batch in slices(batches):
-        plain = pc.utf8_lower(_plain(batch.column("text"))).to_pylist()
-        rows = [(w, y) for text, y in zip(plain, batch.column("toxic").to_pylist()) for w in set((text or "").split()) if 3 <= len(w) and len(w.encode()) <= LONGEST]
-        words, labels = zip(*rows) if rows else ((), ())
-        yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array(labels, pa.int32())], ["word", "toxic"])
+        found, places = located_words(_plain(batch.column("text")))
+        spoken = sentences(found, places)
+        data, start, end = places.data.tobytes(), places.start[spoken.word], (places.start + places.length)[spoken.word]
+        words = [data[a:b] for a, b in zip(start.tolist(), end.tolist())]
+        cuts = [*spoken.first.tolist(), len(words)]
+        joined = pa.array([b" ".join(words[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary()).cast(pa.string())
+        row = pa.array(spoken.row)
+        yield pa.RecordBatch.from_arrays([batch.column("id").take(row), batch.column("toxic").take(row), joined], ["id", "toxic", "words"])
+
+
+def _sentence_vectors(model: ToxicityModel, nystrom: np.ndarray):
+    """Arrow function from ``words`` to the sentence's vector: the sum of those of its words."""
+
+    def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for begin in range(0, batch.num_rows, 1000):
+                part = batch.slice(begin, 1000)
+                spoken = [s.split(" ") for s in part.column("words").to_pylist()]
+                distinct, at = np.unique([w for s in spoken for w in s], return_inverse=True)
+                words = _by_length(distinct.tolist(), model.kernels) @ nystrom
+                out = np.add.reduceat(words[at], np.cumsum([0, *map(len, spoken[:-1])]))
+                packed = pa.array([v.tobytes() for v in out], pa.binary())
+                yield pa.RecordBatch.from_arrays([part.column("id"), part.column("toxic"), packed], ["id", "toxic", "vector"])
+
+    return vectors
 
 
 def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:
-    """Train on ``docs (id, text)`` and ``labels (id, toxic 0 or 1)``; None if no word tells them apart.
+    """Train on ``docs (id, text)`` and ``labels (id, toxic 0 or 1)``; None without words of both labels.
 
-    At most ``TOXIC_TEXTS`` toxic and ``CLEAN_TEXTS`` clean documents are used, those of smallest
-    hashed id, so that the same input gives the same model.
+    At most ``TOXIC_TEXTS`` toxic and ``CLEAN_TEXTS`` clean documents are used, and ``SENTENCES``
+    sentences of each, those of smallest hash, so that the same input gives the same model.
+    Landmarks are the words that stand out most in toxic texts, and the commonest others.
     """
     chosen = labels.where("id is not null and toxic is not null").select("id", F.col("toxic").cast("int").alias("toxic")).distinct()
     first = lambda toxic, n: chosen.where(F.col("toxic") == toxic).orderBy(F.xxhash64("id"), "id").limit(n)
     ids = written(first(1, TOXIC_TEXTS).union(first(0, CLEAN_TEXTS)), "toxicity-sample")
     sample = written(docs.select("id", "text").join(ids, "id"), "toxicity-texts")
-    n_toxic, n_clean = (sample.where(f"toxic = {y}").count() for y in (1, 0))
-    if not n_toxic or not n_clean:
-        return None
-    counts = written(
-        sample.select("text", "toxic").mapInArrow(_word_labels, "word string, toxic int").groupBy("word").agg(F.sum("toxic").alias("t"), F.count("*").alias("n")),
-        "toxicity-words",
-    )
-    share = n_toxic / (n_toxic + n_clean)
-    rate = F.col("t") / F.col("n")
-    # Log-likelihood ratio of the word's own share of toxic texts against that of all texts.
-    gain = F.col("t") * F.log(rate / share) + F.when(rate < 1, (F.col("n") - F.col("t")) * F.log((1 - rate) / (1 - share))).otherwise(0.0)
-    telling = counts.where((F.col("t") > 0) & (rate > 0.5)).withColumn("gain", gain).where(F.col("gain") > EVIDENCE)
-    toxic = {r.word: r.gain for r in telling.orderBy(F.desc("gain"), "word").limit(TOXIC_LANDMARKS).collect()}
-    if not toxic:
+    id_type = sample.schema["id"].dataType.simpleString()
+    spoken = written(sample.mapInArrow(_sentence_words, f"id {id_type}, toxic int, words string"), "toxicity-sentences")
+    texts = {r.toxic: r.n for r in spoken.groupBy("toxic").agg(F.count_distinct("id").alias("n")).collect()}
+    if len(texts) < 2:
         return None
-    clean = [r.word for r in counts.where("t < 0.5 * n").orderBy(F.desc("n"), "word").limit(CLEAN_WORDS).collect()]
-    if not clean:
-        return None
-    model = train_machine(toxic, clean)
-    model = model._replace(name=hash((tuple(toxic), model.plane.tobytes())))
+
+    share = texts[1] / (texts[0] + texts[1])
+    counts = spoken.select("id", "toxic", F.explode(F.split("words", " ")).alias("word")).distinct()
+    counts = written(counts.groupBy("word").agg(F.sum("toxic").alias("t"), F.count("*").alias("n")), "toxicity-words")
+    # How far a word's toxic texts exceed those that chance would give it.
+    excess = (F.col("t") - share * F.col("n")) / F.sqrt("n")
+    toxic = [r.word for r in counts.where(excess > 0).orderBy(excess.desc(), "word").limit(TOXIC_LANDMARKS).collect()]
+    clean = [r.word for r in counts.where(~F.col("word").isin(toxic)).orderBy(F.desc("n"), "word").limit(CLEAN_LANDMARKS).collect()]
+    landmarks = [*toxic, *clean]
+    model = ToxicityModel(_landmark_table(landmarks), np.zeros(0), 0.0)
+    nystrom = nystrom_map(model, landmarks)
+
+    some = lambda toxic: spoken.where(F.col("toxic") == toxic).orderBy(F.xxhash64("id", "words"), "id", "words").limit(SENTENCES)
+    used = written(some(1).union(some(0)), "toxicity-used").repartition(32, "id", "words")
+    rows = used.mapInArrow(_sentence_vectors(model, nystrom), f"id {id_type}, toxic int, vector binary").toArrow().sort_by([("id", "ascending"), ("vector", "ascending")])
+    x = np.ones((len(rows), nystrom.shape[1] + 1), np.float32)
+    for at, vector in enumerate(rows["vector"]):
+        x[at, :-1] = np.frombuffer(vector.as_buffer(), np.float32)
+    text = rows["id"].combine_chunks().dictionary_encode().indices.to_numpy()
+    plane = train_machine(x, rows["toxic"].to_numpy() == 1, text)
+    model = model._replace(plane=(nystrom @ plane[:-1]).astype(np.float32), offset=float(plane[-1]))
+    model = model._replace(name=hash((tuple(landmarks), model.plane.tobytes())))
 
     def signals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
