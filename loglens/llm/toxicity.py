@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -83,12 +84,12 @@ def _as_letters(words: list[str]) -> list[np.ndarray]:
 
 
 class ToxicityModel(NamedTuple):
-    """``table`` holds each landmark's subsequence weights; ``plane`` the machine's weights on kernels.
+    """``plane`` holds the machine's weights on the kernels with the ``landmarks``, which are words.
 
     A sentence's margin is the sum of its words' values and ``offset``.
     """
 
-    table: np.ndarray
+    landmarks: tuple[str, ...]
     plane: np.ndarray
     offset: float
     scale: tuple[float, ...] = (1.0, 0.0, 0.0, 0.0)
@@ -98,7 +99,7 @@ class ToxicityModel(NamedTuple):
         """Kernel of words of one length with every landmark."""
         codes, weights = subsequences(words)
         weights = weights / np.sqrt((weights**2).sum(axis=1, keepdims=True))
-        out = np.einsum("wt,wtl->wl", weights.astype(np.float32), self.table[codes], optimize=False)
+        out = np.einsum("wt,wtl->wl", weights.astype(np.float32), _landmark_table(self.landmarks)[codes], optimize=False)
         return out**POWER
 
     def values(self, words: np.ndarray) -> np.ndarray:
@@ -113,7 +114,9 @@ def _logistic(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def _landmark_table(landmarks: list[str]) -> np.ndarray:
+@lru_cache(maxsize=1)
+def _landmark_table(landmarks: tuple[str, ...]) -> np.ndarray:
+    """Subsequence weights of each landmark. Every Python worker makes its own: the words travel, not the table."""
     table = np.zeros((_CODES, len(landmarks)), np.float32)
     for at, word in enumerate(_as_letters(landmarks)):
         codes, weights = subsequences(word[None, :])
@@ -121,9 +124,9 @@ def _landmark_table(landmarks: list[str]) -> np.ndarray:
     return table
 
 
-def nystrom_map(model: ToxicityModel, landmarks: list[str]) -> np.ndarray:
+def nystrom_map(model: ToxicityModel) -> np.ndarray:
     """Matrix from kernels with the landmarks to vectors whose inner products are the kernels."""
-    kernels = _by_length(landmarks, model.kernels)
+    kernels = _by_length(list(model.landmarks), model.kernels)
     values, vectors = np.linalg.eigh((kernels + kernels.T) / 2)
     kept = values > 1e-3 * values.max()
     return (vectors[:, kept] / np.sqrt(values[kept])).astype(np.float32)
@@ -332,9 +335,8 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:
     excess = (F.col("t") - share * F.col("n")) / F.sqrt("n")
     toxic = [r.word for r in counts.where(excess > 0).orderBy(excess.desc(), "word").limit(TOXIC_LANDMARKS).collect()]
     clean = [r.word for r in counts.where(~F.col("word").isin(toxic)).orderBy(F.desc("n"), "word").limit(CLEAN_LANDMARKS).collect()]
-    landmarks = [*toxic, *clean]
-    model = ToxicityModel(_landmark_table(landmarks), np.zeros(0), 0.0)
-    nystrom = nystrom_map(model, landmarks)
+    model = ToxicityModel((*toxic, *clean), np.zeros(0), 0.0)
+    nystrom = nystrom_map(model)
 
     some = lambda toxic: spoken.where(F.col("toxic") == toxic).orderBy(F.xxhash64("id", "words"), "id", "words").limit(SENTENCES)
     used = written(some(1).union(some(0)), "toxicity-used").repartition(32, "id", "words")
@@ -345,7 +347,7 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:
     text = rows["id"].combine_chunks().dictionary_encode().indices.to_numpy()
     plane = train_machine(x, rows["toxic"].to_numpy() == 1, text)
     model = model._replace(plane=(nystrom @ plane[:-1]).astype(np.float32), offset=float(plane[-1]))
-    model = model._replace(name=hash((tuple(landmarks), model.plane.tobytes())))
+    model = model._replace(name=hash((model.landmarks, model.plane.tobytes())))
 
     def signals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
