@@ -2,7 +2,8 @@
 
 Every run of three lines is hashed. A run that occurs more than once in the corpus stays only at
 its first occurrence, by document id and then line; all lines that later occurrences cover are
-removed, overlapping runs merged. Lines are compared without surrounding white space.
+removed, overlapping runs merged. Lines are compared without surrounding spaces;
+tabs and carriage returns count.
 """
 
 from __future__ import annotations

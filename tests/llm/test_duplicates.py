@@ -50,6 +50,61 @@ def test_later_copies_of_three_lines_go(spark):
     }
 
 
+def test_line_removal_equals_a_plain_scan(spark):
+    pick = random.Random(5)
+    texts = {i: "\n".join(pick.choice(["a", "b", "c ", "\tc", "", " d"]) for _ in range(pick.randrange(0, 14))) for i in range(60)}
+    texts |= {60: "\n".join(f"line {i}" for i in range(30000)), 61: "\n".join(f"line {i}" for i in range(100, 30100)), 62: texts[3]}
+    seen, expected = set(), {}
+    for i, text in sorted(texts.items()):
+        lines = text.split("\n")
+        covered = set()
+        for at in range(len(lines) - 2):
+            run = tuple(x.strip(" ") for x in lines[at : at + 3])
+            if any(run):
+                if run in seen:
+                    covered |= {at, at + 1, at + 2}
+                seen.add(run)
+        expected[i] = ("\n".join(x for at, x in enumerate(lines) if at not in covered), len(covered))
+    docs = spark.createDataFrame(list(texts.items()), SCHEMA).repartition(7)
+    assert {r.doc_id: (r.text, r.lines_removed) for r in without_repeated_lines(docs).collect()} == expected
+    assert without_repeated_lines(docs.limit(0)).count() == 0
+
+
+def common_in_order(a, b):
+    """Length of the longest common subsequence, by the plain table."""
+    row = [0] * (len(b) + 1)
+    for x in a:
+        before = 0
+        for j, y in enumerate(b, 1):
+            before, row[j] = row[j], before + 1 if x == y else max(row[j], row[j - 1])
+    return row[-1]
+
+
+def test_near_duplicate_classes_equal_a_comparison_of_all_pairs(spark):
+    pick, texts = random.Random(11), []
+    for family in range(6):
+        text = prose(family, 70)
+        for _ in range(7):
+            texts.append(text)
+            at = pick.randrange(60)
+            # Copies drift apart: some steps stay above the threshold, some fall below it.
+            text = pick.choice([edited(text, at), text[:at] + text[at + 1 :], edited(edited(text, at), 69 - at), text[35:] + text[:35]])
+    runs = []
+    for text in texts:
+        grams = [tuple(text[i : i + 5]) for i in range(len(text) - 4)]
+        runs.append([(g, grams[:i].count(g)) for i, g in enumerate(grams)])
+    parent = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            common = common_in_order(runs[i], runs[j])
+            if common >= 0.8 * (len(runs[i]) + len(runs[j]) - common):
+                low, high = sorted((parent[i], parent[j]))
+                parent = [low if p == high else p for p in parent]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], SCHEMA)
+    assert 6 < len(set(parent)) < len(texts)
+    assert {r.id: r.class_id for r in near_duplicate_classes(docs).collect()} == dict(enumerate(parent))
+
+
 def test_near_duplicates_share_a_class_and_others_do_not(spark):
     base, other = prose(1, 200), prose(2, 200)
     texts = {
