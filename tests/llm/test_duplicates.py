@@ -105,6 +105,29 @@ def test_near_duplicate_classes_equal_a_comparison_of_all_pairs(spark):
     assert {r.id: r.class_id for r in near_duplicate_classes(docs).collect()} == dict(enumerate(parent))
 
 
+def longest_common_run(a, b):
+    best, row = 0, [0] * (len(b) + 1)
+    for x in a:
+        row = [0, *(row[j] + 1 if x == y else 0 for j, y in enumerate(b))]
+        best = max(best, *row)
+    return best
+
+
+def test_passages_equal_a_search_for_common_runs(spark):
+    pick, texts = random.Random(17), []
+    passages = [prose(f"passage {i}", 70) for i in range(5)]
+    for i in range(40):
+        # Parts of up to 40 words are too short to report; whole passages are not.
+        n = pick.choice([30, 40, 52, 60, 70])
+        at = pick.randrange(71 - n)
+        texts.append(prose(f"before {i}", pick.randrange(30)) + pick.choice(passages)[at : at + n] + prose(f"after {i}", pick.randrange(30)))
+    expected = {i for i, text in enumerate(texts) if any(longest_common_run(text, other) >= 50 for other in texts[:i])}
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], SCHEMA)
+    found = repeated_passages(docs).collect()
+    assert {r.id for r in found} == expected and 5 < len(expected) < 35
+    assert all(longest_common_run(texts[r.id][r.first : r.last], texts[r.other_id][r.other_first : r.other_last]) >= 50 for r in found)
+
+
 def test_near_duplicates_share_a_class_and_others_do_not(spark):
     base, other = prose(1, 200), prose(2, 200)
     texts = {
