@@ -26,12 +26,14 @@ from pyspark.sql import functions as F
 SHIFT_CANDIDATES = (8, 12, 16, 20, 24, 28, 32)
 # Default cap on expanded interval rows that may be broadcast (tens of MB).
 MAX_BROADCAST_ROWS = 2_000_000
-# A bucket of a shuffled join is split over at least this many tasks.
-MIN_SALT = 8
+# A bucket of a shuffled join with more points than this is split.
+POINTS_PER_PART = 500_000
 
 _BUCKET = "__range_bucket"
 _POINT_KEY = "__point_key"
 _SALT = "__salt"
+_CROWDED = "__crowded_bucket"
+_PARTS = "__parts"
 
 
 @dataclass(frozen=True)
@@ -97,6 +99,32 @@ def expand_ranges(intervals: DataFrame, start: str, end: str, shift: int) -> Dat
     return intervals.where(ok).withColumn(_BUCKET, F.explode(buckets))
 
 
+def split_buckets(
+    keyed: DataFrame, expanded: DataFrame, shift: int, row_hash: Column, salt: int | None, points_per_part: int
+) -> tuple[DataFrame, DataFrame]:
+    """Points and intervals of a shuffled join with the part of their bucket that they go to.
+
+    One hot address would put all of its rows into one bucket's task. Its bucket is spread over
+    several parts by a hash of the whole point row, and the bucket's intervals are copied to each
+    of them. All other intervals travel once.
+    """
+    if salt is None:
+        bucket = F.shiftright(_POINT_KEY, shift)
+        # Points without a number are counted as none: they lie in no bucket and are spread out already.
+        size = F.count(F.when(F.col(_POINT_KEY) >= 0, 1))
+        sizes = keyed.groupBy(F.greatest(bucket, F.lit(-1)).alias(_CROWDED)).agg(size.alias(_PARTS))
+        parts = F.ceil(F.col(_PARTS) / points_per_part).cast("bigint").alias(_PARTS)
+        crowded = F.broadcast(sizes.where(F.col(_PARTS) > points_per_part).select(_CROWDED, parts))
+        keyed = keyed.join(crowded, bucket == F.col(_CROWDED), "left")
+        expanded = expanded.join(crowded, F.col(_BUCKET) == F.col(_CROWDED), "left")
+        parts = F.coalesce(F.col(_PARTS), F.lit(1).cast("bigint"))
+    else:
+        parts = F.lit(salt).cast("bigint")
+    keyed = keyed.withColumn(_SALT, F.pmod(row_hash, parts)).drop(_CROWDED, _PARTS)
+    copies = F.explode(F.sequence(F.lit(0).cast("bigint"), parts - 1))
+    return keyed, expanded.withColumn(_SALT, copies).drop(_CROWDED, _PARTS)
+
+
 def range_join(
     points: DataFrame,
     point: str,
@@ -107,6 +135,7 @@ def range_join(
     plan: RangePlan | None = None,
     extra_condition: Column | None = None,
     salt: int | None = None,
+    points_per_part: int = POINTS_PER_PART,
 ) -> DataFrame:
     """Join each point with every interval holding it, both bounds inclusive.
 
@@ -114,8 +143,9 @@ def range_join(
     intervals gives k rows) or ``"left"`` (points in no interval, and NULL
     points, are kept with NULL interval columns). Column names of the two
     sides must not collide. When the intervals are too large to broadcast,
-    each bucket is split over ``salt`` shuffle partitions: by default an eighth
-    of the session's, so that a point with many rows gets its share of the tasks.
+    both sides are shuffled, and a bucket with more than ``points_per_part``
+    points is split, so that a point with many rows gets its share of the
+    tasks; ``salt`` splits every bucket in so many parts instead.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"range_join supports inner and left joins, not {how!r}")
@@ -134,13 +164,9 @@ def range_join(
     if plan.broadcast:
         expanded = F.broadcast(expanded)
     else:
-        # Shuffle join: one hot address would put all of its rows into one
-        # bucket's task. Spread each bucket over `salt` tasks by a hash of the
-        # whole point row, and copy the bucket's intervals to each of them.
-        salt = salt or max(MIN_SALT, int(points.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 8)
-        keyed = keyed.withColumn(_SALT, F.pmod(row_hash, F.lit(salt)))
-        expanded = expanded.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(salt - 1)).cast("array<bigint>")))
-        cond = cond & (keyed[_SALT] == expanded[_SALT])
+        keyed, expanded = split_buckets(keyed, expanded, plan.shift, row_hash, salt, points_per_part)
+        at = F.col(_POINT_KEY)
+        cond = (F.shiftright(at, plan.shift) == F.col(_BUCKET)) & at.between(F.col(start), F.col(end)) & (keyed[_SALT] == expanded[_SALT])
     if extra_condition is not None:
         cond = cond & extra_condition
     return keyed.join(expanded, cond, how).drop(_POINT_KEY, _BUCKET, _SALT)

@@ -3,6 +3,7 @@
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from loglens.operators import overlapping_ranges, plan_ranges, range_join, range_lookup
 from loglens.operators.range_join import RangePlan, assert_disjoint
@@ -113,3 +114,17 @@ def test_sql_range_function_matches_lookup_and_checks_its_input(spark):
     hits = spark.sql("SELECT r, count(*) AS n FROM (SELECT test_region_of(p) AS r FROM test_points) GROUP BY r")
     plan = hits._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoop" not in plan and "Cartesian" not in plan and "Python" not in plan
+
+
+def test_only_crowded_buckets_copy_their_intervals(spark):
+    from loglens.operators.range_join import expand_ranges, split_buckets
+
+    rules = spark.createDataFrame([(i * 256, i * 256 + 255, str(i)) for i in range(50)], "lo bigint, hi bigint, label string")
+    points = spark.createDataFrame([(5, i) for i in range(40)] + [(i * 256, i) for i in range(50)] + [(None, 0)], "p bigint, n int")
+    keyed = points.withColumn("__point_key", F.coalesce("p", F.lit(-1).cast("bigint")))
+    split, copied = split_buckets(keyed, expand_ranges(rules, "lo", "hi", 8), 8, F.xxhash64("p", "n"), None, 10)
+    # 41 points in the first bucket make five parts.
+    assert copied.count() == 49 + 5 and split.where("p = 5").select("__salt").distinct().count() == 5
+    plan = plan_ranges(rules, "lo", "hi", max_broadcast_rows=1)
+    joined = range_join(points, "p", rules, "lo", "hi", "left", plan, points_per_part=10)
+    assert joined.count() == 91 and joined.where("label = shiftright(p, 8)").count() == 90
