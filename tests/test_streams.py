@@ -187,3 +187,16 @@ def test_streams_to_files_take_only_new_data_after_a_restart(spark, scratch):
         )
     assert sorted((r.batch_id, r.value) for r in read_batches(spark, out).collect()) == [(0, "text 1"), (1, "text 2")]
     assert delivered == [(0, "text 1"), (1, "text 2")]
+
+
+def test_access_stream_keeps_no_lines_in_memory(spark, scratch, monkeypatch):
+    def persist(*_):
+        raise AssertionError("a batch of lines was kept in memory")
+
+    monkeypatch.setattr(type(spark.range(1)), "persist", persist)
+    source, out, bad, ckpt = (os.path.join(scratch, name) for name in ("in", "out", "bad", "ckpt"))
+    # Made-up lines, one of them too short.
+    spark.createDataFrame([("20260301000000000|0.0.0.1|s|/p|a|-|200|1|1",), ("short",)], "line string").write.parquet(source)
+    lines = spark.readStream.schema("line string").parquet(source)
+    run_to_end(jobs.access_to_parquet(lines, out, bad, ckpt, trigger={"availableNow": True}))
+    assert spark.read.parquet(out).count() == 1 and [r.line for r in spark.read.parquet(bad).collect()] == ["short"]
