@@ -7,7 +7,7 @@ order hour by hour; what earlier hours leave open comes from a table with one ro
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loglens.functions.fields import field, split_fields
@@ -62,20 +62,22 @@ def purchase_funnel(access: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) ->
     hits = access_fields(access).where("n_fields >= 4 AND ts IS NOT NULL AND ip_num IS NOT NULL")
     kinds = [F.coalesce(F.max(F.col("path").startswith(start)), F.lit(False)).alias(name) for name, start in STEPS.items()]
     moments = hits.groupBy("ip_num", "site", F.unix_micros("ts").alias("at")).agg(*kinds)
+    # Every step looks back in one and the same order, so an address's moments are sorted once.
     client = Window.partitionBy("ip_num", "site").orderBy("at")
-    starts = F.coalesce((F.col("at") - F.lag("at").over(client) > gap_seconds * 1_000_000).cast("int"), F.lit(1))
-    moments = moments.withColumn("starts", starts).withColumn("visit", F.sum("starts").over(client))
-
-    # The first search, the first item after it, and whether the cart follows that.
-    visit = Window.partitionBy("ip_num", "site", "visit").orderBy("at")
-    first = lambda condition: F.min(F.when(condition, F.col("at"))).over(visit)
-    moments = moments.withColumn("searched_at", first(F.col("search")))
-    moments = moments.withColumn("viewed_at", first(F.col("item") & (F.col("at") > F.col("searched_at"))))
-    carted = F.col("cart") & (F.col("at") > F.col("viewed_at"))
-    visits = moments.groupBy("ip_num", "site", "visit").agg(
-        F.max("searched_at").isNotNull().alias("searched"), F.max("viewed_at").isNotNull().alias("viewed"), F.coalesce(F.max(carted), F.lit(False)).alias("carted")
-    )
-    return visits.groupBy("site").agg(F.count(F.lit(1)).alias("visits"), *(F.count_if(c).alias(c) for c in ("searched", "viewed", "carted")))
+    paused = F.coalesce(F.col("at") - F.lag("at").over(client) > gap_seconds * 1_000_000, F.lit(True))
+    moments = moments.withColumn("starts", paused).withColumn("started", F.max(F.when(F.col("starts"), F.col("at"))).over(client))
+
+    def earlier(step: str) -> Column:
+        """Whether the visit has taken ``step`` before this moment."""
+        latest = F.max(F.when(F.col(step), F.col("at"))).over(client.rowsBetween(Window.unboundedPreceding, -1))
+        return F.coalesce(latest >= F.col("started"), F.lit(False))
+
+    # An item counts after a search, the cart after such an item; a visit counts where it first takes a step.
+    moments = moments.withColumn("searched", earlier("search"))
+    moments = moments.withColumn("view", F.col("item") & F.col("searched")).withColumn("viewed", earlier("view"))
+    moments = moments.withColumn("buy", F.col("cart") & F.col("viewed")).withColumn("carted", earlier("buy"))
+    firsts = [F.count_if(F.col(step) & ~F.col(done)).alias(done) for step, done in (("search", "searched"), ("view", "viewed"), ("buy", "carted"))]
+    return moments.groupBy("site").agg(F.count_if("starts").alias("visits"), *firsts)
 
 
 def peak_concurrency_by_site(spark: SparkSession, folder: str) -> DataFrame:

@@ -40,3 +40,12 @@ def test_frequent_pairs_are_exact_among_many_rare_ones(spark, scratch):
     again = words.frequent_word_pairs(records, os.path.join(scratch, "more"), least_share=1002)
     assert sorted(map(tuple, again.collect())) == [("a", "a", 300), ("a", "b", 150), ("a\tb", "c,", 150)]
     assert words.frequent_word_pairs(records.limit(0), os.path.join(scratch, "none")).count() == 0
+
+
+def test_funnel_sorts_the_moments_of_an_address_once(spark):
+    from loglens.plans import usage
+
+    funnel = usage.purchase_funnel(spark.createDataFrame([("20260301000000000|0.0.0.1|s|/search",)], "line string"))
+    plan = funnel._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("Window [") >= 1 and funnel._jdf.queryExecution().executedPlan().toString().count("+- Sort [") == 1
+    assert [tuple(r) for r in funnel.collect()] == [("s", 1, 1, 0, 0)]
