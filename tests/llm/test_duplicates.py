@@ -182,7 +182,7 @@ def test_shared_passages_are_found_with_small_changes(spark):
     got = {(r.id, r.other_id): (r["first"], r["last"], r.other_first) for r in found}
     assert len(found) == len(got)
     assert got[2, 1] == (90, 170, 60)
-    assert set(got) == {(2, 1), (3, 1)}
+    assert set(got) == {(2, 1), (3, 1), (3, 2)}
 
 
 def test_a_passage_whose_parts_stand_in_earlier_documents_is_found_whole(spark):
@@ -197,6 +197,33 @@ def test_a_passage_whose_parts_stand_in_earlier_documents_is_found_whole(spark):
     assert all((r["first"], r["last"], r.other_first) == (30, 90, 30) for r in found)
 
 
+def test_changed_passages_are_found_though_earlier_documents_hold_all_their_parts(spark):
+    rows, wanted = [], set()
+    for n, parts in enumerate([1] * 10 + [70] * 3):
+        passage = prose(7000 + n, 60)
+        texts = [passage[:40], passage[20:]] * parts + [passage, edited(edited(passage, 20), 41)]
+        first = 1000 * n
+        rows += [(first + i, " ".join(prose(10**6 + first + i, 30) + text + prose(2 * 10**6 + first + i, 30))) for i, text in enumerate(texts)]
+        wanted.add((first + len(texts) - 1, first + len(texts) - 2))
+    assert {(r.id, r.other_id) for r in repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()} == wanted
+
+
+def test_unchanged_passages_are_found_though_many_earlier_documents_hold_most_of_them(spark):
+    passage = prose(77, 50)
+    texts = [passage[1:]] * 40 + [passage[:-1]] * 40 + [passage, passage]
+    rows = [(i, " ".join(prose(3 * 10**6 + i, 30) + text + prose(4 * 10**6 + i, 30))) for i, text in enumerate(texts)]
+    found = repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {(r.id, r.other_id) for r in found} >= {(81, 80)}
+
+
+def test_a_copied_document_has_one_row_for_the_first_copy(spark):
+    text, part = prose(88, 90), prose(89, 60)
+    rows = [(1, part + prose(90, 20)), (2, part + text), (3, part + text), (4, part + text)]
+    found = repeated_passages(spark.createDataFrame([(i, " ".join(t)) for i, t in rows], SCHEMA)).collect()
+    got = sorted((r.id, r.other_id, r["first"], r["last"], r.similarity) for r in found)
+    assert got == [(2, 1, 0, 60, 1.0), (3, 2, 0, 150, 1.0), (4, 2, 0, 150, 1.0)]
+
+
 def test_short_passages_with_several_changes_are_found(spark):
     rows, wanted = [], set()
     for n, (length, changes) in enumerate([(52, 1), (60, 2), (60, 3), (70, 3)] * 10):
