@@ -26,6 +26,13 @@ def holding_ranges(events: DataFrame, event_time: str, order: list[str], slice_s
     return ranges.select("__from", F.coalesce(F.coalesce("__following", "__later") - 1, "__from").alias("__to"), "__event")
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the shared folder and read back."""
+    path = new_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def asof_join(
     rows: DataFrame, time: str, events: DataFrame, event_time: str, order: list[str], max_broadcast_rows: int = MAX_BROADCAST_ROWS
 ) -> DataFrame:
@@ -34,17 +41,17 @@ def asof_join(
     Among events of one time the one with the greatest ``order`` columns is taken, NULL being the
     least. Rows without an earlier event, or without a time, are kept with NULLs; events without a
     time are not used. Times are timestamps and compared in full. The events are written once to the
-    shared folder and measured, which decides whether the rows stay where they are or are shuffled.
+    shared folder and measured, which decides whether the rows stay where they are or are shuffled;
+    rows to be shuffled are written there once too, so that whatever made them runs only once.
     """
-    spark = rows.sparkSession
-    ranges = holding_ranges(events, event_time, order)
-    path = new_folder(spark, "events_by_time")
-    ranges.write.parquet(path)
-    ranges = spark.read.schema(ranges.schema).parquet(path)
+    ranges = _stored(holding_ranges(events, event_time, order), "events_by_time")
     measured = ranges.agg(F.max("__from").alias("newest"), *range_stats("__from", "__to")).first().asDict()
+    plan = plan_from_stats(measured, max_broadcast_rows=max_broadcast_rows)
+    if not plan.broadcast:
+        # A shuffled join reads the rows twice, first only their times to find crowded moments.
+        rows = _stored(rows, "rows_to_join")
     # From the newest event on, every row is looked up at that event's own moment.
     point = F.least(F.unix_micros(time), F.lit(measured["newest"]).cast("long"))
     point = F.when(F.col(time).isNotNull(), point)
-    plan = plan_from_stats(measured, max_broadcast_rows=max_broadcast_rows)
     joined = range_join(rows.withColumn("__time", point), "__time", ranges, "__from", "__to", "left", plan)
     return joined.select(*rows.columns, "__event.*")

@@ -29,6 +29,17 @@ def test_asof_join_takes_the_latest_event_whether_or_not_events_are_broadcast(sp
     assert asof_join(rows, "time", table.limit(0), "at", ["n"]).where("at IS NULL").count() == len(asked)
 
 
+def test_rows_of_a_shuffled_asof_join_are_computed_once(spark, tmp_path):
+    spark.range(20).select(F.timestamp_seconds("id").alias("time")).write.parquet(f"{tmp_path}/rows")
+    rows = spark.read.parquet(f"{tmp_path}/rows")
+    events = spark.range(0, 20, 5).select(F.timestamp_seconds("id").alias("at"), "id")
+    shuffled = asof_join(rows, "time", events, "at", ["id"], max_broadcast_rows=0)
+    assert not set(shuffled.inputFiles()) & set(rows.inputFiles())
+    assert shuffled.where("id = unix_seconds(time) - unix_seconds(time) % 5").count() == 20
+    # Rows that stay where they are need no copy.
+    assert set(asof_join(rows, "time", events, "at", ["id"]).inputFiles()) >= set(rows.inputFiles())
+
+
 def rules(spark, *ranges):
     return spark.createDataFrame([(f"x|x|{low}|{high}|x|x|{region}",) for low, high, region in ranges] + [("#",), (None,)], "line string")
 
