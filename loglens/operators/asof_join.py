@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 from loglens.operators.range_join import MAX_BROADCAST_ROWS, plan_from_stats, range_join, range_stats
 from loglens.workspace import new_folder
 
+# Copies of an event's range on average, one for each bucket of time that it touches. Each row is
+# compared with all ranges of its bucket, and at this bound those are few as well.
+MAX_COPIES = 2.0
+
 
 def holding_ranges(events: DataFrame, event_time: str, order: list[str], slice_seconds: int = 60) -> DataFrame:
     """``__from, __to, __event``: the microseconds during which each event is the latest, the newest for one only."""
@@ -46,7 +50,7 @@ def asof_join(
     """
     ranges = _stored(holding_ranges(events, event_time, order), "events_by_time")
     measured = ranges.agg(F.max("__from").alias("newest"), *range_stats("__from", "__to")).first().asDict()
-    plan = plan_from_stats(measured, max_broadcast_rows=max_broadcast_rows)
+    plan = plan_from_stats(measured, max_expansion=MAX_COPIES, max_broadcast_rows=max_broadcast_rows)
     if not plan.broadcast:
         # A shuffled join reads the rows twice, first only their times to find crowded moments.
         rows = _stored(rows, "rows_to_join")

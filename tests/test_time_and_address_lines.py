@@ -1,5 +1,6 @@
 """As-of joins and changes between rule tables on small rows made up for each case."""
 
+import importlib
 import random
 
 import pytest
@@ -40,6 +41,17 @@ def test_rows_of_a_shuffled_asof_join_are_computed_once(spark, tmp_path):
     assert set(asof_join(rows, "time", events, "at", ["id"]).inputFiles()) >= set(rows.inputFiles())
 
 
+def test_an_asof_join_copies_few_events(spark, monkeypatch):
+    plans = []
+    module = importlib.import_module("loglens.operators.asof_join")
+    join = module.range_join
+    monkeypatch.setattr(module, "range_join", lambda *args: plans.append(args[-1]) or join(*args))
+    events = spark.range(2000).select(F.timestamp_millis(F.col("id") * 1940).alias("at"), "id")
+    got = asof_join(events.select(F.col("at").alias("time")), "time", events, "at", ["id"])
+    assert got.where("time = at").count() == 2000
+    assert plans[0].expanded_rows <= 2 * plans[0].intervals
+
+
 def rules(spark, *ranges):
     return spark.createDataFrame([(f"x|x|{low}|{high}|x|x|{region}",) for low, high, region in ranges] + [("#",), (None,)], "line string")
 
