op13_whitening: matrix blocks are built once instead of five times

Symptom: Whitening needs far more CPU per GB of vectors than two matrix products should.
Evidence: Five stages shuffle all rows in again and build the same blocks, 6 to 7 task seconds each: both products first ask for the sizes of the blocks and then for the blocks, and nothing keeps them.
Fix: The blocks stay on the executors' disks until the whitened vectors are written, then they are released. A lost executor's blocks are built again.
Effect: at 0.6 GB of input CPU 316 -> 234 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.14 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 79 -> 78 MB; at 6 GB of input CPU 3796 -> 1118 s, shuffle 1.16 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 1.37 GB, longest task 175 -> 123 s, peak JVM execution memory of a task 873 -> 822 MB; with hot keys, at 0.6 GB of input CPU 277 -> 203 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.12 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 65 -> 65 MB.

@@ -7,7 +7,11 @@ eigenvectors whitens all rows at once.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector
 from pyspark.mllib.linalg import Matrices
 from pyspark.mllib.linalg.distributed import BlockMatrix, IndexedRowMatrix
@@ -36,6 +40,19 @@ def _numbered(rows: DataFrame) -> DataFrame:
     return table.join(F.broadcast(offsets), task == F.col("task")).withColumn("row", F.col("row") + F.col("offset")).drop("task", "offset")
 
 
+@contextmanager
+def kept_on_disk(matrix: BlockMatrix) -> Iterator[BlockMatrix]:
+    """``matrix`` with its blocks built once and kept on the executors' disks, until the end of the ``with`` block.
+
+    A product looks at the blocks of both sides twice, first for their sizes only.
+    """
+    matrix.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield matrix
+    finally:
+        matrix._java_matrix_wrapper._java_model.blocks().unpersist(False)
+
+
 def scatter(matrix: BlockMatrix) -> np.ndarray:
     """The transpose of ``matrix`` times itself, as a local array of columns by columns."""
     java = matrix._java_matrix_wrapper
@@ -74,19 +91,20 @@ def whitened_vectors(vectors: DataFrame, components: int = COMPONENTS) -> DataFr
     centred = array_to_vector(F.zip_with("vector", mean, lambda x, m: x - m))
     indexed = MLUtils.convertVectorColumnsFromML(rows.select(F.col("row").alias("index"), centred.alias("vector")), "vector")
     matrix = IndexedRowMatrix(indexed, n, width).toBlockMatrix(max(1, BLOCK_NUMBERS // width), width)
-    covariance = scatter(matrix) / n
-    variances, directions = np.linalg.eigh(covariance)
-    order = np.argsort(-variances)[:components]
-    order = order[variances[order] > variances.max() * width * np.finfo(float).eps]
-    if not len(order) or variances.max() <= 0:
-        return nothing
-    scaled = directions[:, order] / np.sqrt(variances[order])
-    columns = len(order)
-    factor = BlockMatrix(
-        spark.sparkContext.parallelize([((0, 0), Matrices.dense(width, columns, scaled.ravel(order="F").tolist()))], 1), width, columns
-    )
-    projected = matrix.multiply(factor).toIndexedRowMatrix().rows.map(lambda r: (r.index, r.vector.toArray().tolist()))
-    projected = written(spark.createDataFrame(projected, "row long, whitened array<double>"), "whitened")
+    with kept_on_disk(matrix):
+        covariance = scatter(matrix) / n
+        variances, directions = np.linalg.eigh(covariance)
+        order = np.argsort(-variances)[:components]
+        order = order[variances[order] > variances.max() * width * np.finfo(float).eps]
+        if not len(order) or variances.max() <= 0:
+            return nothing
+        scaled = directions[:, order] / np.sqrt(variances[order])
+        columns = len(order)
+        factor = BlockMatrix(
+            spark.sparkContext.parallelize([((0, 0), Matrices.dense(width, columns, scaled.ravel(order="F").tolist()))], 1), width, columns
+        )
+        projected = matrix.multiply(factor).toIndexedRowMatrix().rows.map(lambda r: (r.index, r.vector.toArray().tolist()))
+        projected = written(spark.createDataFrame(projected, "row long, whitened array<double>"), "whitened")
 
     pairs = [(i, j) for i in range(columns) for j in range(i + 1)]
     found = projected.agg(*(F.covar_pop(F.get("whitened", F.lit(i)), F.get("whitened", F.lit(j))) for i, j in pairs)).first()

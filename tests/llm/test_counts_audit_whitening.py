@@ -7,6 +7,8 @@ from itertools import permutations
 
 import numpy as np
 import pytest
+from pyspark.mllib.linalg import Matrices
+from pyspark.mllib.linalg.distributed import BlockMatrix
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -110,6 +112,22 @@ def test_whitening_equals_numpy_on_large_offsets_and_odd_rows(spark):
     assert next(r.deviation for r in got if r.id == 0) == deviation
 
 
+def test_blocks_are_built_once_for_all_products(spark):
+    built = spark.sparkContext.accumulator(0)
+
+    def block(i):
+        built.add(1)
+        return (i, 0), Matrices.dense(2, 2, [1.0, 0.0, 0.0, float(i)])
+
+    matrix = BlockMatrix(spark.sparkContext.parallelize(range(4), 2).map(block), 2, 2, 8, 2)
+    before = built.value
+    with whitening.kept_on_disk(matrix):
+        for _ in range(2):
+            assert whitening.scatter(matrix).tolist() == [[4.0, 0.0], [0.0, 14.0]]
+    assert built.value - before == 4
+    assert not matrix._java_matrix_wrapper._java_model.blocks().getStorageLevel().useDisk()
+
+
 def test_whitening_leaves_out_what_has_no_variance(spark):
     make = lambda rows: whitening.whitened_vectors(spark.createDataFrame(rows, "id long, vector array<long>")).collect()
     assert make([]) == [] and make([(1, [5, 6])]) == [] and make([(1, []), (2, [])]) == [] and make([(1, [2, 2]), (2, [2, 2])]) == []
